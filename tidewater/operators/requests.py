@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import json as J
+from tidewater.operators.filtering import keep_where
 
 INT_MAX = 2147483647
 
@@ -83,24 +84,11 @@ def validate_requests(messages: DataFrame, value: str = "msg_value") -> DataFram
             .drop("_obj", "error"))
 
 
-def _keep(df: DataFrame, condition: str) -> DataFrame:
-    """Keep rows where ``condition`` holds, evaluating the validation once.
-
-    A plain ``where`` on a computed column is pushed below the projection
-    that computes it, which would parse every payload twice.  Emitting each
-    row as a zero- or one-element array keeps the test in the projection.
-    """
-    cols = [c for c in df.columns]
-    packed = F.when(F.expr(condition), F.array(F.struct(*cols))).otherwise(
-        F.array().cast(T.ArrayType(T.StructType([df.schema[c] for c in cols]))))
-    return df.select(F.inline(packed))
-
-
 def accepted_requests(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Accepted messages only, with ``request_id`` and int ``record_count``."""
-    return _keep(validate_requests(messages, value), "accepted").drop("accepted", "reason")
+    return keep_where(validate_requests(messages, value), "accepted").drop("accepted", "reason")
 
 
 def rejected_requests(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Rejected messages with their raw value and reason."""
-    return _keep(validate_requests(messages, value), "NOT accepted")
+    return keep_where(validate_requests(messages, value), "NOT accepted")
