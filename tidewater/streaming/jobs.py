@@ -144,3 +144,21 @@ def latest_totals(stream: DataFrame, updates_out: str, checkpoint: str, runs: in
             batch_folder(updates_out, batch_id))
 
     run_to_end(agg, lambda w: w.outputMode("update").foreachBatch(write), checkpoint, runs)
+
+
+def deliver_stream(stream: DataFrame, url: str, body: str, responses_out: str, checkpoint: str,
+                   headers: dict[str, str] | None = None, method: str = "POST", runs: int = 1,
+                   transport=None) -> None:
+    """Deliver each row of a stream as an HTTP request whose body is the
+    ``body`` column, keeping every response (one folder per batch).  A
+    replayed batch is delivered again, so receivers should treat the
+    (kafka_partition, kafka_offset) carried in the row as an idempotency
+    key."""
+    from tidewater.operators import http as H
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sent = H.call_rows(batch.withColumn("_url", F.lit(url)), "_url", method, body, headers,
+                           transport=transport)
+        sent.drop("_url").write.mode("overwrite").parquet(batch_folder(responses_out, batch_id))
+
+    run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
