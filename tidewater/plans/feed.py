@@ -104,7 +104,8 @@ def url_totals(answers: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("order_no", "total"))).alias("totals"))
 
 
-EMPTY_TOTALS = F.create_map().cast(T.MapType(T.StringType(), T.DoubleType()))
+def empty_totals():
+    return F.create_map().cast(T.MapType(T.StringType(), T.DoubleType()))
 
 
 def order_totals_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def order_totals_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = latest_answers(_table(spark, data_dir, "feed_responses"))
     totals = url_totals(answers).withColumnRenamed("url", "_url")
     joined = acc.join(totals, F.col("url") == F.col("_url"), "left")
-    return joined.select(*ID, "request_id", F.coalesce("totals", EMPTY_TOTALS).alias("totals"))
+    return joined.select(*ID, "request_id", F.coalesce(F.col("totals"), empty_totals()).alias("totals"))
 
 
 def order_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
