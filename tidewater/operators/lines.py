@@ -8,7 +8,7 @@ quarantine the payload instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
@@ -38,32 +38,42 @@ NESTED_LINE_FIELDS = {
 }
 
 
-def _items(value: Column) -> Column:
+def list_items(value: Column) -> Column:
+    """A parsed JSON array as ``array<variant>``; NULL for anything else."""
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def list_reason(value: Column) -> Column:
-    """Why ``value`` (a parsed variant, NULL when unparsable) yields no
-    lines; NULL when it is a non-empty array of objects."""
-    items = _items(value)
-    all_objects = F.forall(items, lambda x: J.kind(x).startswith("OBJECT"))
+def is_object(item: Column) -> Column:
+    return F.try_variant_get(item, "$", "map<string,variant>").isNotNull()
+
+
+def list_reason(value: Column, items: Column) -> Column:
+    """Why ``value`` (a parsed variant, NULL when unparsable) with elements
+    ``items`` (from :func:`list_items`) yields no lines; NULL when it is a
+    non-empty array of objects."""
     return (F.when(value.isNull(), F.lit(MALFORMED))
-            .when(~J.kind(value).startswith("ARRAY"), F.lit(NOT_ARRAY))
+            .when(items.isNull(), F.lit(NOT_ARRAY))
             .when(F.size(items) == 0, F.lit(EMPTY))
-            .when(~all_objects, F.lit(NON_OBJECT)))
+            .when(~F.forall(items, is_object), F.lit(NON_OBJECT)))
 
 
-def order_lines(value: Column, fields: dict[str, str], money: str = "money") -> Column:
-    """``array<struct<pos, fields..., money>>`` of the list's elements
-    (``pos`` 0-based), or NULL when the list does not count.  Text fields
-    must be JSON strings; money may be a number or a numeric string and is
-    read as float."""
-    items = _items(value)
+def with_items(df: DataFrame, value: str, keep: list[str], items: str = "items",
+               reason: str = "reason", when: Column | None = None) -> DataFrame:
+    """Add ``items`` (the elements of ``value`` when it is a non-empty array
+    of objects, else NULL) and ``reason`` (why not).  Each list is parsed
+    into elements once.  With ``when``, rows where it is false get NULL for
+    both."""
+    gate = F.lit(True) if when is None else when
+    staged = df.select(*keep, F.col(value).alias("_v"), list_items(F.col(value)).alias("_items"),
+                       gate.alias("_gate"))
+    why = list_reason(F.col("_v"), F.col("_items"))
+    return staged.select(*keep, F.when(F.col("_gate") & why.isNull(), F.col("_items")).alias(items),
+                         F.when(F.col("_gate"), why).alias(reason))
 
-    def line(x: Column, i: Column) -> Column:
-        cols = [i.alias("pos")]
-        cols += [J.string_field(x, src).alias(dst) for src, dst in fields.items()]
-        cols.append(J.number_field(x, money).cast("float").alias("money"))
-        return F.struct(*cols)
 
-    return F.when(list_reason(value).isNull(), F.transform(items, line))
+def line_fields(item: Column, fields: dict[str, str], money: str = "money") -> list[Column]:
+    """Typed columns of one list element: text fields must be JSON strings;
+    money may be a number or a numeric string and is read as float."""
+    cols = [J.string_field(item, src).alias(dst) for src, dst in fields.items()]
+    cols.append(J.number_field(item, money).cast("float").alias("money"))
+    return cols

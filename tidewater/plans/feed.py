@@ -32,21 +32,33 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def parsed_bodies(responses: DataFrame) -> DataFrame:
-    """Responses with ``lines`` (NULL unless a 200 body is a non-empty
-    array of objects) and ``reason`` for 200 bodies that give no lines."""
-    body = J.strict_json("body")
+    """Responses with ``items`` (the elements of a 200 body that is a
+    non-empty array of objects, else NULL) and ``reason`` for 200 bodies
+    that give no lines."""
     ok = F.col("status") == OK_STATUS
-    return responses.select(
-        "*",
-        F.when(ok, LN.order_lines(body, LN.FEED_LINE_FIELDS)).alias("lines"),
-        F.when(ok, LN.list_reason(body)).alias("reason"))
+    with_body = responses.withColumn("_body", F.when(ok, J.strict_array("body")))
+    return LN.with_items(with_body, "_body", responses.columns, when=ok)
+
+
+def explode_lines(df: DataFrame, keep: list[str], items: str = "items", outer: bool = False) -> DataFrame:
+    """One row per element of ``items`` with its 0-based ``pos`` and typed
+    feed line fields (with ``outer``, rows without items stay once with
+    NULL lines)."""
+    # An outer generator, filtered afterwards when rows without items are
+    # not wanted: a plain one lets the optimizer copy the item parsing into
+    # an inferred filter below the projection, parsing every body twice.
+    exploded = df.select(*keep, F.posexplode_outer(items).alias("pos", "_item"))
+    if not outer:
+        exploded = exploded.where(F.col("pos").isNotNull())
+    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
+                           *LN.line_fields(F.col("_item"), LN.FEED_LINE_FIELDS))
 
 
 def feed_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order line of each successful recorded response."""
     responses = spread(_table(spark, data_dir, "feed_responses").select("response_id", "status", "body"))
-    parsed = parsed_bodies(responses)
-    return parsed.select("response_id", F.inline("lines")).select("response_id", "pos", *LINE_COLUMNS)
+    lines = explode_lines(parsed_bodies(responses), ["response_id"])
+    return lines.select("response_id", "pos", *LINE_COLUMNS)
 
 
 def rejected_feed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +75,7 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("status", "error", "body", "response_id"),
                       F.struct("fetched_at", "response_id"))
     latest = responses.groupBy("url").agg(newest.alias("r")).select("url", "r.*")
-    return parsed_bodies(latest).select("url", "status", "error", "lines")
+    return parsed_bodies(latest).select("url", "status", "error", "items")
 
 
 def _accepted_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,31 +86,30 @@ def _accepted_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests with the feed's answer to their URL: ``status``,
-    ``error`` ('no response' when the URL was never answered) and
-    ``lines``."""
+    ``error`` ('no response' when the URL was never answered) and the
+    body's ``items``."""
     acc = _accepted_with_urls(spark, data_dir)
     answers = latest_answers(_table(spark, data_dir, "feed_responses"))
     joined = acc.join(answers.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
     return joined.select(
         *ID, "request_id", "url", "status",
         F.when(F.col("_url").isNull(), F.lit(NO_RESPONSE)).otherwise(F.col("error")).alias("error"),
-        "lines")
+        "items")
 
 
 def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accepted request and returned order line (a request
     without lines appears once with ``pos`` NULL)."""
     answered = answered_requests(spark, data_dir)
-    exploded = answered.select("*", F.explode_outer("lines").alias("line"))
-    return exploded.select(*ID, "request_id", "url", "status", "error",
-                           F.col("line.pos").alias("pos"), F.col("line.order_no").alias("order_no"),
-                           F.col("line.money").alias("money"))
+    keep = [*ID, "request_id", "url", "status", "error"]
+    lines = explode_lines(answered, keep, outer=True)
+    return lines.select(*keep, "pos", "order_no", "money")
 
 
 def url_totals(answers: DataFrame) -> DataFrame:
     """Per URL: map of order number to money total over its lines (NULL
     order numbers left out)."""
-    lines = answers.select("url", F.inline("lines")).where(F.col("order_no").isNotNull())
+    lines = explode_lines(answers, ["url"]).where(F.col("order_no").isNotNull())
     per_order = lines.groupBy("url", "order_no").agg(F.sum(F.col("money").cast("double")).alias("total"))
     return per_order.groupBy("url").agg(
         F.map_from_entries(F.collect_list(F.struct("order_no", "total"))).alias("totals"))
@@ -128,22 +139,28 @@ def order_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _nested(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = spread(_table(spark, data_dir, "nested_request_msgs").select(*ID, "msg_value"))
-    obj = J.strict_object("msg_value")
-    data = J.field(obj, "dataList")
-    return msgs.select(
-        *ID, "msg_value",
-        J.string_field(obj, "requestId").alias("request_id"),
-        F.when(obj.isNotNull(), LN.order_lines(data, LN.NESTED_LINE_FIELDS)).alias("lines"),
-        F.when(obj.isNull(), F.lit(LN.MALFORMED))
-         .when(data.isNull() | (J.kind(data) == "VOID"), F.lit(None))
-         .otherwise(LN.list_reason(data)).alias("reason"))
+    parsed = msgs.withColumn("_obj", J.strict_object("msg_value"))
+    obj = F.col("_obj")
+    staged = parsed.select(*ID, "msg_value", "_obj",
+                           J.string_field(obj, "requestId").alias("request_id"),
+                           J.field(obj, "dataList").alias("_data"))
+    # A NULL or missing list gives no lines and is not a rejection.
+    present = F.col("_data").isNotNull() & (J.kind(F.col("_data")) != "VOID")
+    listed = LN.with_items(staged, "_data", [*ID, "msg_value", "_obj", "request_id"], when=present)
+    return listed.select(*ID, "msg_value", "request_id", "items",
+                         F.when(F.col("_obj").isNull(), F.lit(LN.MALFORMED))
+                          .otherwise(F.col("reason")).alias("reason"))
 
 
 def flatten_nested_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order line of each nested request's data list."""
     nested = _nested(spark, data_dir)
-    return nested.select(*ID, "request_id", F.inline("lines")).select(
-        *ID, "request_id", "pos", "order_no", "money", "name", "zone_code", "zone_name")
+    keep = [*ID, "request_id"]
+    exploded = (nested.select(*keep, F.posexplode_outer("items").alias("pos", "_item"))
+                .where(F.col("pos").isNotNull()))
+    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
+                           *LN.line_fields(F.col("_item"), LN.NESTED_LINE_FIELDS)).select(
+        *keep, "pos", "order_no", "money", "name", "zone_code", "zone_name")
 
 
 def rejected_nested_requests(spark: SparkSession, data_dir: str) -> DataFrame:
