@@ -77,3 +77,10 @@ def line_fields(item: Column, fields: dict[str, str], money: str = "money") -> l
     cols = [J.string_field(item, src).alias(dst) for src, dst in fields.items()]
     cols.append(J.number_field(item, money).cast("float").alias("money"))
     return cols
+
+
+def typed_lines(items: Column, fields: dict[str, str], money: str = "money") -> Column:
+    """``array<struct<pos, fields..., money>>`` of ``items`` (``pos``
+    0-based).  Used on small per-key tables, such as one row per URL,
+    before they are joined to many rows."""
+    return F.transform(items, lambda x, i: F.struct(i.alias("pos"), *line_fields(x, fields, money)))

@@ -75,7 +75,11 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("status", "error", "body", "response_id"),
                       F.struct("fetched_at", "response_id"))
     latest = responses.groupBy("url").agg(newest.alias("r")).select("url", "r.*")
-    return parsed_bodies(latest).select("url", "status", "error", "items")
+    parsed = parsed_bodies(latest)
+    # One row per URL: lines are typed here, once, before the join copies
+    # them to every request for that URL.
+    return parsed.select("url", "status", "error",
+                         LN.typed_lines(F.col("items"), LN.FEED_LINE_FIELDS).alias("lines"))
 
 
 def _accepted_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +91,14 @@ def _accepted_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests with the feed's answer to their URL: ``status``,
     ``error`` ('no response' when the URL was never answered) and the
-    body's ``items``."""
+    body's typed ``lines``."""
     acc = _accepted_with_urls(spark, data_dir)
     answers = latest_answers(_table(spark, data_dir, "feed_responses"))
     joined = acc.join(answers.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
     return joined.select(
         *ID, "request_id", "url", "status",
         F.when(F.col("_url").isNull(), F.lit(NO_RESPONSE)).otherwise(F.col("error")).alias("error"),
-        "items")
+        "lines")
 
 
 def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +106,16 @@ def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     without lines appears once with ``pos`` NULL)."""
     answered = answered_requests(spark, data_dir)
     keep = [*ID, "request_id", "url", "status", "error"]
-    lines = explode_lines(answered, keep, outer=True)
-    return lines.select(*keep, "pos", "order_no", "money")
+    exploded = answered.select(*keep, F.explode_outer("lines").alias("line"))
+    return exploded.select(*keep, F.col("line.pos").alias("pos"), F.col("line.order_no").alias("order_no"),
+                           F.col("line.money").alias("money"))
 
 
 def url_totals(answers: DataFrame) -> DataFrame:
     """Per URL: map of order number to money total over its lines (NULL
     order numbers left out)."""
-    lines = explode_lines(answers, ["url"]).where(F.col("order_no").isNotNull())
+    lines = (answers.select("url", F.explode_outer("lines").alias("line"))
+             .select("url", "line.order_no", "line.money").where(F.col("order_no").isNotNull()))
     per_order = lines.groupBy("url", "order_no").agg(F.sum(F.col("money").cast("double")).alias("total"))
     return per_order.groupBy("url").agg(
         F.map_from_entries(F.collect_list(F.struct("order_no", "total"))).alias("totals"))

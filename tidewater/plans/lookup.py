@@ -15,7 +15,7 @@ from tidewater.functions import text as TX
 from tidewater.operators import requests as rq
 from tidewater.operators import slices
 from tidewater.operators.joins import assign_windows
-from tidewater.session import prepare
+from tidewater.session import cut_lineage, prepare
 from tidewater.sources.tables import read_table, spread
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -30,6 +30,14 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.accepted_requests(_messages(spark, data_dir)).select(*ID, "request_id", "record_count")
 
 
+def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted requests written once to the checkpoint folder.  Slice jobs
+    read them three times (to size the slices, to list the distinct slices
+    and to answer each request); reading the written rows avoids parsing
+    the topic three times."""
+    return cut_lineage(_accepted(spark, data_dir))
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "money")
 
@@ -71,20 +79,20 @@ def tumbling_window_assign(spark: SparkSession, data_dir: str, size: str = "10 s
 
 def request_table_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows of each accepted request's slice (first N rows)."""
-    out = slices.request_slices(_accepted(spark, data_dir), _orders(spark, data_dir))
+    out = slices.request_slices(_accepted_once(spark, data_dir), _orders(spark, data_dir))
     return out.select(*ID, "request_id", "pos", "row_id", "order_no", "money")
 
 
 def first_n_sum_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money sum over the first N order rows, per accepted request."""
-    out = slices.first_n_sums(_accepted(spark, data_dir), _orders(spark, data_dir))
+    out = slices.first_n_sums(_accepted_once(spark, data_dir), _orders(spark, data_dir))
     return out.select(*ID, "request_id", "total")
 
 
 def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted request, money total and line count per order number
     over the first N order rows."""
-    out = slices.first_n_order_totals(_accepted(spark, data_dir), _orders(spark, data_dir))
+    out = slices.first_n_order_totals(_accepted_once(spark, data_dir), _orders(spark, data_dir))
     return out.select(*ID, "request_id", "order_no", "total", "lines")
 
 
@@ -97,7 +105,7 @@ def request_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _accepted(spark, data_dir).withColumn("offset", TX.page_offset(F.col("request_id")))
+    return _accepted_once(spark, data_dir).withColumn("offset", TX.page_offset(F.col("request_id")))
 
 
 def page_sums_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back, so later plans that use it more than once do not
+    recompute it (for example, parse a message topic again)."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tidewater/{job}/{uuid.uuid4().hex}"

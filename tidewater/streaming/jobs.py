@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,12 +108,14 @@ def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values(["kafka_partition", "kafka_offset"])
-    running = rows["money"].fillna(0.0).cumsum() + total
-    state.update((float(running.iloc[-1]),))
-    yield pd.DataFrame({"kafka_partition": rows["kafka_partition"].astype("int32"),
-                        "kafka_offset": rows["kafka_offset"].astype("int64"),
-                        "f0": rows["f0"], "f1": running.astype("float64")})
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["kafka_partition", "kafka_offset"], kind="stable")
+    running = np.nancumsum(rows["money"].to_numpy(dtype="float64", na_value=np.nan)) + total
+    state.update((float(running[-1]),))
+    yield pd.DataFrame({"kafka_partition": rows["kafka_partition"].to_numpy(dtype="int32"),
+                        "kafka_offset": rows["kafka_offset"].to_numpy(dtype="int64"),
+                        "f0": rows["f0"].to_numpy(), "f1": running})
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
