@@ -47,3 +47,39 @@ def test_query_strings(spark):
     got = [r.s for r in df.select(TX.query_string(F.col("m")).alias("s")).collect()]
     assert got == ["?q=a+b%26c", "", ""]
     assert spark.range(1).select(TX.feed_url(F.lit(20)).alias("u")).first().u.endswith("getData?recordCount=20")
+
+
+def test_live_feed_lookup_equals_recorded_lookup(spark, sf001):
+    """A transport that answers from the recorded responses gives the same
+    lines as the recorded lookup."""
+    from tidewater.plans import feed, remote
+    from tidewater.sources.tables import read_table
+
+    best = {}
+    for r in read_table(spark, sf001, "feed_responses").collect():
+        key = (r.fetched_at, r.response_id)
+        if r.url not in best or key > best[r.url][0]:
+            best[r.url] = (key, r.status, r.body)
+    answers = {u: (s, b) for u, (_k, s, b) in best.items()}
+
+    def make():
+        def transport(method, url, headers, body, timeout):
+            if url not in answers:
+                raise OSError("no response")
+            status, text = answers[url]
+            if status is None:
+                raise OSError("transport failed")
+            return status, (text or "").encode(), []
+        return transport
+
+    live = remote.live_feed_lookup(spark, sf001, transport=make())
+    recorded = feed.request_feed_lookup(spark, sf001)
+    cols = ["kafka_partition", "kafka_offset", "pos", "order_no", "money"]
+    ok = recorded.where("status = 200").select(cols)
+    assert sorted(live.where("status = 200").select(cols).collect(), key=str) == sorted(ok.collect(), key=str)
+
+
+def test_map_to_string_sql_function(spark):
+    TX.register_sql_functions(spark)
+    got = spark.sql("SELECT map_to_string(map('b', 4.0D, 'a', 3.75D)) AS s, map_to_string(map()) AS e").first()
+    assert (got.s, got.e) == ("{a=3.75, b=4.0}", "{}")

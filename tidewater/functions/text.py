@@ -53,3 +53,19 @@ def map_text(m: Column) -> Column:
 def json_pair(f0: Column, f1: Column) -> Column:
     """``{"f0": ..., "f1": ...}`` with NULLs written as JSON null."""
     return F.to_json(F.struct(f0.alias("f0"), f1.alias("f1")), {"ignoreNullFields": "false"})
+
+
+# Body of the SQL function registered by :func:`register_sql_functions`.
+MAP_TO_STRING_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION map_to_string(m MAP<STRING, DOUBLE>)
+RETURNS STRING
+RETURN concat('{', array_join(transform(array_sort(map_entries(m)),
+                                        e -> concat(e.key, '=', coalesce(cast(e.value AS STRING), 'null'))),
+                              ', '), '}')
+"""
+
+
+def register_sql_functions(spark) -> None:
+    """Register ``map_to_string(map)`` for SQL queries over the session's
+    views: the same text as :func:`map_text`."""
+    spark.sql(MAP_TO_STRING_SQL)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions import json as J
 from tidewater.operators.filtering import keep_where
+from tidewater.operators.requests import fail_on_error
 from tidewater.schemas import ORDER_FIELDS
 
 MALFORMED = "malformed"
@@ -51,7 +52,7 @@ def with_object(df: DataFrame, value: str = "msg_value", out: str = "_obj") -> D
     return df.withColumn(out, J.strict_object(value))
 
 
-def decode_orders(df: DataFrame, value: str = "msg_value") -> DataFrame:
+def decode_orders(df: DataFrame, value: str = "msg_value", on_error: str = "reject") -> DataFrame:
     """Decode camel-case order JSON into typed columns ``type, order_no,
     product_name, money (float), name, zone_code, zone_name`` and ``error``
     ('malformed' for anything but a strict JSON object).  Strings must be
@@ -64,7 +65,7 @@ def decode_orders(df: DataFrame, value: str = "msg_value") -> DataFrame:
     out = parsed.select("*", *cols, money, error).drop("_obj")
     order = [c for c in df.columns] + ["type", "order_no", "product_name", "money", "name",
                                        "zone_code", "zone_name", "error"]
-    return out.select(*order)
+    return fail_on_error(out.select(*order), on_error)
 
 
 def conform_orders(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:

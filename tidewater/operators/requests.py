@@ -33,21 +33,35 @@ REQUEST_TEXT = T.StructType([
 KEY = ["kafka_partition", "kafka_offset"]
 
 
-def decode_requests(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+def decode_requests(messages: DataFrame, value: str = "msg_value", on_error: str = "reject") -> DataFrame:
     """One row per message with ``request_id`` and ``record_count`` as text
     and ``error`` = 'malformed' when the value is not one JSON object.
 
-    Adds the helper columns ``_obj`` (the parsed variant) for validation.
+    ``on_error='fail'`` stops the job at the first malformed value instead.
+    Adds the helper column ``_obj`` (the parsed variant) for validation.
     """
     obj = J.strict_object(value)
     text = F.from_json(F.col(value), REQUEST_TEXT)
-    return (messages
-            .withColumn("_obj", obj)
-            .withColumn("_text", F.when(F.col("_obj").isNotNull(), text))
-            .withColumn("request_id", F.col("_text.requestId"))
-            .withColumn("record_count", F.col("_text.recordCount"))
-            .withColumn("error", F.when(F.col("_obj").isNull(), F.lit(MALFORMED)))
-            .drop("_text"))
+    out = (messages
+           .withColumn("_obj", obj)
+           .withColumn("_text", F.when(F.col("_obj").isNotNull(), text))
+           .withColumn("request_id", F.col("_text.requestId"))
+           .withColumn("record_count", F.col("_text.recordCount"))
+           .withColumn("error", F.when(F.col("_obj").isNull(), F.lit(MALFORMED)))
+           .drop("_text"))
+    return fail_on_error(out, on_error)
+
+
+def fail_on_error(df: DataFrame, on_error: str, error: str = "error") -> DataFrame:
+    """With ``on_error='fail'``, raise on the first row whose ``error`` is
+    set; with 'reject' (the default) keep such rows, flagged."""
+    if on_error == "reject":
+        return df
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
+    checked = F.when(F.col(error).isNotNull(),
+                     F.raise_error(F.concat(F.lit("undecodable message: "), F.col(error))))
+    return df.withColumn(error, F.coalesce(checked.cast("string"), F.col(error)))
 
 
 def parse_count(text: Column, is_number: Column, is_string: Column) -> Column:

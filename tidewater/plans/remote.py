@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import json as J
 from tidewater.functions import text as TX
 from tidewater.operators import http as H
+from tidewater.operators import lines as LN
 from tidewater.operators import orders as ops
 from tidewater.operators import requests as rq
 from tidewater.operators.payloads import rows_to_json
@@ -97,3 +99,22 @@ def poll_endpoint_rounds(spark: SparkSession, data_dir: str, rounds: int = POLL_
                  f"{root}/checkpoint", rounds)
     return polling.read_rounds(spark, f"{root}/rounds").select(
         F.col("poll_id").cast("int"), "row_id", *ORDER_FIELDS)
+
+
+def live_feed_lookup(spark: SparkSession, data_dir: str, transport: H.Transport | None = None) -> DataFrame:
+    """The request lookup against the live order feed: each distinct URL is
+    fetched once, its body parsed into order lines, and every accepted
+    request gets its URL's lines (one row per line, or one row with ``pos``
+    NULL when there are none)."""
+    urls = _request_urls(spark, data_dir)
+    distinct = urls.select("url").distinct()
+    fetched = H.call_rows(distinct, "url", "GET", transport=transport)
+    ok = F.col("status") == 200
+    staged = fetched.withColumn("_body", F.when(ok, J.strict_array("body")))
+    listed = LN.with_items(staged, "_body", ["url", "status", "error"], when=ok)
+    answers = listed.select(F.col("url").alias("_url"), "status", "error",
+                            LN.typed_lines(F.col("items"), LN.FEED_LINE_FIELDS).alias("lines"))
+    joined = urls.join(answers, F.col("url") == F.col("_url"), "left")
+    exploded = joined.select(*ID, "request_id", "url", "status", "error", F.explode_outer("lines").alias("line"))
+    return exploded.select(*ID, "request_id", "url", "status", "error", F.col("line.pos").alias("pos"),
+                           F.col("line.order_no").alias("order_no"), F.col("line.money").alias("money"))

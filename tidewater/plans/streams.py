@@ -26,6 +26,10 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, data_dir, name)
 
 
+def _slots(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _read(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.parquet(folder)
     return df.drop("batch_id") if "batch_id" in df.columns else df
@@ -36,14 +40,15 @@ def resume_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landed rows: each message exactly once."""
     root = work_dir(spark, "resume_request_stream")
     jobs.land_decoded_requests(_stream(spark, data_dir, "request_msgs"), f"{root}/out",
-                               f"{root}/checkpoint", runs=RUNS)
+                               f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
     return _read(spark, f"{root}/out").select(*jobs.ID, "request_id", "record_count", "msg_ts", "error")
 
 
 def _land_requests(spark: SparkSession, data_dir: str) -> str:
     root = work_dir(spark, "land_request_stream")
     jobs.land_requests(_stream(spark, data_dir, "request_msgs"), f"{root}/accepted",
-                       f"{root}/rejected", f"{root}/checkpoint", runs=RUNS)
+                       f"{root}/rejected", f"{root}/checkpoint", runs=RUNS,
+                       partitions=_slots(spark))
     return root
 
 
@@ -66,7 +71,7 @@ def land_order_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
     a quarantine); return the landed table."""
     root = work_dir(spark, "land_order_stream_table")
     jobs.land_orders(_stream(spark, data_dir, "order_msgs"), f"{root}/table", f"{root}/quarantine",
-                     f"{root}/checkpoint", runs=RUNS)
+                     f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
     return _read(spark, f"{root}/table")
 
 
@@ -75,7 +80,7 @@ def order_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     published as JSON pairs through an exactly-once sink."""
     root = work_dir(spark, "order_running_totals")
     jobs.publish_running_totals(_stream(spark, data_dir, "order_msgs"), f"{root}/out",
-                                f"{root}/checkpoint", runs=RUNS)
+                                f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
     return _read(spark, f"{root}/out").select(*jobs.ID, "f0", "f1", "msg_value")
 
 
@@ -83,7 +88,7 @@ def latest_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest running money total and message count per order number."""
     root = work_dir(spark, "latest_order_totals")
     jobs.latest_totals(_stream(spark, data_dir, "order_msgs"), f"{root}/updates",
-                       f"{root}/checkpoint", runs=RUNS)
+                       f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
     updates = spark.read.parquet(f"{root}/updates")
     latest = updates.groupBy("f0").agg(F.max_by(F.struct("f1", "messages"), F.col("batch")).alias("v"))
     return latest.select("f0", "v.f1", "v.messages")

@@ -29,26 +29,35 @@ from tidewater.streaming.runner import batch_folder, run_to_end
 ID = ["kafka_partition", "kafka_offset"]
 
 
+def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread a stream over ``partitions`` tasks before per-message parsing.
+    A topic with few partitions (or a single landed file) otherwise parses
+    every message of a micro-batch in a handful of tasks; Kafka sources can
+    also split with their ``minPartitions`` option instead."""
+    return stream.repartition(partitions) if partitions else stream
+
+
 def decode_request_stream(stream: DataFrame) -> DataFrame:
     """Request messages decoded to ``request_id``/``record_count`` text with
     an error flag; malformed values are flagged, never fatal."""
     return rq.decode_requests(stream).select(*ID, "request_id", "record_count", "msg_ts", "error")
 
 
-def land_decoded_requests(stream: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
+def land_decoded_requests(stream: DataFrame, out: str, checkpoint: str, runs: int = 1,
+                          partitions: int | None = None) -> None:
     """Write decoded requests to ``out`` with the file sink."""
-    decoded = decode_request_stream(stream)
+    decoded = decode_request_stream(spread_stream(stream, partitions))
     run_to_end(decoded, lambda w: w.format("parquet").option("path", out).outputMode("append"),
                checkpoint, runs)
 
 
 def land_requests(stream: DataFrame, accepted_out: str, rejected_out: str, checkpoint: str,
-                  runs: int = 1) -> None:
+                  runs: int = 1, partitions: int | None = None) -> None:
     """Split the request topic into an accepted folder (integer counts) and a
     rejected folder (raw value and reason), one sub-folder per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = rq.validate_requests(batch).persist()
+        checked = rq.validate_requests(batch.repartition(partitions) if partitions else batch).persist()
         try:
             (keep_where(checked, "accepted")
              .select(*ID, "request_id", "record_count", "msg_ts")
@@ -63,12 +72,12 @@ def land_requests(stream: DataFrame, accepted_out: str, rejected_out: str, check
 
 
 def land_orders(stream: DataFrame, table_out: str, quarantine_out: str, checkpoint: str,
-                runs: int = 1) -> None:
+                runs: int = 1, partitions: int | None = None) -> None:
     """Land the order topic as typed rows in the order table's layout, and
     undecodable messages (with their raw value) in a quarantine."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = pl.decode_orders(batch).persist()
+        decoded = pl.decode_orders(batch.repartition(partitions) if partitions else batch).persist()
         try:
             good = keep_where(decoded, F.col("error").isNull())
             (pl.conform_orders(good, keep=ID + ["msg_ts"])
@@ -118,27 +127,29 @@ def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
                         "f0": rows["f0"].to_numpy(), "f1": running})
 
 
-def running_totals(stream: DataFrame) -> DataFrame:
+def running_totals(stream: DataFrame, partitions: int | None = None) -> DataFrame:
     """Keyed running money total per order number, one output per message;
     the running state survives restarts through the checkpoint."""
-    amounts = order_amounts(stream)
+    amounts = order_amounts(spread_stream(stream, partitions))
     totals = amounts.groupBy("f0").applyInPandasWithState(
         _running, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
     return totals.withColumn("msg_value", TX.json_pair(F.col("f0"), F.col("f1")))
 
 
-def publish_running_totals(stream: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
+def publish_running_totals(stream: DataFrame, out: str, checkpoint: str, runs: int = 1,
+                           partitions: int | None = None) -> None:
     """Write running totals (with their unkeyed JSON message values) to
     ``out`` through the exactly-once file sink."""
-    run_to_end(running_totals(stream),
+    run_to_end(running_totals(stream, partitions),
                lambda w: w.format("parquet").option("path", out).outputMode("append"),
                checkpoint, runs)
 
 
-def latest_totals(stream: DataFrame, updates_out: str, checkpoint: str, runs: int = 1) -> None:
+def latest_totals(stream: DataFrame, updates_out: str, checkpoint: str, runs: int = 1,
+                  partitions: int | None = None) -> None:
     """Keep only the latest running total per order number: each batch
     writes the keys it changed (update mode) to its own folder."""
-    amounts = order_amounts(stream)
+    amounts = order_amounts(spread_stream(stream, partitions))
     agg = amounts.groupBy("f0").agg(F.coalesce(F.sum("money"), F.lit(0.0)).alias("f1"),
                                     F.count(F.lit(1)).alias("messages"))
 

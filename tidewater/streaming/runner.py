@@ -51,3 +51,8 @@ def run_to_end(stream: DataFrame, configure: Callable[[DataStreamWriter], DataSt
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder a micro-batch writes; rewriting it on replay is harmless."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
+
+
+def console(writer: DataStreamWriter) -> DataStreamWriter:
+    """Print each micro-batch (for a batch frame, use ``df.show()``)."""
+    return writer.format("console").option("truncate", "false")
