@@ -89,3 +89,21 @@ def test_run_to_end_surfaces_failures(spark, topic_dir):
 def test_validate_works_on_streams(spark, topic_dir):
     df = rq.validate_requests(_stream(spark, topic_dir))
     assert df.isStreaming
+
+
+@pytest.mark.parametrize("name", ["request_order_totals", "request_total_replies", "request_feed_lookup",
+                                  "order_request_window_join", "stream_table_join"])
+def test_stream_jobs_equal_batch_jobs(spark, data_root, name):
+    from tidewater.plans import feed, lookup, streams, windows
+    batch_job = {"request_order_totals": lookup.request_order_totals,
+                 "request_total_replies": lookup.request_total_replies,
+                 "request_feed_lookup": feed.request_feed_lookup,
+                 "order_request_window_join": windows.order_request_window_join,
+                 "stream_table_join": windows.stream_table_join}[name]
+    data_dir = os.path.join(data_root, "sf0.001")
+    streamed = getattr(streams, name)(spark, data_dir)
+    batch = batch_job(spark, data_dir)
+    assert sorted(streamed.columns) == sorted(batch.columns)
+    s = streamed.select(batch.columns)
+    assert s.count() == batch.count()
+    assert s.exceptAll(batch).count() == 0 and batch.exceptAll(s).count() == 0

@@ -88,29 +88,34 @@ def _accepted_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.withColumn("url", TX.feed_url(F.col("record_count")))
 
 
-def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted requests with the feed's answer to their URL: ``status``,
-    ``error`` ('no response' when the URL was never answered) and the
-    body's typed ``lines``."""
-    acc = _accepted_with_urls(spark, data_dir)
-    answers = latest_answers(_table(spark, data_dir, "feed_responses"))
-    joined = acc.join(answers.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
+def answer_urls(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests (with ``url``) joined to the feed's answer per URL:
+    ``status``, ``error`` ('no response' when the URL was never answered)
+    and the body's typed ``lines``."""
+    joined = requests.join(answers.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
     return joined.select(
         *ID, "request_id", "url", "status",
         F.when(F.col("_url").isNull(), F.lit(NO_RESPONSE)).otherwise(F.col("error")).alias("error"),
         "lines")
 
 
-def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per accepted request and returned order line (a request
-    without lines appears once with ``pos`` NULL)."""
-    answered = answered_requests(spark, data_dir)
+def lookup_lines(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row per request and line of its URL's answer (a request without
+    lines appears once with ``pos`` NULL)."""
+    answered = answer_urls(requests, answers)
     keep = [*ID, "request_id", "url", "status", "error"]
     exploded = answered.select(*keep, F.explode_outer("lines").alias("line"))
     return exploded.select(*keep, F.col("line.pos").alias("pos"), F.col("line.order_no").alias("order_no"),
                            F.col("line.money").alias("money"))
 
 
+def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per accepted request and returned order line (a request
+    without lines appears once with ``pos`` NULL)."""
+    answers = latest_answers(_table(spark, data_dir, "feed_responses"))
+    return lookup_lines(_accepted_with_urls(spark, data_dir), answers)
+
+
 def url_totals(answers: DataFrame) -> DataFrame:
     """Per URL: map of order number to money total over its lines (NULL
     order numbers left out)."""

@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import text as TX
+from tidewater.operators import joins as JN
+from tidewater.operators import slices
+from tidewater.plans import feed as feed_plans
+from tidewater.plans import windows as window_plans
 from tidewater.session import prepare, work_dir
-from tidewater.sources.tables import stream_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs
 
 # Runs of each job against one checkpoint: a first run and one restart.
@@ -92,3 +97,84 @@ def latest_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = spark.read.parquet(f"{root}/updates")
     latest = updates.groupBy("f0").agg(F.max_by(F.struct("f1", "messages"), F.col("batch")).alias("v"))
     return latest.select("f0", "v.f1", "v.messages")
+
+
+def _answer(spark: SparkSession, data_dir: str, job: str, answer) -> DataFrame:
+    root = work_dir(spark, job)
+    jobs.answer_requests(_stream(spark, data_dir, "request_msgs"), answer, f"{root}/answers",
+                         f"{root}/rejected", f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
+    return _read(spark, f"{root}/answers")
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "money")
+
+
+def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main lookup job on the request stream: per accepted message,
+    money total and line count per order number over the first N order
+    rows; rejected messages are quarantined with a reason, and a restart
+    answers every message exactly once."""
+    orders = _orders(spark, data_dir)
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        return slices.first_n_order_totals(accepted, orders).select(
+            *jobs.ID, "request_id", "order_no", "total", "lines")
+
+    return _answer(spark, data_dir, "request_order_totals", answer)
+
+
+def request_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply job on the request stream: one message per accepted
+    request, keyed by request id, carrying the first-N money sum."""
+    orders = _orders(spark, data_dir)
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        sums = slices.first_n_sums(accepted, orders)
+        return sums.select(*jobs.ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
+                           F.col("total").alias("f1"),
+                           TX.json_pair(F.col("request_id"), F.col("total")).alias("msg_value"))
+
+    return _answer(spark, data_dir, "request_total_replies", answer)
+
+
+def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live lookup job on the request stream: each accepted message
+    gets the order lines of its feed URL (looked up once per distinct URL
+    per batch)."""
+    answers = feed_plans.latest_answers(read_table(spark, data_dir, "feed_responses"))
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        urls = accepted.withColumn("url", TX.feed_url(F.col("record_count")))
+        return feed_plans.lookup_lines(urls, answers)
+
+    return _answer(spark, data_dir, "request_feed_lookup", answer)
+
+
+def order_request_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window job: the order table, read once, joined to the request
+    topic read as a stream, per order number and 10-second window; pairs are
+    rendered and landed through an exactly-once file sink."""
+    prepare(spark)
+    orders = read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "created_at")
+    requests = window_plans.request_ids(jobs.spread_stream(_stream(spark, data_dir, "request_msgs"),
+                                                           _slots(spark)))
+    joined = window_plans.render_window_pairs(orders, requests)
+    root = work_dir(spark, "order_request_window_join")
+    jobs.land_joined(joined, f"{root}/out", f"{root}/checkpoint", runs=RUNS)
+    return _read(spark, f"{root}/out")
+
+
+def stream_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request message on the stream joined to every order row of its
+    order number; the table stays joinable for the whole stream and the
+    bulk order's rows are salted across tasks."""
+    prepare(spark)
+    requests = window_plans.string_request_ids(
+        jobs.spread_stream(_stream(spark, data_dir, "request_msgs"), _slots(spark)))
+    orders = _orders(spark, data_dir)
+    joined = JN.salted_join(requests, orders, "request_id", "order_no", "row_id").select(
+        *jobs.ID, "request_id", "row_id", "money")
+    root = work_dir(spark, "stream_table_join")
+    jobs.land_joined(joined, f"{root}/out", f"{root}/checkpoint", runs=RUNS)
+    return _read(spark, f"{root}/out")

@@ -176,3 +176,34 @@ def deliver_stream(stream: DataFrame, url: str, body: str, responses_out: str, c
         sent.drop("_url").write.mode("overwrite").parquet(batch_folder(responses_out, batch_id))
 
     run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
+
+
+def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: str, checkpoint: str,
+                    runs: int = 1, partitions: int | None = None) -> None:
+    """Validate each micro-batch of the request topic once, write
+    ``answer(accepted)`` to ``answers_out`` and the rejected messages (raw
+    value and reason) to ``rejected_out``, one folder per batch.
+
+    ``answer`` receives the accepted requests of the batch (``kafka_partition,
+    kafka_offset, request_id, record_count``) as a cached frame, so it may
+    read them several times without parsing the batch again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        source = batch.repartition(partitions) if partitions else batch
+        checked = rq.validate_requests(source).persist()
+        try:
+            accepted = keep_where(checked, "accepted").select(*ID, "request_id", "record_count")
+            answer(accepted).write.mode("overwrite").parquet(batch_folder(answers_out, batch_id))
+            (keep_where(checked, "NOT accepted").select(*ID, "msg_value", "reason")
+             .write.mode("overwrite").parquet(batch_folder(rejected_out, batch_id)))
+        finally:
+            checked.unpersist()
+
+    run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
+
+
+def land_joined(joined: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
+    """Append the rows of a stream-to-table join to ``out`` (file sink)."""
+    run_to_end(joined, lambda w: w.format("parquet").option("path", out).outputMode("append"),
+               checkpoint, runs)
