@@ -102,3 +102,18 @@ def test_to_variant_drops_nulls(spark):
     df = spark.createDataFrame([("x", None, 1.5)], "type string, order_no string, money float")
     row = df.select(F.to_json(pl.rows_to_variant(["type", "order_no", "money"])).alias("j")).first()
     assert json.loads(row.j) == {"type": "x", "money": 1.5}
+
+
+def test_export_orders_json_round_trip(spark, data_root):
+    import os
+    from tidewater.plans import payloads as plans
+    from tidewater.sources.tables import read_table
+    data_dir = os.path.join(data_root, "odd")
+    rows = {r.row_id: r for r in read_table(spark, data_dir, "order_rows").collect()}
+    for r in plans.export_orders_json(spark, data_dir).collect():
+        obj = json.loads(r.json)
+        src = rows[r.row_id]
+        for f in ["type", "order_no", "product_name", "name", "zone_Code", "zone_name"]:
+            assert obj.get(f) == getattr(src, f) and (f in obj) == (getattr(src, f) is not None)
+        assert (src.money is None and "money" not in obj) or obj["money"] == pytest.approx(src.money, rel=1e-6)
+        assert obj["created_at"] == src.created_at.strftime("%Y-%m-%d %H:%M:%S")

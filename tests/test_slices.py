@@ -112,3 +112,19 @@ def test_amount_text_half_even(spark):
     df = spark.createDataFrame([(0.125,), (0.375,), (2.675,), (1234567.5,), (-1.005,), (None,)], "money float")
     got = [x.t for x in df.select(orders.amount_text("money").alias("t")).collect()]
     assert got == ["0.12", "0.38", "2.67", "1234567.50", "-1.00", None]
+
+
+def test_all_zero_counts_give_no_slices(spark, small, path):
+    o, _ = small
+    r = spark.createDataFrame([(0, 0, "z", 0, 0), (0, 1, "z", 0, 5)],
+                              "kafka_partition int, kafka_offset bigint, request_id string, record_count int, offset int")
+    assert slices.request_slices(r, o).count() == 0
+    assert slices.first_n_order_totals(r, o).count() == 0
+    assert [x.total for x in slices.first_n_sums(r, o).collect()] == [None, None]
+    assert slices.page_order_totals(r, o).count() == 0
+
+
+def test_first_rows_large_n_uses_chunks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "TOPK_LIMIT", 3)
+    df = spark.range(10, 0, -1).withColumnRenamed("id", "row_id")
+    assert sorted(r.row_id for r in orders.first_rows(df, 5).collect()) == [1, 2, 3, 4, 5]
