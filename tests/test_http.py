@@ -83,3 +83,13 @@ def test_map_to_string_sql_function(spark):
     TX.register_sql_functions(spark)
     got = spark.sql("SELECT map_to_string(map('b', 4.0D, 'a', 3.75D)) AS s, map_to_string(map()) AS e").first()
     assert (got.s, got.e) == ("{a=3.75, b=4.0}", "{}")
+
+
+def test_idempotency_key_header(spark):
+    def make():
+        def transport(method, url, headers, body, timeout):
+            return 200, headers.get("Idempotency-Key", "").encode(), []
+        return transport
+    df = spark.createDataFrame([(7, "http://x/p")], "row_id long, url string")
+    got = H.call_rows(df, "url", "POST", transport=make(), idempotency_key="row_id").first()
+    assert got.body == "7"

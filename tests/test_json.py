@@ -117,3 +117,11 @@ def test_export_orders_json_round_trip(spark, data_root):
             assert obj.get(f) == getattr(src, f) and (f in obj) == (getattr(src, f) is not None)
         assert (src.money is None and "money" not in obj) or obj["money"] == pytest.approx(src.money, rel=1e-6)
         assert obj["created_at"] == src.created_at.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_variant_conversions_respect_shape(spark):
+    df = spark.createDataFrame([({"fff": "fff"}, [1, 2])], "m map<string,string>, a array<int>")
+    row = df.select(F.to_json(J.as_variant_object(F.col("m"), df.schema["m"].dataType)).alias("o"),
+                    J.as_variant_object(F.col("a"), df.schema["a"].dataType).isNull().alias("o_null"),
+                    F.to_json(J.as_variant_array(F.col("a"), df.schema["a"].dataType)).alias("arr")).first()
+    assert json.loads(row.o) == {"fff": "fff"} and row.o_null and json.loads(row.arr) == [1, 2]

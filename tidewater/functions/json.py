@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text of a number as a string field may hold it: optional sign, digits with
 # an optional fraction, optional exponent ("12", "4.80", "1.090e+01").
@@ -149,3 +150,18 @@ def lenient_options(extra: dict[str, str] | None = None) -> dict[str, str]:
     }
     opts.update(extra or {})
     return opts
+
+
+def as_variant_object(col: Column, data_type) -> Column:
+    """A struct or map column as a semi-structured object (NULL fields left
+    out); NULL when the column holds something else, such as an array."""
+    if isinstance(data_type, (T.StructType, T.MapType)):
+        return F.parse_json(F.to_json(col))
+    return F.lit(None).cast("variant")
+
+
+def as_variant_array(col: Column, data_type) -> Column:
+    """An array column as a semi-structured array; NULL for anything else."""
+    if isinstance(data_type, T.ArrayType):
+        return F.parse_json(F.to_json(col))
+    return F.lit(None).cast("variant")

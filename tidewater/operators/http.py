@@ -80,10 +80,14 @@ class _Client:
 def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = None,
               headers: dict[str, str] | None = None, charset: str = "utf-8",
               transport: Transport | None = None, timeout: float = DEFAULT_TIMEOUT,
-              keep_headers: bool = False) -> DataFrame:
+              keep_headers: bool = False, idempotency_key: str | None = None) -> DataFrame:
     """One HTTP call per row: ``url`` and optional ``body`` are column
     names.  Adds ``status``, ``body`` (response text), ``error`` and, with
-    ``keep_headers``, the response ``headers`` (names may repeat)."""
+    ``keep_headers``, the response ``headers`` (names may repeat).
+
+    A task that is retried calls again; with ``idempotency_key`` (a column
+    name) each request carries that row's value in an ``Idempotency-Key``
+    header so the receiver can drop repeats."""
     send = transport or urllib_transport
     fixed = dict(headers or {})
     in_cols = df.columns
@@ -91,17 +95,21 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
     out_cols = [c for c in in_cols if c not in {f.name for f in fields}]
     schema = T.StructType([df.schema[c] for c in out_cols] + fields)
     body_col = body
+    key_col = idempotency_key
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = _Client(send, timeout)
         for pdf in batches:
             results = []
-            for u, b in zip(pdf[url], pdf[body_col] if body_col else [None] * len(pdf)):
+            bodies = pdf[body_col] if body_col else [None] * len(pdf)
+            keys = pdf[key_col] if key_col else [None] * len(pdf)
+            for u, b, k in zip(pdf[url], bodies, keys):
                 if u is None:
                     results.append((None, None, "no url", None))
                     continue
                 payload = b.encode(charset) if isinstance(b, str) else None
-                results.append(client.call(method, u, fixed, payload, charset))
+                row_headers = fixed if k is None else {**fixed, "Idempotency-Key": str(k)}
+                results.append(client.call(method, u, row_headers, payload, charset))
             out = pdf[out_cols].copy()
             out["status"] = pd.array([r[0] for r in results], dtype="Int32")
             out["body"] = [r[1] for r in results]

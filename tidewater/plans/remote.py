@@ -64,7 +64,7 @@ def post_form_rows(spark: SparkSession, data_dir: str, url: str = ORDER_POST_URL
     rows = _orders(spark, data_dir).select(
         "row_id", F.lit(url).alias("url"), H.form_body(ORDER_FIELDS).alias("request_body"))
     sent = H.call_rows(rows, "url", "POST", "request_body",
-                       {"Content-Type": "application/x-www-form-urlencoded"})
+                       {"Content-Type": "application/x-www-form-urlencoded"}, idempotency_key="row_id")
     return sent.select("row_id", "status", "body", "error")
 
 
@@ -72,7 +72,8 @@ def post_json_rows(spark: SparkSession, data_dir: str, url: str = ORDER_POST_URL
     """Deliver every order row as a JSON POST; keep each response."""
     rows = _orders(spark, data_dir).select(
         "row_id", F.lit(url).alias("url"), rows_to_json(ORDER_FIELDS + ["created_at"]).alias("request_body"))
-    sent = H.call_rows(rows, "url", "POST", "request_body", {"Content-Type": "application/json"})
+    sent = H.call_rows(rows, "url", "POST", "request_body", {"Content-Type": "application/json"},
+                       idempotency_key="row_id")
     return sent.select("row_id", "status", "body", "error")
 
 
