@@ -107,3 +107,28 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root, name):
     s = streamed.select(batch.columns)
     assert s.count() == batch.count()
     assert s.exceptAll(batch).count() == 0 and batch.exceptAll(s).count() == 0
+
+
+def test_window_join_of_two_streams_equals_batch(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tidewater.operators import joins as JN
+    t0 = dt.datetime(2025, 6, 2)
+    root = tempfile.mkdtemp(prefix="ww-")
+    schema = "id int, k string, t timestamp"
+    left = [(0, "A", 1), (1, "A", 2), (2, "C", 3), (3, "B", 9), (4, "A", 25)]
+    right = [(0, "D", 4), (1, "A", 5), (2, "B", 10), (3, "A", 21), (4, "A", 29)]
+    for name, rows in (("l", left), ("r", right)):
+        df = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in rows], schema)
+        df.coalesce(1).write.parquet(os.path.join(root, name, "part0"))
+    ls = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "l"))
+    rs = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "r"))
+    joined = jobs.window_join_streams(ls, rs, "k", "k", "t", "t").select(
+        F.col("l_id").alias("l"), F.col("r_id").alias("r"))
+    out = tempfile.mkdtemp(prefix="ww-out-")
+    run_to_end(joined, lambda w: w.format("parquet").option("path", f"{out}/o").outputMode("append"), f"{out}/c")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/o").collect())
+    lb = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in left], schema)
+    rb = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in right], schema)
+    want = sorted((r.l_id, r.r_id) for r in JN.window_join(lb, rb, "k", "k", "t", "t").collect())
+    assert got == want == [(0, 1), (1, 1), (4, 3), (4, 4)]

@@ -207,3 +207,28 @@ def land_joined(joined: DataFrame, out: str, checkpoint: str, runs: int = 1) ->
     """Append the rows of a stream-to-table join to ``out`` (file sink)."""
     run_to_end(joined, lambda w: w.format("parquet").option("path", out).outputMode("append"),
                checkpoint, runs)
+
+
+def window_join_streams(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                        left_time: str, right_time: str, size: str = "10 seconds",
+                        delay: str = "1 hour") -> DataFrame:
+    """Tumbling-window inner equi-join of two streams in event time.
+
+    Each side carries a watermark of ``delay`` behind its latest time, so
+    the join state of a window is dropped once both watermarks pass it; rows
+    later than ``delay`` may miss their partners.  Pairs are emitted as soon
+    as both rows have arrived.  Output columns follow
+    :func:`tidewater.operators.joins.window_join`.
+    """
+    l_win = F.window(left_time, size)
+    r_win = F.window(right_time, size)
+    l_cols = [F.col(c).alias(f"l_{c}") for c in left.columns] + [l_win.start.alias("_lws")]
+    r_cols = [F.col(c).alias(f"r_{c}") for c in right.columns] + [
+        r_win.start.alias("window_start"), r_win.end.alias("window_end")]
+    l = left.select(*l_cols).withWatermark(f"l_{left_time}", delay)
+    r = right.select(*r_cols).withWatermark(f"r_{right_time}", delay)
+    cond = ((F.col(f"l_{left_key}") == F.col(f"r_{right_key}"))
+            & (F.col("_lws") == F.col("window_start"))
+            & (F.col(f"l_{left_time}") >= F.col("window_start"))
+            & (F.col(f"l_{left_time}") < F.col("window_end")))
+    return l.join(r, cond, "inner").drop("_lws")
