@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import numbering
 from tidewater.operators.joins import join_bounded
+from tidewater.session import cut_lineage
 
 # Rows of a per-slice result table that may be broadcast to every task.
 BROADCAST_ROWS = 2_000_000
@@ -38,36 +39,71 @@ class SliceStats:
     pages: int         # distinct (offset, count) pairs
 
 
-def slice_stats(requests: DataFrame, orders: DataFrame, n: str, off: str | None) -> SliceStats:
+def order_prefix(orders: DataFrame, need: int, order_col: str = "row_id",
+                 money: str = "money") -> DataFrame:
+    """The first ``need`` order rows numbered ``pos`` with ``cum_money``, the
+    running money total (NULL until a non-NULL amount is seen)."""
+    return numbering.leading_rows(orders, order_col, need, "pos", {"cum_money": money})
+
+
+class OrderTable:
+    """The order table as slice jobs read it: ``row_id, order_no, money``,
+    its row count (counted once), and numbered prefixes.
+
+    A streaming job answers every micro-batch from the same table; calling
+    :meth:`store` once before the stream starts writes the first ``size``
+    numbered rows to the checkpoint folder, and batches whose requests
+    reach no further read that instead of scanning the table again.
+    """
+
+    def __init__(self, orders: DataFrame):
+        self.frame = orders.select("row_id", "order_no", "money")
+        self._rows: int | None = None
+        self._stored: tuple[DataFrame, int] | None = None
+
+    def rows(self) -> int:
+        if self._rows is None:
+            self._rows = self.frame.count()
+        return self._rows
+
+    def store(self, size: int = numbering.TOPK_LIMIT) -> "OrderTable":
+        size = min(size, self.rows())
+        self._stored = (cut_lineage(order_prefix(self.frame, size)), size)
+        return self
+
+    def prefix(self, need: int) -> DataFrame:
+        if self._stored is not None and need <= self._stored[1]:
+            return self._stored[0].where(F.col("pos") <= need)
+        return order_prefix(self.frame, need)
+
+
+def _table(orders: DataFrame | OrderTable) -> OrderTable:
+    return orders if isinstance(orders, OrderTable) else OrderTable(orders)
+
+
+def slice_stats(requests: DataFrame, orders: DataFrame | OrderTable, n: str, off: str | None) -> SliceStats:
     """Bounds used to size the prefix and to choose join strategies."""
     off_col = F.col(off) if off else F.lit(0)
     end = off_col.cast("long") + F.col(n).cast("long")
     r = requests.agg(F.max(end).alias("end"),
                      F.count_distinct(F.col(n)).alias("counts"),
                      F.count_distinct(off_col, F.col(n)).alias("pages")).first()
-    rows = orders.count()
+    rows = _table(orders).rows()
     need = min(int(r["end"] or 0), rows)
     return SliceStats(rows=rows, need=need, counts=int(r["counts"]), pages=int(r["pages"]))
 
 
-def order_prefix(orders: DataFrame, need: int, order_col: str = "row_id",
-                 money: str = "money") -> DataFrame:
-    """The first ``need`` order rows numbered ``pos`` with ``cum_money``, the
-    running money total (NULL until a non-NULL amount is seen)."""
-    return numbering.leading_rows(orders, order_col, need, "pos", {"cum_money": money})
-
-
 def _prefix_small(stats: SliceStats) -> bool:
     return stats.need <= numbering.TOPK_LIMIT
 
 
-def request_slices(requests: DataFrame, orders: DataFrame, n: str = "record_count",
+def request_slices(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                    off: str | None = None, columns: tuple[str, ...] = ("row_id", "order_no", "money"),
                    stats: SliceStats | None = None) -> DataFrame:
     """One row per request and order row of its slice, with ``pos``."""
-    stats = stats or slice_stats(requests, orders, n, off)
-    prefix = order_prefix(orders.select(*set(columns) | {"row_id", "money"}), stats.need)
-    prefix = prefix.select("pos", *columns)
+    table = _table(orders)
+    stats = stats or slice_stats(requests, table, n, off)
+    prefix = table.prefix(stats.need).select("pos", *columns)
     off_col = F.col(off).cast("long") if off else F.lit(0).cast("long")
     lo = off_col + 1
     hi = F.least(off_col + F.col(n).cast("long"), F.lit(stats.need).cast("long"))
@@ -75,12 +111,13 @@ def request_slices(requests: DataFrame, orders: DataFrame, n: str = "record_coun
     return join_bounded(positions, prefix, ["pos"], stats.need, numbering.TOPK_LIMIT)
 
 
-def first_n_sums(requests: DataFrame, orders: DataFrame, n: str = "record_count",
+def first_n_sums(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                  total: str = "total", stats: SliceStats | None = None) -> DataFrame:
     """Each request with ``total``: the money sum over the first N order rows
     (NULL when N is 0 or every amount is NULL)."""
-    stats = stats or slice_stats(requests, orders, n, None)
-    prefix = order_prefix(orders.select("row_id", "money"), stats.need)
+    table = _table(orders)
+    stats = stats or slice_stats(requests, table, n, None)
+    prefix = table.prefix(stats.need)
     sums = prefix.select(F.col("pos").alias("_p"), F.col("cum_money").alias(total))
     reach = F.least(F.col(n).cast("long"), F.lit(stats.need).cast("long"))
     keyed = requests.withColumn("_p", reach)
@@ -103,12 +140,13 @@ def _grouped_over_slices(keys: DataFrame, prefix: DataFrame, key_cols: list[str]
                  F.count(F.lit(1)).alias("lines")))
 
 
-def first_n_order_totals(requests: DataFrame, orders: DataFrame, n: str = "record_count",
+def first_n_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                          stats: SliceStats | None = None) -> DataFrame:
     """One row per request and distinct ``order_no`` among its first N rows,
     with ``total`` (sum of money as double) and ``lines``."""
-    stats = stats or slice_stats(requests, orders, n, None)
-    prefix = order_prefix(orders.select("row_id", "order_no", "money"), stats.need)
+    table = _table(orders)
+    stats = stats or slice_stats(requests, table, n, None)
+    prefix = table.prefix(stats.need)
     keyed = requests.withColumn("_n", F.least(F.col(n).cast("long"), F.lit(stats.need).cast("long")))
     keys = keyed.select("_n").distinct()
     per_count = _grouped_over_slices(keys, prefix, ["_n"], F.lit(1).cast("long"), F.col("_n"), stats)
@@ -116,12 +154,13 @@ def first_n_order_totals(requests: DataFrame, orders: DataFrame, n: str = "recor
     return join_bounded(keyed, per_count, ["_n"], bound, BROADCAST_ROWS).drop("_n")
 
 
-def page_order_totals(requests: DataFrame, orders: DataFrame, n: str = "record_count",
+def page_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                       off: str = "offset", stats: SliceStats | None = None) -> DataFrame:
     """One row per request and distinct ``order_no`` in its page (positions
     ``off + 1 .. off + N``), with ``total`` and ``lines``."""
-    stats = stats or slice_stats(requests, orders, n, off)
-    prefix = order_prefix(orders.select("row_id", "order_no", "money"), stats.need)
+    table = _table(orders)
+    stats = stats or slice_stats(requests, table, n, off)
+    prefix = table.prefix(stats.need)
     keyed = requests.withColumn("_o", F.col(off).cast("long")).withColumn("_n", F.col(n).cast("long"))
     keys = keyed.select("_o", "_n").distinct()
     lo = F.col("_o") + 1

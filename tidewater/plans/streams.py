@@ -18,7 +18,7 @@ from tidewater.operators import joins as JN
 from tidewater.operators import slices
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import windows as window_plans
-from tidewater.session import prepare, work_dir
+from tidewater.session import cut_lineage, prepare, work_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs
 
@@ -115,7 +115,7 @@ def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     money total and line count per order number over the first N order
     rows; rejected messages are quarantined with a reason, and a restart
     answers every message exactly once."""
-    orders = _orders(spark, data_dir)
+    orders = slices.OrderTable(_orders(spark, data_dir)).store()
 
     def answer(accepted: DataFrame) -> DataFrame:
         return slices.first_n_order_totals(accepted, orders).select(
@@ -127,7 +127,7 @@ def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply job on the request stream: one message per accepted
     request, keyed by request id, carrying the first-N money sum."""
-    orders = _orders(spark, data_dir)
+    orders = slices.OrderTable(_orders(spark, data_dir)).store()
 
     def answer(accepted: DataFrame) -> DataFrame:
         sums = slices.first_n_sums(accepted, orders)
@@ -142,7 +142,9 @@ def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live lookup job on the request stream: each accepted message
     gets the order lines of its feed URL (looked up once per distinct URL
     per batch)."""
-    answers = feed_plans.latest_answers(read_table(spark, data_dir, "feed_responses"))
+    # The feed's answers are a static table: typed once, before the stream
+    # starts, instead of once per micro-batch.
+    answers = cut_lineage(feed_plans.latest_answers(read_table(spark, data_dir, "feed_responses")))
 
     def answer(accepted: DataFrame) -> DataFrame:
         urls = accepted.withColumn("url", TX.feed_url(F.col("record_count")))
