@@ -154,16 +154,16 @@ def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_request_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window job: the order table, read once, joined to the request
-    topic read as a stream, per order number and 10-second window; pairs are
-    rendered and landed through an exactly-once file sink."""
+    """The window job: the request topic read as a stream, each micro-batch
+    joined to the order rows of the windows it spans (per order number and
+    10-second window); pairs are rendered and landed once per batch."""
     prepare(spark)
     orders = read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "created_at")
-    requests = window_plans.request_ids(jobs.spread_stream(_stream(spark, data_dir, "request_msgs"),
-                                                           _slots(spark)))
-    joined = window_plans.render_window_pairs(orders, requests)
+    messages = jobs.spread_stream(_stream(spark, data_dir, "request_msgs"), _slots(spark))
+    requests = window_plans.request_ids(messages)
     root = work_dir(spark, "order_request_window_join")
-    jobs.land_joined(joined, f"{root}/out", f"{root}/checkpoint", runs=RUNS)
+    jobs.window_join_table(requests, orders, lambda batch, rows: window_plans.render_window_pairs(rows, batch),
+                           "msg_ts", "created_at", f"{root}/out", f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/out")
 
 

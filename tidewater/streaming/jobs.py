@@ -232,3 +232,29 @@ def window_join_streams(left: DataFrame, right: DataFrame, left_key: str, right_
             & (F.col(f"l_{left_time}") >= F.col("window_start"))
             & (F.col(f"l_{left_time}") < F.col("window_end")))
     return l.join(r, cond, "inner").drop("_lws")
+
+
+def window_join_table(stream: DataFrame, table: DataFrame, join, stream_time: str, table_time: str,
+                      out: str, checkpoint: str, size_seconds: int = 10, runs: int = 1) -> None:
+    """Join each micro-batch of ``stream`` to a static ``table`` with
+    ``join(batch, rows)`` in tumbling windows of ``size_seconds``, landing
+    the pairs in one folder per batch.
+
+    Only table rows whose time falls in the windows the batch spans can
+    pair with it, so each batch reads the table filtered to that time range;
+    the filter reaches the Parquet scan and skips row groups (and date
+    partitions) outside it instead of re-reading the whole table every
+    batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min(stream_time).alias("lo"), F.max(stream_time).alias("hi")).first()
+        if span is None or span["lo"] is None:
+            rows = table.limit(0)
+        else:
+            lo = F.timestamp_seconds(F.floor(F.unix_seconds(F.lit(span["lo"])) / size_seconds) * size_seconds)
+            hi = F.timestamp_seconds((F.floor(F.unix_seconds(F.lit(span["hi"])) / size_seconds) + 1) * size_seconds)
+            rows = table.where((F.col(table_time) >= lo) & (F.col(table_time) < hi))
+        join(batch, rows).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+
+    run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
