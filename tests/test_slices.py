@@ -128,3 +128,21 @@ def test_first_rows_large_n_uses_chunks(spark, monkeypatch):
     monkeypatch.setattr(numbering, "TOPK_LIMIT", 3)
     df = spark.range(10, 0, -1).withColumnRenamed("id", "row_id")
     assert sorted(r.row_id for r in orders.first_rows(df, 5).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_page_last_group_totals(spark, small, path):
+    o, r = small
+    got = sorted((x.kafka_offset, x.total) for x in slices.page_last_group_totals(r, o).collect())
+    assert got == [(1, 4.0), (2, 8.0), (3, 4.0), (4, 4.0)]
+
+
+def test_page_sum_replies_match_page_sums(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    groups = defaultdict(list)
+    for x in lookup.page_sums_per_order(spark, data_dir).collect():
+        if x.order_no is not None:
+            groups[(x.kafka_partition, x.kafka_offset)].append((x.order_no, x.total))
+    want = {k: max(v)[1] for k, v in groups.items()}
+    got = {(x.kafka_partition, x.kafka_offset): x.f1 for x in lookup.page_sum_replies(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None and want[k] is None) or got[k] == pytest.approx(want[k]) for k in want)

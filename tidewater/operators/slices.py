@@ -158,6 +158,13 @@ def page_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: st
                       off: str = "offset", stats: SliceStats | None = None) -> DataFrame:
     """One row per request and distinct ``order_no`` in its page (positions
     ``off + 1 .. off + N``), with ``total`` and ``lines``."""
+    keyed, per_page, stats = _pages(requests, orders, n, off, stats)
+    bound = stats.pages * max(stats.need, 1)
+    return join_bounded(keyed, per_page, ["_o", "_n"], bound, BROADCAST_ROWS).drop("_o", "_n")
+
+
+def _pages(requests: DataFrame, orders: DataFrame | OrderTable, n: str, off: str,
+           stats: SliceStats | None):
     table = _table(orders)
     stats = stats or slice_stats(requests, table, n, off)
     prefix = table.prefix(stats.need)
@@ -165,6 +172,18 @@ def page_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: st
     keys = keyed.select("_o", "_n").distinct()
     lo = F.col("_o") + 1
     hi = F.least(F.col("_o") + F.col("_n"), F.lit(stats.need).cast("long"))
-    per_page = _grouped_over_slices(keys, prefix, ["_o", "_n"], lo, hi, stats)
-    bound = stats.pages * max(stats.need, 1)
-    return join_bounded(keyed, per_page, ["_o", "_n"], bound, BROADCAST_ROWS).drop("_o", "_n")
+    return keyed, _grouped_over_slices(keys, prefix, ["_o", "_n"], lo, hi, stats), stats
+
+
+def page_last_group_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
+                           off: str = "offset", out: str = "total",
+                           stats: SliceStats | None = None) -> DataFrame:
+    """Each request whose page holds a non-NULL order number, with ``out``:
+    the money total of the page's greatest order number (binary order).
+
+    The choice is made once per distinct page, before joining back, so no
+    per-request groups are built."""
+    keyed, per_page, stats = _pages(requests, orders, n, off, stats)
+    last = (per_page.where(F.col("order_no").isNotNull())
+            .groupBy("_o", "_n").agg(F.max_by("total", "order_no").alias(out)))
+    return join_bounded(keyed, last, ["_o", "_n"], stats.pages, BROADCAST_ROWS).drop("_o", "_n")

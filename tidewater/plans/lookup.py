@@ -118,8 +118,7 @@ def page_sums_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_sum_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reply per request whose page has an order group: the total of
     the group with the greatest order number."""
-    groups = page_sums_per_order(spark, data_dir).where(F.col("order_no").isNotNull())
-    last = groups.groupBy(*ID, "request_id").agg(F.max_by("total", "order_no").alias("f1"))
+    last = slices.page_last_group_totals(_with_offsets(spark, data_dir), _orders(spark, data_dir), out="f1")
     return last.select(*ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
                        "f1", TX.json_pair(F.col("request_id"), F.col("f1")).alias("msg_value"))
 
