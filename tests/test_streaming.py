@@ -132,3 +132,35 @@ def test_window_join_of_two_streams_equals_batch(spark):
     rb = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in right], schema)
     want = sorted((r.l_id, r.r_id) for r in JN.window_join(lb, rb, "k", "k", "t", "t").collect())
     assert got == want == [(0, 1), (1, 1), (4, 3), (4, 4)]
+
+
+def test_continuous_run_stop_and_restart(spark):
+    """A query on the one-second trigger is stopped between two arrivals and
+    restarted on the same checkpoint: every message lands exactly once."""
+    import time as _time
+    from tidewater.streaming.runner import start
+    topic = tempfile.mkdtemp(prefix="topic-")
+    out = tempfile.mkdtemp(prefix="out-")
+
+    def arrive(part, values, first_offset):
+        df = messages(spark, values)
+        rows = [(r.topic, 0, first_offset + j, r.msg_key, r.msg_value, r.msg_ts) for j, r in enumerate(df.collect())]
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(os.path.join(topic, part))
+
+    def run_once():
+        stream = (spark.readStream.format("parquet").schema(MESSAGE)
+                  .option("recursiveFileLookup", "true").load(topic))
+        q = start(jobs.decode_request_stream(stream),
+                  lambda w: w.format("parquet").option("path", f"{out}/o").outputMode("append"),
+                  f"{out}/c", until_caught_up=False)
+        q.processAllAvailable()
+        _time.sleep(1.5)
+        q.stop()
+
+    arrive("p0", ['{"requestId":"A","recordCount":"1"}', "{bad"], 0)
+    run_once()
+    arrive("p1", ['{"requestId":"B","recordCount":2}'], 2)
+    run_once()
+    run_once()
+    rows = sorted((r.kafka_offset, r.request_id, r.error) for r in spark.read.parquet(f"{out}/o").collect())
+    assert rows == [(0, "A", None), (1, None, "malformed"), (2, "B", None)]
