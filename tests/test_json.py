@@ -125,3 +125,12 @@ def test_variant_conversions_respect_shape(spark):
                     J.as_variant_object(F.col("a"), df.schema["a"].dataType).isNull().alias("o_null"),
                     F.to_json(J.as_variant_array(F.col("a"), df.schema["a"].dataType)).alias("arr")).first()
     assert json.loads(row.o) == {"fff": "fff"} and row.o_null and json.loads(row.arr) == [1, 2]
+
+
+@pytest.mark.parametrize("value,shape", [
+    ('{"a":"\\u0000"}', "object"), ('{"a":1},"\\u0000"', "invalid"), ('{"a":1} ,"\\u0000"]', "invalid"),
+    ('"\\u0000"', "other"), ('[1,"\\u0000"]', "array"), ('{"a":1},', "invalid"), ("1,", "invalid"),
+])
+def test_sentinel_cannot_be_spoofed(spark, value, shape):
+    got = messages(spark, [value]).select(J.shape_of("msg_value").alias("s")).first().s
+    assert got == shape

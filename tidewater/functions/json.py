@@ -7,11 +7,10 @@ generation and never crosses into Python.
 Strict JSON
     ``try_parse_json`` rejects single quotes, unquoted names, comments and
     bare words, but stops at the end of the first value and ignores what
-    follows.  :func:`strict_json` closes that gap by parsing the text twice
-    as the first element of a two-element array, once with ``0`` and once
-    with ``1`` as the second element.  Any text after the value either breaks
-    the array or takes the place of the second element, which cannot equal
-    both ``0`` and ``1``; so only a lone value passes both parses.
+    follows.  :func:`strict_json` closes that gap by parsing the text as the
+    first element of a two-element array whose second element is a sentinel;
+    any text after the value either breaks the array or takes the sentinel's
+    place.
 """
 
 from __future__ import annotations
@@ -41,13 +40,30 @@ def _path(key: str) -> str:
 
 def strict_json(text: str | Column) -> Column:
     """The variant of ``text`` if it is exactly one strict JSON value
-    (surrounding white space allowed), else NULL."""
+    (surrounding white space allowed), else NULL.
+
+    The text is parsed once as ``[text,"\\u0000"]``: a lone value yields a
+    two-element array ending in that NUL string, and trailing text either
+    breaks the array or takes the second place.  Trailing text can only
+    produce the NUL string itself if it spells the escape ``\\u0000``, so
+    texts containing it get the exact two-parse check of :func:`_lone_value`.
+    """
     t = _c(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"\\u0000"]')))
+    ends_in_sentinel = F.try_variant_get(wrapped, "$[1]", "string") == F.lit("\x00")
+    spoofable = F.instr(t, "\\u0000") > 0
+    lone = ends_in_sentinel & F.when(spoofable, _lone_value(t)).otherwise(F.lit(True))
+    return F.when(lone, F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def _lone_value(t: Column) -> Column:
+    """Exact test that ``t`` is one JSON value: parsed as the first element
+    of ``[t,0]`` and of ``[t,1]``, the second element must be 0 and 1; text
+    after the value cannot be both."""
     first = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
     second = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",1]")))
-    lone = (F.try_variant_get(first, "$[1]", "int") == 0) & (
-        F.try_variant_get(second, "$[1]", "int") == 1)
-    return F.when(lone, F.variant_get(first, "$[0]", "variant"))
+    return F.coalesce((F.try_variant_get(first, "$[1]", "int") == 0)
+                      & (F.try_variant_get(second, "$[1]", "int") == 1), F.lit(False))
 
 
 def leading_char(text: str | Column) -> Column:
