@@ -40,18 +40,28 @@ def decode_requests(messages: DataFrame, value: str = "msg_value", on_error: str
     ``on_error='fail'`` stops the job at the first malformed value instead.
     Adds the helper column ``_obj`` (the parsed variant) for validation.
     """
-    obj = J.strict_object(value)
-    text = F.from_json(F.col(value), REQUEST_TEXT)
-    out = (messages
-           .withColumn("_obj", obj)
-           .withColumn("_text", F.when(F.col("_obj").isNotNull(), text))
-           .withColumn("request_id", F.col("_text.requestId"))
-           .withColumn("record_count", F.col("_text.recordCount"))
-           .withColumn("error", F.when(F.col("_obj").isNull(), F.lit(MALFORMED)))
-           .drop("_text"))
+    parsed = messages.withColumn("_obj", J.strict_object(value))
+    obj = F.col("_obj")
+    out = (parsed
+           .withColumn("request_id", _field_text(obj, value, "requestId"))
+           .withColumn("record_count", _field_text(obj, value, "recordCount"))
+           .withColumn("error", F.when(obj.isNull(), F.lit(MALFORMED))))
     return fail_on_error(out, on_error)
 
 
+def _field_text(obj: Column, value: str, key: str) -> Column:
+    """A field of a parsed request as text: a JSON string's content, NULL
+    when missing or null, and otherwise the value as written (read with
+    ``from_json`` only for those rare rows, so most messages are parsed
+    once)."""
+    v = J.field(obj, key)
+    kind = J.kind(v)
+    as_written = F.from_json(F.col(value), REQUEST_TEXT)[key]
+    return (F.when(obj.isNull() | v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
+            .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+            .otherwise(as_written))
+
+
 def fail_on_error(df: DataFrame, on_error: str, error: str = "error") -> DataFrame:
     """With ``on_error='fail'``, raise on the first row whose ``error`` is
     set; with 'reject' (the default) keep such rows, flagged."""
