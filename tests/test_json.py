@@ -56,11 +56,11 @@ def test_dated_payloads(spark):
 
 def test_lenient(spark):
     values = ["{a:'x' /*c*/, orderNo:'SO1', money:'2.5'}", "{a:x}", '{"orderNo":"A","money":1} trailing',
-              "[1]", '"s"', None]
+              "[1]", '"s"', None, "/* lead */ {orderNo:'B'}"]
     rows = pl.decode_lenient(messages(spark, values)).orderBy("kafka_offset").collect()
     assert [(r.order_no, r.money, r.ok) for r in rows] == [
         ("SO1", 2.5, True), (None, None, False), ("A", 1.0, True), (None, None, False),
-        (None, None, False), (None, None, False)]
+        (None, None, False), (None, None, False), ("B", None, True)]
 
 
 def test_typed_fields(spark):

@@ -71,6 +71,12 @@ def leading_char(text: str | Column) -> Column:
     return F.regexp_extract(F.coalesce(_c(text), F.lit("")), r"^[ \t\n\r]*(.)", 1)
 
 
+def lenient_leading_char(text: str | Column) -> Column:
+    """First character after white space and ``/* */`` comments."""
+    return F.regexp_extract(F.coalesce(_c(text), F.lit("")),
+                            r"(?s)^(?:[ \t\n\r]|/\*.*?\*/)*(.)", 1)
+
+
 def shape_of(text: str | Column) -> Column:
     """'object', 'array', 'other' (a bare string, number, true, false or
     null) or 'invalid' (NULL, blank, malformed, trailing text)."""

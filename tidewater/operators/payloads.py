@@ -107,7 +107,7 @@ def decode_lenient(df: DataFrame, value: str = "msg_value") -> DataFrame:
     anything else, with ``order_no`` and ``money`` NULL."""
     rec = F.from_json(F.col(value), LENIENT_ORDER, J.lenient_options())
     parsed = df.withColumn("_rec", rec)
-    ok = ((J.leading_char(value) == "{") & F.col("_rec").isNotNull()
+    ok = ((J.lenient_leading_char(value) == "{") & F.col("_rec").isNotNull()
           & F.col("_rec._corrupt_record").isNull())
     return parsed.select(*df.columns,
                          F.when(ok, F.col("_rec.orderNo")).alias("order_no"),
