@@ -11,6 +11,12 @@ Strict JSON
     first element of a two-element array whose second element is a sentinel;
     any text after the value either breaks the array or takes the sentinel's
     place.
+
+Duplicate keys
+    An object that repeats a key keeps the last value.  Spark's variant
+    parser does so only with ``spark.sql.variant.allowDuplicateKeys`` on
+    (otherwise such objects do not parse); :func:`tidewater.session.prepare`
+    turns it on, and every job calls it.
 """
 
 from __future__ import annotations
