@@ -93,3 +93,20 @@ def test_idempotency_key_header(spark):
     df = spark.createDataFrame([(7, "http://x/p")], "row_id long, url string")
     got = H.call_rows(df, "url", "POST", transport=make(), idempotency_key="row_id").first()
     assert got.body == "7"
+
+
+def test_poll_endpoints_lands_each_round(spark):
+    import tempfile
+    from tidewater.sources import polling
+
+    def make():
+        def transport(method, url, headers, body, timeout):
+            return 200, b"[]", []
+        return transport
+
+    urls = spark.createDataFrame([("http://x/a",), ("http://x/b",)], "url string")
+    root = tempfile.mkdtemp(prefix="poll-")
+    polling.poll_endpoints(spark, urls, f"{root}/rounds", f"{root}/c", rounds=2, interval_seconds=1,
+                           transport=make())
+    got = sorted((r.poll_id, r.url, r.status) for r in polling.read_rounds(spark, f"{root}/rounds").collect())
+    assert got == [(1, "http://x/a", 200), (1, "http://x/b", 200), (2, "http://x/a", 200), (2, "http://x/b", 200)]

@@ -51,3 +51,14 @@ def poll(spark: SparkSession, query: Callable[[], DataFrame], out: str, checkpoi
 def read_rounds(spark: SparkSession, out: str) -> DataFrame:
     """All landed rounds, with their ``poll_id``."""
     return spark.read.parquet(out)
+
+
+def poll_endpoints(spark: SparkSession, urls: DataFrame, out: str, checkpoint: str, rounds: int,
+                   interval_seconds: int = POLL_INTERVAL_SECONDS, transport=None) -> None:
+    """Poll every URL of ``urls`` (a ``url`` column) once per round and land
+    the responses (``status``, ``body``, ``error``) with the round number;
+    each round's calls run on the executors."""
+    from tidewater.operators import http
+
+    poll(spark, lambda: http.call_rows(urls, "url", "GET", transport=transport), out, checkpoint,
+         rounds, interval_seconds)
