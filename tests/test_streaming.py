@@ -164,3 +164,42 @@ def test_continuous_run_stop_and_restart(spark):
     run_once()
     rows = sorted((r.kafka_offset, r.request_id, r.error) for r in spark.read.parquet(f"{out}/o").collect())
     assert rows == [(0, "A", None), (1, None, "malformed"), (2, "B", None)]
+
+
+def test_right_window_join_of_two_streams_equals_batch(spark):
+    """Unmatched right rows are released once the watermarks pass their
+    window; a made-up closing row far in the future advances them and is
+    dropped from the result."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tidewater.operators import joins as JN
+    t0 = dt.datetime(2025, 6, 2)
+    root = tempfile.mkdtemp(prefix="rw-")
+    schema = "id int, k string, t timestamp"
+    left = [(0, "A", 1), (1, "A", 2), (2, "C", 3), (3, "B", 9)]
+    right = [(0, "D", 4), (1, "A", 5), (2, "B", 10)]
+    closing = (99, "ZZ", 86400)
+
+    def land(name, part, rows):
+        df = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in rows], schema)
+        df.coalesce(1).write.parquet(os.path.join(root, name, part))
+
+    land("l", "p0", left)
+    land("r", "p0", right)
+    ls = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "l"))
+    rs = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "r"))
+    joined = jobs.right_window_join_streams(ls, rs, "k", "k", "t", "t", delay="0 seconds").select(
+        F.col("l_id").alias("l"), F.col("r_id").alias("r"))
+    out = tempfile.mkdtemp(prefix="rw-out-")
+    sink = lambda w: w.format("parquet").option("path", f"{out}/o").outputMode("append")
+    run_to_end(joined, sink, f"{out}/c")
+    land("l", "p1", [closing])
+    land("r", "p1", [closing])
+    run_to_end(joined, sink, f"{out}/c", runs=2)
+    got = sorted(((r.l if r.l is not None else -1), r.r) for r in spark.read.parquet(f"{out}/o").collect()
+                 if r.r != 99)
+    lb = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in left], schema)
+    rb = spark.createDataFrame([(i, k, t0 + dt.timedelta(seconds=s)) for i, k, s in right], schema)
+    want = sorted(((r.l_id if r.l_id is not None else -1), r.r_id)
+                  for r in JN.window_join(lb, rb, "k", "k", "t", "t", how="right").collect())
+    assert got == want == [(-1, 0), (-1, 2), (0, 1), (1, 1)]

@@ -257,3 +257,27 @@ def window_join_table(stream: DataFrame, table: DataFrame, join, stream_time: st
         join(batch, rows).write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
     run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
+
+
+def right_window_join_streams(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                              left_time: str, right_time: str, size: str = "10 seconds",
+                              delay: str = "1 hour") -> DataFrame:
+    """Tumbling-window right outer equi-join of two streams in event time.
+
+    Matched pairs are emitted as soon as both rows arrive; a right row with
+    no partner is emitted once, with the left side NULL, after both
+    watermarks (``delay`` behind the latest times) pass the end of its
+    window.  Output columns follow :func:`window_join_streams`.
+    """
+    l_win = F.window(left_time, size)
+    r_win = F.window(right_time, size)
+    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns],
+                    l_win.start.alias("_lws")).withWatermark(f"l_{left_time}", delay)
+    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns],
+                     r_win.start.alias("window_start"),
+                     r_win.end.alias("window_end")).withWatermark(f"r_{right_time}", delay)
+    cond = ((F.col(f"l_{left_key}") == F.col(f"r_{right_key}"))
+            & (F.col("_lws") == F.col("window_start"))
+            & (F.col(f"l_{left_time}") >= F.col(f"r_{right_time}") - F.expr(f"INTERVAL {size}"))
+            & (F.col(f"l_{left_time}") <= F.col(f"r_{right_time}") + F.expr(f"INTERVAL {size}")))
+    return l.join(r, cond, "right_outer").drop("_lws")
