@@ -134,3 +134,11 @@ def test_variant_conversions_respect_shape(spark):
 def test_sentinel_cannot_be_spoofed(spark, value, shape):
     got = messages(spark, [value]).select(J.shape_of("msg_value").alias("s")).first().s
     assert got == shape
+
+
+def test_decode_orders_fail_mode(spark):
+    df = messages(spark, ['{"orderNo":"A"}', "[1]"])
+    with pytest.raises(Exception):
+        pl.decode_orders(df, on_error="fail").collect()
+    good = messages(spark, ['{"orderNo":"A"}'])
+    assert pl.decode_orders(good, on_error="fail").first().order_no == "A"

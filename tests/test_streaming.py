@@ -203,3 +203,17 @@ def test_right_window_join_of_two_streams_equals_batch(spark):
     want = sorted(((r.l_id if r.l_id is not None else -1), r.r_id)
                   for r in JN.window_join(lb, rb, "k", "k", "t", "t", how="right").collect())
     assert got == want == [(-1, 0), (-1, 2), (0, 1), (1, 1)]
+
+
+def test_deliver_stream_posts_every_row_once_per_batch(spark, topic_dir):
+    def make():
+        def transport(method, url, headers, body, timeout):
+            return 201, (body or b""), []
+        return transport
+
+    out = tempfile.mkdtemp(prefix="deliver-")
+    jobs.deliver_stream(_stream(spark, topic_dir), "http://x/orders", "msg_value", f"{out}/r", f"{out}/c",
+                        headers={"Content-Type": "application/json"}, runs=2, transport=make())
+    rows = spark.read.parquet(f"{out}/r").collect()
+    assert len(rows) == sum(len(p) for p in PARTS)
+    assert all(r.status == 201 and r.body == r.msg_value for r in rows)
