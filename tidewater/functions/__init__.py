@@ -1,0 +1 @@
+"""Column expressions: JSON parsing and extraction, URLs, map text."""

@@ -1,0 +1 @@
+"""DataFrame operators: validation, numbering, slices, joins, payloads, HTTP."""

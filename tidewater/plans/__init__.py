@@ -1,0 +1 @@
+"""The jobs: each takes a Spark session and the folder holding the tables."""
