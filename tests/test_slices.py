@@ -146,3 +146,26 @@ def test_page_sum_replies_match_page_sums(spark, data_root):
     got = {(x.kafka_partition, x.kafka_offset): x.f1 for x in lookup.page_sum_replies(spark, data_dir).collect()}
     assert got.keys() == want.keys()
     assert all((got[k] is None and want[k] is None) or got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_number_rows_with_clustered_ids(spark):
+    """Most ids sit in a narrow range and a few far away: the crowded range
+    is cut again, and numbering stays exact."""
+    ids = list(range(1, 2001)) + [10 ** 9 + i for i in range(5)]
+    df = spark.createDataFrame([(i, float(i % 7)) for i in ids], "row_id long, v double")
+    tagged = df.withColumn("_c", numbering.chunk_ids(df, "row_id", 50, 1, 10 ** 9 + 4, len(ids)))
+    biggest = tagged.groupBy("_c").count().agg({"count": "max"}).first()[0]
+    assert biggest <= 200
+    out = numbering.number_rows(df, "row_id", sums={"cum": "v"}, rows_per_chunk=50).collect()
+    got = sorted((r.row_id, r.pos, r.cum) for r in out)
+    running = 0.0
+    for i, (rid, pos, cum) in enumerate(got):
+        running += rid % 7
+        assert pos == i + 1 and cum == pytest.approx(running)
+    keyed = numbering.keyed_running_sum(df.withColumn("k", df.row_id % 3), "k", "row_id", "v", "r", rows_per_chunk=50)
+    acc = defaultdict(float)
+    want = {}
+    for rid in sorted(ids):
+        acc[rid % 3] += rid % 7
+        want[rid] = acc[rid % 3]
+    assert all(r.r == pytest.approx(want[r.row_id]) for r in keyed.collect())

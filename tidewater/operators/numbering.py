@@ -35,6 +35,46 @@ def _running(sums: dict[str, str], window) -> list[Column]:
     return out
 
 
+# Sub-chunks per chunk are numbered below this bound inside one chunk id.
+_SUB = 1 << 20
+
+# A chunk holding more than this many times its target is split again.
+_OVERSIZE = 4
+
+
+def chunk_ids(df: DataFrame, order_col: str, rows_per_chunk: int,
+              lo: int, hi: int, n: int) -> Column:
+    """A chunk id rising with ``order_col``: contiguous id ranges holding
+    about ``rows_per_chunk`` rows each.
+
+    Ranges are equal-width first.  Ids need not spread evenly, so a range
+    holding more than four times its share is cut again: the ids it really
+    holds (its smallest to largest) are split into as many equal-width
+    sub-ranges as its count calls for.  The list of such ranges is at most
+    ``n / (4 * rows_per_chunk)`` long and enters the plan as literal maps.
+    """
+    chunks = max(1, math.ceil(n / rows_per_chunk))
+    width = max(1, math.ceil((hi - lo + 1) / chunks))
+    base = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    if chunks == 1 and n <= _OVERSIZE * rows_per_chunk:
+        return base * F.lit(_SUB)
+    sizes = df.groupBy(base.alias("_b")).agg(F.count(F.lit(1)).alias("_n"),
+                                             F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    crowded = sizes.where(F.col("_n") > _OVERSIZE * rows_per_chunk).collect()
+    if not crowded:
+        return base * F.lit(_SUB)
+    # Cut each crowded range between its own smallest and largest id.
+    starts, widths = [], []
+    for r in crowded:
+        parts = math.ceil(r["_n"] / rows_per_chunk)
+        step = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / parts))
+        starts += [F.lit(int(r["_b"])).cast("long"), F.lit(int(r["_lo"])).cast("long")]
+        widths += [F.lit(int(r["_b"])).cast("long"), F.lit(step).cast("long")]
+    start, step = F.element_at(F.create_map(*starts), base), F.element_at(F.create_map(*widths), base)
+    sub = F.coalesce(F.floor((F.col(order_col) - start) / step).cast("long"), F.lit(0))
+    return base * F.lit(_SUB) + sub
+
+
 def number_rows(df: DataFrame, order_col: str, pos: str = "pos",
                 sums: dict[str, str] | None = None,
                 rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -54,16 +94,13 @@ def number_rows(df: DataFrame, order_col: str, pos: str = "pos",
             out = out.withColumn(name, F.lit(None).cast("double"))
         return out
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    tagged = df.withColumn("_chunk", chunk)
+    tagged = df.withColumn("_chunk", chunk_ids(df, order_col, rows_per_chunk, lo, hi, n))
 
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name, source in sums.items():
         aggs.append(F.sum(F.col(source).cast("double")).alias(f"_{name}_csum"))
         aggs.append(F.count(F.col(source)).alias(f"_{name}_ccnt"))
-    # One row per chunk: at most ``chunks`` rows, so it is broadcast.
+    # One row per chunk: about n / rows_per_chunk rows, so it is broadcast.
     per_chunk = tagged.groupBy("_chunk").agg(*aggs)
     before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base")]
@@ -123,8 +160,7 @@ def keyed_running_sum(df: DataFrame, key: str, order_col: str, value: str,
         return df.withColumn(out, F.lit(None).cast("double"))
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     chunks = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    tagged = df.withColumn("_chunk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    tagged = df.withColumn("_chunk", chunk_ids(df, order_col, rows_per_chunk, lo, hi, n))
     per_chunk = (tagged.groupBy(key, "_chunk")
                  .agg(F.sum(F.col(value).cast("double")).alias("_csum")))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
