@@ -42,5 +42,5 @@ def test_declare_binds_by_position(spark):
 
 def test_view_query(spark):
     df = spark.createDataFrame([(2, "B", 4.0), (1, "A", 1.5)], "row_id long, order_no string, money double")
-    got = run_view_query(spark, {"t": df}, "SELECT order_no, money FROM t ORDER BY row_id LIMIT 1", ORDER_AMOUNT)
+    got = run_view_query(spark, {"t": df}, "SELECT order_no, money FROM {t} ORDER BY row_id LIMIT 1", ORDER_AMOUNT)
     assert [tuple(r) for r in got.collect()] == [("A", 1.5)]

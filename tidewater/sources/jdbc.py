@@ -62,8 +62,7 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, schema: T.StructT
 
 def run_view_query(spark: SparkSession, views: dict[str, DataFrame], query: str,
                    schema: T.StructType) -> DataFrame:
-    """Register ``views`` by name, run ``query`` with Spark SQL and declare
-    the result by position."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return declare(spark.sql(query), schema)
+    """Run ``query`` with Spark SQL over ``views`` (referenced in the text
+    as ``{name}``, bound without registering session-wide temp views) and
+    declare the result by position."""
+    return declare(spark.sql(query, **views), schema)
