@@ -31,8 +31,11 @@ def with_query(base: str | Column, params: Column) -> Column:
 
 
 def feed_url(record_count: Column, base: str = FEED_URL) -> Column:
-    """The order feed URL asking for ``record_count`` lines."""
-    return with_query(base, F.create_map(F.lit("recordCount"), record_count.cast("string")))
+    """The order feed URL asking for ``record_count`` lines.  The count is
+    an integer, whose decimal digits form-encode to themselves, so the one
+    parameter is appended directly (:func:`query_string` builds general
+    parameter maps)."""
+    return F.concat(F.lit(f"{base}?recordCount="), record_count.cast("int").cast("string"))
 
 
 def page_offset(key: Column, seed: int = PAGE_SEED, pages: int = PAGE_COUNT) -> Column:
