@@ -57,3 +57,12 @@ def test_json_is_not_parsed_in_pushed_filters(spark, data_root, job):
     assert "parseJson" in plan or "parse_json" in plan
     filters = [line for line in plan.split("\n") if "Filter" in line and ("parseJson" in line or "parse_json" in line)]
     assert not filters
+
+
+def test_spread_only_shuffles_inputs_with_few_partitions(spark):
+    from tidewater.sources.tables import spread
+    slots = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(0, 1000, 1, slots * 2)
+    assert spread(few).rdd.getNumPartitions() == slots
+    assert "Exchange" not in _plan(spread(many))
