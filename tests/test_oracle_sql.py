@@ -26,6 +26,7 @@ CASES = [
     (batch.amount_user_lines, batch.AMOUNT_USER_LINES_SQL, ()),
     (lookup.validate_requests, lookup.VALIDATE_REQUESTS_SQL, ()),
     (lookup.build_request_urls, lookup.BUILD_REQUEST_URLS_SQL, ()),
+    (lookup.tumbling_window_assign, lookup.TUMBLING_WINDOW_ASSIGN_SQL, ()),
     (lookup.first_n_sum_per_request, lookup.FIRST_N_SUM_PER_REQUEST_SQL, ()),
     (lookup.request_order_totals, lookup.REQUEST_ORDER_TOTALS_SQL, ()),
     (lookup.request_total_replies, lookup.REQUEST_TOTAL_REPLIES_SQL, ("msg_value",)),

@@ -199,3 +199,10 @@ SELECT kafka_partition, kafka_offset, request_id AS msg_key, request_id AS f0, t
        json_object('f0', request_id, 'f1', total) AS msg_value
 FROM ({FIRST_N_SUM_PER_REQUEST_SQL})
 """
+
+TUMBLING_WINDOW_ASSIGN_SQL = """
+SELECT kafka_partition, kafka_offset,
+       make_timestamp((epoch_us(msg_ts) // 10000000) * 10000000) AS window_start,
+       make_timestamp((epoch_us(msg_ts) // 10000000) * 10000000 + 10000000) AS window_end
+FROM request_msgs
+"""
