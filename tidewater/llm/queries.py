@@ -7,13 +7,20 @@ or folder each.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import simhash, substrings
+from tidewater.llm import decontaminate, lines, pieces, simhash, substrings, token_files
 from tidewater.sources.tables import read_table
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -24,3 +31,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its 100-byte repeats."""
     return substrings.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, tokenizer("piece_bpe_32k.model"), restored_col="restored")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "restored")
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in the token files."""
+    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return token_files.read_token_files(files, with_ids=False)
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that ten documents share."""
+    kept = lines.drop_shared_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontaminate.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
