@@ -112,3 +112,14 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return found.select(F.col("id").alias("doc_id"), F.coalesce(kept, "text").alias("kept"),
                         F.size(every).cast("long").alias("n_lines"),
                         F.coalesce(F.size(F.filter("flags", lambda f: f["drop"])), F.lit(0)).cast("long").alias("n_dropped"))
+
+
+def drop_shared_lines_from(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with its columns, its ``text`` without shared lines, and
+    ``n_chars`` to match.  Null texts stay null."""
+    kept = drop_shared_lines(docs, **options).where("n_dropped > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
+    changed = docs.join(kept, "doc_id", "left")
+    return changed.select(*[
+        F.coalesce("kept", "text").alias("text") if c == "text"
+        else F.coalesce(F.length("kept").cast("long"), "n_chars").alias("n_chars") if c == "n_chars" else c
+        for c in docs.columns])

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, lines, pieces, simhash, substrings, token_files
+from tidewater.llm import (ann, decontaminate, html_text, lines, pieces, simhash, substrings, token_files, toxicity,
+                           warc)
 from tidewater.sources.tables import read_table
 
 
@@ -55,3 +56,26 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontaminate.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest neighbours of every fiftieth embedding."""
+    return ann.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its archive record gives it back."""
+    return warc.read_archives(warc.write_archives(read_table(spark, data_dir, "pages")), with_payload=False)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.score(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = html_text.extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
