@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import urllib.error
 
 from tidewater.operators import http as H
@@ -110,3 +111,23 @@ def test_poll_endpoints_lands_each_round(spark):
                            transport=make())
     got = sorted((r.poll_id, r.url, r.status) for r in polling.read_rounds(spark, f"{root}/rounds").collect())
     assert got == [(1, "http://x/a", 200), (1, "http://x/b", 200), (2, "http://x/a", 200), (2, "http://x/b", 200)]
+
+
+def test_a_failed_lookup_stops_no_other_row(spark):
+    def send(method, url, headers, body, timeout):
+        if body == b"0":
+            raise urllib.error.URLError(OSError("Name or service not known"))
+        return 200, b"got " + body, []
+
+    df = spark.range(100).selectExpr("id", "'http://one.invalid/x' AS url", "cast(id AS string) AS b").coalesce(1)
+    rows = H.call_rows(df, "url", "POST", "b", transport=send).collect()
+    assert {r.id for r in rows if r.error} == {0}
+    assert all(r.body == f"got {r.id}" for r in rows if r.id)
+
+
+def test_distinct_urls_are_fetched_by_several_tasks(spark):
+    def send(method, url, headers, body, timeout):
+        return 200, str(os.getpid()).encode(), []
+
+    df = spark.range(200).selectExpr("concat('http://h.invalid/', id) AS url")
+    assert H.fetch_distinct(df, "url", transport=send).select("body").distinct().count() >= 2

@@ -10,6 +10,7 @@ import pytest
 from tidewater.sources import messages as M
 from tidewater.sources.jdbc import declare, run_view_query
 from tidewater.schemas import ORDER_AMOUNT
+from tidewater.sources.tables import read_table, stream_table
 
 
 def test_from_kafka_maps_columns(spark):
@@ -44,3 +45,24 @@ def test_view_query(spark):
     df = spark.createDataFrame([(2, "B", 4.0), (1, "A", 1.5)], "row_id long, order_no string, money double")
     got = run_view_query(spark, {"t": df}, "SELECT order_no, money FROM {t} ORDER BY row_id LIMIT 1", ORDER_AMOUNT)
     assert [tuple(r) for r in got.collect()] == [("A", 1.5)]
+
+
+def test_streams_read_one_file_or_a_folder_of_parts(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "request_msgs")
+    folder = tmp_path / "request_msgs.parquet"
+    rows.repartition(3).write.parquet(str(folder))
+
+    def run(data_dir):
+        query = (stream_table(spark, data_dir, "request_msgs").writeStream.format("parquet")
+                 .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "state"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return spark.read.parquet(str(tmp_path / "out")).count()
+
+    assert run(str(tmp_path)) == rows.count()
+    rows.limit(7).coalesce(1).write.mode("append").parquet(str(folder))
+    assert run(str(tmp_path)) == rows.count() + 7
+    single = (stream_table(spark, sf001, "request_msgs").writeStream.format("memory").queryName("single_file")
+              .trigger(availableNow=True).start())
+    single.awaitTermination()
+    assert spark.table("single_file").count() == rows.count()

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 # Text of a number as a string field may hold it: optional sign, digits with
 # an optional fraction, optional exponent ("12", "4.80", "1.090e+01").
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Variant type names of JSON numbers as ``schema_of_variant`` reports them.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -40,7 +40,7 @@ def _c(col: str | Column) -> Column:
 def _path(key: str) -> str:
     if key.replace("_", "a").isalnum() and not key[0].isdigit():
         return f"$.{key}"
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = key.replace("\\", "\\").replace("'", "\\'")
     return f"$['{escaped}']"
 
 
@@ -166,6 +166,21 @@ def array_texts(value: Column) -> Column:
     return F.when(kind(value).startswith("ARRAY"), F.transform(items, lambda v: F.to_json(v)))
 
 
+def has_line_comment(text: Column) -> Column:
+    """Whether ``//`` stands outside the strings and block comments of a
+    loosely written JSON text."""
+    rest = F.regexp_replace(text, r"""(?s)"(?:\\.|[^"\\])*+"|'(?:\\.|[^'\\])*+'|/\*.*?\*/""", "")
+    return text.contains("//") & rest.contains("//")
+
+
+def number_as_written(text: Column, raw: Column, key: str) -> Column:
+    """A number field's ``text`` with the digits it has in the ``raw`` message,
+    where a parser would rewrite them (``1e2``, ``2.50``, ``-0``)."""
+    written = F.regexp_extract(raw, rf'(?s).*"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike(r"[.eE]|\A-?0\z") & same, written).otherwise(text)
+
+
 def lenient_options(extra: dict[str, str] | None = None) -> dict[str, str]:
     """``from_json`` options for loosely written JSON: unquoted field names,
     single-quoted strings and comments."""

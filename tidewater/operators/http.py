@@ -1,8 +1,8 @@
 """Enrich rows with HTTP responses, and deliver rows as HTTP requests.
 
-Calls run on the executors in ``mapInPandas``: each task makes its own
-client and works through its rows, so the number of partitions bounds the
-number of concurrent connections.  A transport failure never fails the
+Calls run on the executors in ``mapInPandas``: each task sends its rows over
+a few threads, so the number of partitions and :data:`CALLS_PER_TASK` bound
+the number of concurrent connections.  A transport failure never fails the
 job: the row gets ``status`` NULL and the failure text in ``error``; an
 HTTP error status keeps its body.
 
@@ -12,10 +12,10 @@ service) can be passed in.
 
 from __future__ import annotations
 
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,11 +34,9 @@ RESPONSE_FIELDS = [
     T.StructField("headers", T.ArrayType(HEADER)),
 ]
 
-# Seconds to wait for a response, and how long a host whose name did not
-# resolve is answered from memory before resolving again (the same span a
-# JVM caches failed lookups for).
+# Seconds to wait for a response, and calls that one task has open at a time.
 DEFAULT_TIMEOUT = 60.0
-FAILED_LOOKUP_TTL = 10.0
+CALLS_PER_TASK = 8
 
 
 def urllib_transport(method: str, url: str, headers: dict, body: bytes | None,
@@ -52,29 +50,17 @@ def urllib_transport(method: str, url: str, headers: dict, body: bytes | None,
         return err.code, err.read() or b"", list(err.headers.items()) if err.headers else []
 
 
-class _Client:
-    """Per-task wrapper that remembers hosts whose names failed to resolve."""
-
-    def __init__(self, transport: Transport, timeout: float):
-        self.transport = transport
-        self.timeout = timeout
-        self.failed: dict[str, tuple[float, str]] = {}
-
-    def call(self, method: str, url: str, headers: dict, body: bytes | None, charset: str):
-        host = urllib.request.urlparse(url).hostname or ""
-        seen = self.failed.get(host)
-        if seen and time.monotonic() - seen[0] < FAILED_LOOKUP_TTL:
-            return None, None, seen[1], None
-        try:
-            status, raw, hdrs = self.transport(method, url, headers, body, self.timeout)
-        except Exception as exc:  # the row records the failure and the job goes on
-            text = f"{type(exc).__name__}: {exc}"
-            reason = getattr(exc, "reason", None)
-            if isinstance(reason, OSError) and "name" in str(reason).lower():
-                self.failed[host] = (time.monotonic(), text)
-            return None, None, text, None
+def _call(transport: Transport, timeout: float, method: str, url: str | None, headers: dict,
+          body: bytes | None, charset: str):
+    """Send one row; whatever fails is recorded in the row's ``error``."""
+    if url is None:
+        return None, None, "no url", None
+    try:
+        status, raw, hdrs = transport(method, url, headers, body, timeout)
         return (int(status), raw.decode(charset, errors="replace"), None,
                 [{"name": k, "value": v} for k, v in hdrs])
+    except Exception as exc:
+        return None, None, f"{type(exc).__name__}: {exc}", None
 
 
 def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = None,
@@ -98,25 +84,24 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
     key_col = idempotency_key
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = _Client(send, timeout)
-        for pdf in batches:
-            results = []
-            bodies = pdf[body_col] if body_col else [None] * len(pdf)
-            keys = pdf[key_col] if key_col else [None] * len(pdf)
-            for u, b, k in zip(pdf[url], bodies, keys):
-                if u is None:
-                    results.append((None, None, "no url", None))
-                    continue
-                payload = b.encode(charset) if isinstance(b, str) else None
-                row_headers = fixed if k is None else {**fixed, "Idempotency-Key": str(k)}
-                results.append(client.call(method, u, row_headers, payload, charset))
-            out = pdf[out_cols].copy()
-            out["status"] = pd.array([r[0] for r in results], dtype="Int32")
-            out["body"] = [r[1] for r in results]
-            out["error"] = [r[2] for r in results]
-            if keep_headers:
-                out["headers"] = [r[3] for r in results]
-            yield out
+        def send_row(row):
+            u, b, k = row
+            payload = b.encode(charset) if isinstance(b, str) else None
+            row_headers = fixed if k is None else {**fixed, "Idempotency-Key": str(k)}
+            return _call(send, timeout, method, u, row_headers, payload, charset)
+
+        with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
+            for pdf in batches:
+                bodies = pdf[body_col] if body_col else [None] * len(pdf)
+                keys = pdf[key_col] if key_col else [None] * len(pdf)
+                results = list(pool.map(send_row, zip(pdf[url], bodies, keys)))
+                out = pdf[out_cols].copy()
+                out["status"] = pd.array([r[0] for r in results], dtype="Int32")
+                out["body"] = [r[1] for r in results]
+                out["error"] = [r[2] for r in results]
+                if keep_headers:
+                    out["headers"] = [r[3] for r in results]
+                yield out
 
     return df.mapInPandas(run, schema)
 
@@ -126,10 +111,12 @@ def fetch_distinct(df: DataFrame, url: str, headers: dict[str, str] | None = Non
                    timeout: float = DEFAULT_TIMEOUT, keep_headers: bool = False,
                    partitions: int | None = None) -> DataFrame:
     """GET each distinct URL of ``df`` once and join the responses back to
-    every row with that URL."""
+    every row with that URL.  The URLs are spread over ``partitions`` tasks, by
+    default twice as many as run at a time."""
     urls = df.select(F.col(url).alias("_url")).where(F.col("_url").isNotNull()).distinct()
-    if partitions:
-        urls = urls.repartition(partitions, "_url")
+    # Dealt by a hash of their own: by the URL itself, the partitions of distinct()
+    # would serve, and those are merged when the URLs are small.
+    urls = urls.repartition(partitions or 2 * df.sparkSession.sparkContext.defaultParallelism, F.xxhash64("_url"))
     answers = call_rows(urls, "_url", "GET", None, headers, charset, transport, timeout, keep_headers)
     return df.join(answers, F.col(url) == F.col("_url"), "left").drop("_url")
 

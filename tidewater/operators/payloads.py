@@ -103,12 +103,12 @@ LENIENT_ORDER = T.StructType([
 
 def decode_lenient(df: DataFrame, value: str = "msg_value") -> DataFrame:
     """Decode loosely written order objects (unquoted names, single quotes,
-    comments; text after the object ignored).  ``ok`` is false for
+    ``/* */`` comments; text after the object ignored).  ``ok`` is false for
     anything else, with ``order_no`` and ``money`` NULL."""
     rec = F.from_json(F.col(value), LENIENT_ORDER, J.lenient_options())
     parsed = df.withColumn("_rec", rec)
     ok = ((J.lenient_leading_char(value) == "{") & F.col("_rec").isNotNull()
-          & F.col("_rec._corrupt_record").isNull())
+          & F.col("_rec._corrupt_record").isNull() & ~J.has_line_comment(F.col(value)))
     return parsed.select(*df.columns,
                          F.when(ok, F.col("_rec.orderNo")).alias("order_no"),
                          F.when(ok, J.text_number(F.col("_rec.money"))).alias("money"),

@@ -56,7 +56,7 @@ def _field_text(obj: Column, value: str, key: str) -> Column:
     once)."""
     v = J.field(obj, key)
     kind = J.kind(v)
-    as_written = F.from_json(F.col(value), REQUEST_TEXT)[key]
+    as_written = J.number_as_written(F.from_json(F.col(value), REQUEST_TEXT)[key], F.col(value), key)
     return (F.when(obj.isNull() | v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
             .otherwise(as_written))
@@ -76,7 +76,7 @@ def fail_on_error(df: DataFrame, on_error: str, error: str = "error") -> DataFra
 
 def parse_count(text: Column, is_number: Column, is_string: Column) -> Column:
     """The record count as an int, or NULL when it is not acceptable."""
-    digits = (is_number & text.rlike(r"^[0-9]+$")) | (is_string & text.rlike(r"^\+?[0-9]+$"))
+    digits = (is_number & text.rlike(r"\A[0-9]+\z")) | (is_string & text.rlike(r"\A\+?[0-9]+\z"))
     bare = F.regexp_replace(text, r"^\+", "")
     # Strip leading zeros so the length test bounds the value before casting.
     trimmed = F.regexp_replace(bare, r"^0+(?=[0-9])", "")

@@ -108,8 +108,7 @@ def live_feed_lookup(spark: SparkSession, data_dir: str, transport: H.Transport
     request gets its URL's lines (one row per line, or one row with ``pos``
     NULL when there are none)."""
     urls = _request_urls(spark, data_dir)
-    distinct = urls.select("url").distinct()
-    fetched = H.call_rows(distinct, "url", "GET", transport=transport)
+    fetched = H.fetch_distinct(urls.select("url").distinct(), "url", transport=transport)
     ok = F.col("status") == 200
     staged = fetched.withColumn("_body", F.when(ok, J.strict_array("body")))
     listed = LN.with_items(staged, "_body", ["url", "status", "error"], when=ok)

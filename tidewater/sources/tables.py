@@ -26,17 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: every file that appears under
-    ``data_dir`` matching ``<name>.parquet`` is delivered once.
-
-    The folder is read with a file-name filter because the file source
-    watches folders, not single files.
-    """
-    reader = (spark.readStream.format("parquet").schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Streaming read of table ``name``, one file or a folder of part files:
+    every file is delivered once, also those added between two runs."""
+    reader = spark.readStream.format("parquet").schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(data_dir.rstrip("/"))
+    # As a pattern, the path may be a file; a plain path has to be a folder.
+    return reader.load(table_path(data_dir, name)[:-1] + "[t]")
 
 
 def spread(df: DataFrame) -> DataFrame:
