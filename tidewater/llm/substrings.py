@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import begin, land
 
 LENGTH = 100
-# Bytes of an initial bucket; it is built from 8-byte words by doubling twice.
-LEAD = 32
+# Bytes of an initial bucket, built up from 8-byte words by doubling.
+LEAD = 48
 # Texts are scanned in pieces of this many stretches (a power of two).
 PIECE = 1 << 19
 # Rows of one map task that are combined before they are sent.
@@ -50,10 +50,11 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def bucket_ids(data: bytes) -> np.ndarray:
     """Identifier of the ``LEAD`` bytes that follow each offset."""
     ids = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    step = 8
-    while step < LEAD:
+    size = 8
+    while size < LEAD:
+        step = min(size, LEAD - size)
         ids = _mix(ids[:-step], ids[step:])
-        step *= 2
+        size += step
     return ids
 
 
@@ -254,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     gives an empty result; other columns are ignored.  ``length`` is from 64
     to 255.
     """
-    if not 2 * LEAD <= length <= 255:
+    if not 64 <= length <= 255:
         raise ValueError("length must be from 64 to 255 bytes")
     begin(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc"),
