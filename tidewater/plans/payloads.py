@@ -110,3 +110,18 @@ def pair_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _orders(spark, data_dir).select(
         "row_id", TX.json_pair(F.col("order_no"), F.col("money")).alias("msg_value"))
 
+
+def reconcile_order_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and money per order number in the order table and in the decoded
+    order topic, so that missing or surplus lines show.  Each side is summed
+    before they meet; NULL order numbers are one group."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("order_no").agg(F.count("*").alias(f"{name}_lines"),
+                                            F.sum(F.col("money").cast("double")).alias(f"{name}_total"))
+
+    table = side(_orders(spark, data_dir), "table")
+    topic = side(conform_order_records(spark, data_dir), "topic").withColumnRenamed("order_no", "topic_no")
+    both = table.join(topic, F.col("order_no").eqNullSafe(F.col("topic_no")), "full")
+    return both.select(F.coalesce("order_no", "topic_no").alias("order_no"),
+                       F.coalesce("table_lines", F.lit(0)).alias("table_lines"),
+                       F.coalesce("topic_lines", F.lit(0)).alias("topic_lines"), "table_total", "topic_total")
