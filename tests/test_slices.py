@@ -1,5 +1,5 @@
-"""Slices, sums and running totals against brute-force Python, on both the
-top-k path and the chunked numbering path."""
+"""Slices, sums and running totals against brute-force Python, with blocks of
+the usual size and with blocks of two rows, so that slices end inside them."""
 
 from __future__ import annotations
 
@@ -24,12 +24,10 @@ def small(spark):
     return o, r
 
 
-@pytest.fixture(params=["topk", "chunked"])
+@pytest.fixture(params=[slices.BLOCK, 2])
 def path(request, monkeypatch):
-    if request.param == "chunked":
-        monkeypatch.setattr(numbering, "TOPK_LIMIT", 0)
-        monkeypatch.setattr(numbering, "ROWS_PER_CHUNK", 2)
-    return request.param
+    monkeypatch.setattr(slices, "BLOCK", request.param)
+    monkeypatch.setattr(slices, "BLOCK_RUN", request.param)
 
 
 def test_first_n_sums(spark, small, path):
@@ -61,7 +59,7 @@ def test_slices_with_offsets(spark, small, path):
 
 def test_number_rows_chunked(spark):
     df = spark.range(0, 1000, 7).withColumnRenamed("id", "row_id")
-    out = numbering.number_rows(df, "row_id", sums={"cum": "row_id"}, rows_per_chunk=13).collect()
+    out = numbering.number_rows(df, "row_id", sums={"cum": "row_id"}, chunks=11).collect()
     got = sorted((x.row_id, x.pos, x.cum) for x in out)
     running = 0
     for i, (rid, pos, cum) in enumerate(got):
@@ -72,11 +70,11 @@ def test_number_rows_chunked(spark):
 def test_keyed_running_sum_chunked(spark):
     rows = [(i, "HOT" if i % 3 else f"K{i % 7}", None if i % 11 == 0 else float(i)) for i in range(1, 400)]
     df = spark.createDataFrame(rows, "row_id bigint, k string, v double")
-    got = {x.row_id: x.r for x in numbering.keyed_running_sum(df, "k", "row_id", "v", "r", rows_per_chunk=17).collect()}
+    got = {x.row_id: x.r for x in numbering.running_per_key(df, "k", ["row_id"], {"r": ("sum", "v")}, chunks=23).collect()}
     acc = defaultdict(float)
     for rid, k, v in rows:
         acc[k] += v or 0.0
-        assert got[rid] == pytest.approx(acc[k])
+        assert (got[rid] or 0.0) == pytest.approx(acc[k])
 
 
 def test_page_sums_job_matches_brute_force(spark, data_root):
@@ -124,10 +122,33 @@ def test_all_zero_counts_give_no_slices(spark, small, path):
     assert slices.page_order_totals(r, o).count() == 0
 
 
-def test_first_rows_large_n_uses_chunks(spark, monkeypatch):
-    monkeypatch.setattr(numbering, "TOPK_LIMIT", 3)
-    df = spark.range(10, 0, -1).withColumnRenamed("id", "row_id")
-    assert sorted(r.row_id for r in orders.first_rows(df, 5).collect()) == [1, 2, 3, 4, 5]
+@pytest.mark.parametrize("k", [0, 1, 5, 1999, 2000, 2001, 2004, 2005, 9999])
+def test_first_rows_of_clustered_ids(spark, k):
+    ids = list(range(1, 2001)) + [10 ** 12 + 7 * i for i in range(5)]
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "row_id long")
+    assert sorted(r.row_id for r in orders.first_rows(df, k).collect()) == ids[:k]
+
+
+def test_counts_up_to_the_largest_integer(spark, small):
+    o, _ = small
+    r = spark.createDataFrame([(0, 2 ** 31 - 1, 99), (1, 2 ** 31 - 1, 2)], "id int, record_count int, offset int")
+    assert sorted((x.id, x.row_id) for x in slices.request_slices(r, o, off="offset").collect()) == [(1, 3), (1, 5)]
+    assert slices.first_n_order_totals(r, o).count() == 6
+
+
+def test_long_slices_match_brute_force(spark):
+    """Slices that start and end inside blocks, over several blocks."""
+    table = [(i, f"K{i % 5}", None if i % 13 == 0 else float(i)) for i in range(1, 3001)]
+    o = spark.createDataFrame(table, "row_id long, order_no string, money double")
+    asked = [(0, 700, 100), (1, 256, 256), (2, 512, 0), (3, 9999, 2999), (4, 3000, 1), (5, 700, 100), (6, 10, 5000)]
+    r = spark.createDataFrame(asked, "id int, record_count int, offset int")
+    want = {}
+    for i, n, off in asked:
+        for _, no, money in table[off:off + n]:
+            total, lines = want.get((i, no), (0.0, 0))
+            want[i, no] = (total + (money or 0.0), lines + 1)
+    got = {(x.id, x.order_no): (x.total, x.lines) for x in slices.page_order_totals(r, o).collect()}
+    assert got == want
 
 
 def test_page_last_group_totals(spark, small, path):
@@ -149,20 +170,20 @@ def test_page_sum_replies_match_page_sums(spark, data_root):
 
 
 def test_number_rows_with_clustered_ids(spark):
-    """Most ids sit in a narrow range and a few far away: the crowded range
-    is cut again, and numbering stays exact."""
+    """Most ids sit in a narrow range and a few far away: chunks stay even,
+    and numbering stays exact."""
     ids = list(range(1, 2001)) + [10 ** 9 + i for i in range(5)]
     df = spark.createDataFrame([(i, float(i % 7)) for i in ids], "row_id long, v double")
-    tagged = df.withColumn("_c", numbering.chunk_ids(df, "row_id", 50, 1, 10 ** 9 + 4, len(ids)))
-    biggest = tagged.groupBy("_c").count().agg({"count": "max"}).first()[0]
+    tagged = numbering.in_chunks(df, ["row_id"], 40)
+    biggest = tagged.groupBy("_chunk").count().agg({"count": "max"}).first()[0]
     assert biggest <= 200
-    out = numbering.number_rows(df, "row_id", sums={"cum": "v"}, rows_per_chunk=50).collect()
+    out = numbering.number_rows(df, "row_id", sums={"cum": "v"}, chunks=40).collect()
     got = sorted((r.row_id, r.pos, r.cum) for r in out)
     running = 0.0
     for i, (rid, pos, cum) in enumerate(got):
         running += rid % 7
         assert pos == i + 1 and cum == pytest.approx(running)
-    keyed = numbering.keyed_running_sum(df.withColumn("k", df.row_id % 3), "k", "row_id", "v", "r", rows_per_chunk=50)
+    keyed = numbering.running_per_key(df.withColumn("k", df.row_id % 3), "k", ["row_id"], {"r": ("sum", "v")}, chunks=40)
     acc = defaultdict(float)
     want = {}
     for rid in sorted(ids):

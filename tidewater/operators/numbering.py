@@ -1,178 +1,120 @@
-"""Number rows in a total order, and keep running totals, without funnelling
+"""Number rows in a total order, and keep running values, without funnelling
 the table through one task.
 
-A window with ``orderBy`` and no ``partitionBy`` runs in a single task.  The
-operators here cut the ordering column into contiguous chunks, number (and
-sum) rows inside each chunk in parallel, and add each chunk's starting
-offset, computed from a table with one row per chunk.
-
-When only the first ``k`` rows matter and ``k`` is small, :func:`leading_rows`
-takes them with a distributed top-k (each task keeps its own ``k`` smallest,
-one task merges at most ``k`` rows per input task) instead of numbering the
-whole table.
+A window with ``orderBy`` and no ``partitionBy`` runs in a single task, and one
+partitioned by a key gathers a hot key there.  The operators here sort rows
+into range partitions ("chunks"), number or sum inside each chunk in parallel,
+and add what earlier chunks hold, taken from a table with one row per chunk.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest ``k`` taken with a top-k and numbered in one task.  Above it the
-# whole table is numbered chunk by chunk.
-TOPK_LIMIT = 1_000_000
+from tidewater.session import cut_lineage
 
-# Target number of rows sorted by one task when numbering in chunks.
-ROWS_PER_CHUNK = 2_000_000
+# Equal-width id ranges counted in one pass when looking for the k-th row.
+SEARCH_CELLS = 1024
 
+# monotonically_increasing_id() puts the partition above this bit and the
+# row's place in the partition below it.
+_PLACE_BITS = 33
 
-def _running(sums: dict[str, str], window) -> list[Column]:
-    out = []
-    for name, source in sums.items():
-        out.append(F.sum(F.col(source).cast("double")).over(window).alias(f"_{name}_sum"))
-        out.append(F.count(F.col(source)).over(window).alias(f"_{name}_cnt"))
-    return out
+# How a running value adds up inside a chunk, and with that of earlier chunks.
+RUNNING = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
 
 
-# Sub-chunks per chunk are numbered below this bound inside one chunk id.
-_SUB = 1 << 20
+def kth_id(df: DataFrame, order_col: str, k: int) -> int | None:
+    """The ``k``-th smallest value of the unique integer column ``order_col``
+    (the largest, if there are fewer rows; None without rows).
 
-# A chunk holding more than this many times its target is split again.
-_OVERSIZE = 4
+    Each pass counts rows per id range and continues in the range that holds
+    the k-th row, so the result is exact and no pass returns more than
+    :data:`SEARCH_CELLS` counts."""
+    ids = df.select(F.col(order_col).alias("_id"))
+    lo, hi, rows = ids.agg(F.min("_id"), F.max("_id"), F.count("_id")).first()
+    if rows <= k:
+        return hi
+    while lo < hi:
+        width = -(-(hi - lo + 1) // SEARCH_CELLS)
+        cells = (ids.where(F.col("_id").between(lo, hi))
+                 .groupBy(F.expr(f"(_id - {lo}L) div {width}L").alias("cell")).count().orderBy("cell").collect())
+        for cell, count in cells:
+            if count >= k:
+                break
+            k -= count
+        lo, hi = lo + cell * width, min(hi, lo + (cell + 1) * width - 1)
+    return lo
 
 
-def chunk_ids(df: DataFrame, order_col: str, rows_per_chunk: int,
-              lo: int, hi: int, n: int) -> Column:
-    """A chunk id rising with ``order_col``: contiguous id ranges holding
-    about ``rows_per_chunk`` rows each.
+def first_rows(df: DataFrame, order_col: str, k: int) -> DataFrame:
+    """The ``k`` rows with the smallest ``order_col`` (all, if fewer), as a
+    filter that reaches the scan."""
+    last = kth_id(df, order_col, k) if k > 0 else None
+    return df.limit(0) if last is None else df.where(F.col(order_col) <= last)
+
+
+def in_chunks(df: DataFrame, order: list[str], chunks: int | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` over range partitions (``chunks`` of them, or
+    as many as the session shuffles into), with ``_seq`` rising in that order.
+
+    The rows are written to the checkpoint folder: range bounds come from a
+    sample, and everything computed from the chunks must see the same ones."""
+    ranged = df.repartitionByRange(chunks, *order) if chunks else df.repartitionByRange(*order)
+    return cut_lineage(ranged.sortWithinPartitions(*order).withColumn("_seq", F.monotonically_increasing_id())
+                       ).withColumn("_chunk", F.shiftright("_seq", _PLACE_BITS))
 
-    Ranges are equal-width first.  Ids need not spread evenly, so a range
-    holding more than four times its share is cut again: the ids it really
-    holds (its smallest to largest) are split into as many equal-width
-    sub-ranges as its count calls for.  The list of such ranges is at most
-    ``n / (4 * rows_per_chunk)`` long and enters the plan as literal maps.
-    """
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    base = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    if chunks == 1 and n <= _OVERSIZE * rows_per_chunk:
-        return base * F.lit(_SUB)
-    sizes = df.groupBy(base.alias("_b")).agg(F.count(F.lit(1)).alias("_n"),
-                                             F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    crowded = sizes.where(F.col("_n") > _OVERSIZE * rows_per_chunk).collect()
-    if not crowded:
-        return base * F.lit(_SUB)
-    # Cut each crowded range between its own smallest and largest id.
-    starts, widths = [], []
-    for r in crowded:
-        parts = math.ceil(r["_n"] / rows_per_chunk)
-        step = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / parts))
-        starts += [F.lit(int(r["_b"])).cast("long"), F.lit(int(r["_lo"])).cast("long")]
-        widths += [F.lit(int(r["_b"])).cast("long"), F.lit(step).cast("long")]
-    start, step = F.element_at(F.create_map(*starts), base), F.element_at(F.create_map(*widths), base)
-    sub = F.coalesce(F.floor((F.col(order_col) - start) / step).cast("long"), F.lit(0))
-    return base * F.lit(_SUB) + sub
-
-
-def number_rows(df: DataFrame, order_col: str, pos: str = "pos",
-                sums: dict[str, str] | None = None,
-                rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``pos`` = 1, 2, ... in ascending ``order_col`` (which must be a
-    unique integer column), computed in parallel chunks.
+
+def _merge(kind: str, here: Column, earlier: Column) -> Column:
+    return F.when(earlier.isNull(), here).when(here.isNull(), earlier).otherwise(RUNNING[kind][1](here, earlier))
+
+
+def number_rows(df: DataFrame, order_col: str, pos: str = "pos", sums: dict[str, str] | None = None,
+                chunks: int | None = None) -> DataFrame:
+    """Add ``pos`` = 1, 2, ... in ascending ``order_col`` (a unique column).
 
     ``sums`` maps an output name to a numeric column; for each, the running
     sum (as double, NULL while no value has been seen) over rows up to and
     including this one is added under that name.
     """
     sums = sums or {}
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
-        out = df.withColumn(pos, F.lit(None).cast("long"))
-        for name in sums:
-            out = out.withColumn(name, F.lit(None).cast("double"))
-        return out
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    tagged = df.withColumn("_chunk", chunk_ids(df, order_col, rows_per_chunk, lo, hi, n))
-
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name, source in sums.items():
-        aggs.append(F.sum(F.col(source).cast("double")).alias(f"_{name}_csum"))
-        aggs.append(F.count(F.col(source)).alias(f"_{name}_ccnt"))
-    # One row per chunk: about n / rows_per_chunk rows, so it is broadcast.
-    per_chunk = tagged.groupBy("_chunk").agg(*aggs)
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base")]
-    for name in sums:
-        offsets.append(F.coalesce(F.sum(f"_{name}_csum").over(before), F.lit(0.0)).alias(f"_{name}_base"))
-        offsets.append(F.coalesce(F.sum(f"_{name}_ccnt").over(before), F.lit(0)).alias(f"_{name}_bcnt"))
-    bases = per_chunk.select("_chunk", *offsets)
-
-    inside = Window.partitionBy("_chunk").orderBy(order_col)
-    running = inside.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = tagged.select("*", F.row_number().over(inside).alias("_rn"), *_running(sums, running))
-    joined = numbered.join(F.broadcast(bases), "_chunk")
-    out = joined.withColumn(pos, (F.col("_base") + F.col("_rn")).cast("long"))
-    drop = ["_chunk", "_rn", "_base"]
-    for name in sums:
-        seen = F.col(f"_{name}_bcnt") + F.col(f"_{name}_cnt")
-        total = F.coalesce(F.col(f"_{name}_sum"), F.lit(0.0)) + F.col(f"_{name}_base")
-        out = out.withColumn(name, F.when(seen > 0, total))
-        drop += [f"_{name}_sum", f"_{name}_cnt", f"_{name}_base", f"_{name}_bcnt"]
-    return out.drop(*drop)
-
-
-def leading_rows(df: DataFrame, order_col: str, k: int, pos: str = "pos",
-                 sums: dict[str, str] | None = None) -> DataFrame:
-    """The ``k`` rows with the smallest ``order_col``, numbered ``pos`` 1..k
-    (all rows if fewer), with optional running sums as in :func:`number_rows`.
-    """
-    sums = sums or {}
-    if k <= 0:
-        return number_rows(df.limit(0), order_col, pos, sums)
-    if k > TOPK_LIMIT:
-        return number_rows(df, order_col, pos, sums).where(F.col(pos) <= k)
-    top = df.orderBy(order_col).limit(k)
-    w = Window.orderBy(order_col)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = top.withColumn(pos, F.row_number().over(w).cast("long"))
-    for name, source in sums.items():
-        seen = F.count(F.col(source)).over(running)
-        out = out.withColumn(name, F.when(seen > 0, F.sum(F.col(source).cast("double")).over(running)))
-    return out
-
-
-def keyed_running_sum(df: DataFrame, key: str, order_col: str, value: str,
-                      out: str = "running", rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Running sum of ``value`` per ``key`` in ascending ``order_col`` (as a
-    double; 0.0 until a non-NULL value is seen).
-
-    One key may hold a large share of all rows, so a window partitioned by
-    the key alone could put that share in a single task.  Rows are cut into
-    chunks of ``order_col``; the window runs per (key, chunk), and each
-    (key, chunk) adds the totals of that key's earlier chunks, taken from a
-    table with one row per (key, chunk).
+    rows = in_chunks(df, [order_col], chunks)
+    per_chunk = rows.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_rows"), *[
+        F.sum(F.col(source).cast("double")).alias(f"_{name}") for name, source in sums.items()])
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_chunk.select("_chunk", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                             *[F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in sums])
+    inside = Window.partitionBy("_chunk").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.col("_seq").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)) + 1
+    # One row per shuffle partition, so it can always be broadcast.
+    return rows.join(F.broadcast(bases), "_chunk").select(
+        *df.columns, (F.col("_before") + place).alias(pos),
+        *[_merge("sum", F.sum(F.col(source).cast("double")).over(inside), F.col(f"_{name}")).alias(name)
+          for name, source in sums.items()])
+
+
+def running_per_key(df: DataFrame, key: str, order: list[str], values: dict[str, tuple[str, str]],
+                    chunks: int | None = None) -> DataFrame:
+    """Running values per ``key`` in ascending ``order``, over rows up to and
+    including each one.  ``values`` maps an output name to a kind of
+    :data:`RUNNING` and a column; NULLs are skipped, and the result is NULL
+    until a value is seen.
+
+    Rows are sorted by key first, so only the first key of a chunk can have
+    rows in earlier ones: at most one row per chunk is carried over, however
+    many keys there are, and a hot key spreads over as many chunks as it fills.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    tagged = df.withColumn("_chunk", chunk_ids(df, order_col, rows_per_chunk, lo, hi, n))
-    per_chunk = (tagged.groupBy(key, "_chunk")
-                 .agg(F.sum(F.col(value).cast("double")).alias("_csum")))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_chunk.select(key, "_chunk", F.coalesce(F.sum("_csum").over(before), F.lit(0.0)).alias("_base"))
-    inside = (Window.partitionBy(key, "_chunk").orderBy(order_col)
-              .rowsBetween(Window.unboundedPreceding, 0))
-    local = tagged.withColumn("_local", F.coalesce(F.sum(F.col(value).cast("double")).over(inside), F.lit(0.0)))
-    if chunks > 1:
-        b = bases.withColumnRenamed(key, "_bkey").withColumnRenamed("_chunk", "_bchunk")
-        cond = F.col(key).eqNullSafe(F.col("_bkey")) & (F.col("_chunk") == F.col("_bchunk"))
-        joined = local.join(b, cond, "left").drop("_bkey", "_bchunk")
-    else:
-        joined = local.withColumn("_base", F.lit(0.0))
-    return (joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_base"), F.lit(0.0)))
-            .drop("_chunk", "_local", "_base"))
+    rows = in_chunks(df, [key, *order], chunks)
+    per_chunk = rows.groupBy(key, "_chunk").agg(*[
+        RUNNING[kind][0](column).alias(f"_{out}") for out, (kind, column) in values.items()])
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(
+        F.col(key).alias("_key"), F.col("_chunk").alias("_into"), F.count(F.lit(1)).over(earlier).alias("_chunks"),
+        *[RUNNING[kind][0](f"_{out}").over(earlier).alias(f"_{out}") for out, (kind, _) in values.items()]
+    ).where("_chunks > 0")
+    inside = Window.partitionBy(key, "_chunk").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_into"))
+    return rows.join(F.broadcast(carried), same, "left").select(*df.columns, *[
+        _merge(kind, RUNNING[kind][0](column).over(inside), F.col(f"_{out}")).alias(out)
+        for out, (kind, column) in values.items()])

@@ -4,186 +4,137 @@ Each accepted request asks for a slice of the order table in ``row_id``
 order: positions ``off + 1 .. off + N``.  A correlated ``LIMIT`` cannot be
 planned as a join, so slices are expressed as data:
 
-* the order table is numbered once, and only up to the furthest position
-  any request can reach (``max(off + N)``, clamped to the table size);
-* requests that ask for the same slice share one computation: sums and
-  per-order totals are computed per distinct ``N`` (or ``(off, N)``) and
-  joined back to the requests, so a count asked for by a million requests
-  is summed once.
-
-The numbered prefix is broadcast only when its row count is known to be at
-most :data:`tidewater.operators.numbering.TOPK_LIMIT`; beyond that the
-joins shuffle on position and adaptive execution splits skewed partitions.
+* the order table is numbered once, and only up to about the furthest
+  position that a request reaches;
+* positions are grouped into blocks of :data:`BLOCK` rows.  A slice is joined
+  on the blocks it touches, and the rows outside it are trimmed; totals take
+  blocks that lie wholly inside a slice from sums per block;
+* requests that ask for the same slice share one computation, so a count
+  asked for by a million requests is summed once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import numbering
-from tidewater.operators.joins import join_bounded
-from tidewater.session import cut_lineage
-
-# Rows of a per-slice result table that may be broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-@dataclass(frozen=True)
-class SliceStats:
-    rows: int          # rows in the order table
-    need: int          # furthest position any request reaches (<= rows)
-    counts: int        # distinct record counts
-    pages: int         # distinct (offset, count) pairs
 
-
-def order_prefix(orders: DataFrame, need: int, order_col: str = "row_id",
-                 money: str = "money") -> DataFrame:
-    """The first ``need`` order rows numbered ``pos`` with ``cum_money``, the
-    running money total (NULL until a non-NULL amount is seen)."""
-    return numbering.leading_rows(orders, order_col, need, "pos", {"cum_money": money})
+# Positions per block, and blocks listed at once when a slice is expanded.
+BLOCK = 256
+BLOCK_RUN = 4096
 
 
 class OrderTable:
     """The order table as slice jobs read it: ``row_id, order_no, money``,
-    its row count (counted once), and numbered prefixes.
+    its row count (counted once), and its first rows numbered ``pos`` with
+    ``cum_money``, the running money total.
 
-    A streaming job answers every micro-batch from the same table; calling
-    :meth:`store` once before the stream starts writes the first ``size``
-    numbered rows to the checkpoint folder, and batches whose requests
-    reach no further read that instead of scanning the table again.
+    A streaming job answers every micro-batch from the same table.  The
+    numbered rows are kept, and numbered again, at least twice as far, only
+    when a request reaches beyond them.
     """
 
     def __init__(self, orders: DataFrame):
         self.frame = orders.select("row_id", "order_no", "money")
         self._rows: int | None = None
-        self._stored: tuple[DataFrame, int] | None = None
+        self._head: DataFrame | None = None
+        self._size = 0
 
     def rows(self) -> int:
         if self._rows is None:
             self._rows = self.frame.count()
         return self._rows
 
-    def store(self, size: int = numbering.TOPK_LIMIT) -> "OrderTable":
-        size = min(size, self.rows())
-        self._stored = (cut_lineage(order_prefix(self.frame, size)), size)
-        return self
-
     def prefix(self, need: int) -> DataFrame:
-        if self._stored is not None and need <= self._stored[1]:
-            return self._stored[0].where(F.col("pos") <= need)
-        return order_prefix(self.frame, need)
+        if self._head is None or need > self._size:
+            self._size = min(self.rows(), 1 << max(need - 1, 0).bit_length())
+            head = numbering.first_rows(self.frame, "row_id", self._size)
+            self._head = numbering.number_rows(head, "row_id", "pos", {"cum_money": "money"})
+        return self._head.where(F.col("pos") <= need).withColumn("_block", _block("pos"))
 
 
-def _table(orders: DataFrame | OrderTable) -> OrderTable:
-    return orders if isinstance(orders, OrderTable) else OrderTable(orders)
+def _block(position: str) -> Column:
+    return F.expr(f"({position} - 1) div {BLOCK}")
 
 
-def slice_stats(requests: DataFrame, orders: DataFrame | OrderTable, n: str, off: str | None) -> SliceStats:
-    """Bounds used to size the prefix and to choose join strategies."""
-    off_col = F.col(off) if off else F.lit(0)
-    end = off_col.cast("long") + F.col(n).cast("long")
-    r = requests.agg(F.max(end).alias("end"),
-                     F.count_distinct(F.col(n)).alias("counts"),
-                     F.count_distinct(off_col, F.col(n)).alias("pages")).first()
-    rows = _table(orders).rows()
-    need = min(int(r["end"] or 0), rows)
-    return SliceStats(rows=rows, need=need, counts=int(r["counts"]), pages=int(r["pages"]))
+def _bounded(requests: DataFrame, orders: DataFrame | OrderTable, n: str,
+             off: str | None) -> tuple[DataFrame, DataFrame]:
+    """Requests with the first and last position of their slice, ``_lo`` and
+    ``_hi`` (cut at the end of the table), and the order rows up to the
+    furthest of them."""
+    table = orders if isinstance(orders, OrderTable) else OrderTable(orders)
+    start = F.col(off).cast("long") if off else F.lit(0).cast("long")
+    end = F.least(start + F.col(n).cast("long"), F.lit(table.rows()).cast("long"))
+    sliced = requests.withColumn("_lo", start + 1).withColumn("_hi", end)
+    return sliced, table.prefix(sliced.agg(F.max("_hi")).first()[0] or 0)
 
 
-def _prefix_small(stats: SliceStats) -> bool:
-    return stats.need <= numbering.TOPK_LIMIT
+def _blocks(slices: DataFrame) -> DataFrame:
+    """One row per slice and block it touches.  Blocks are listed in runs, so
+    a slice of two billion rows needs no long array."""
+    first, last = _block("_lo"), _block("_hi")
+    run = F.col("_run") * BLOCK_RUN
+    runs = slices.where(F.col("_hi") >= F.col("_lo")).withColumn(
+        "_run", F.explode(F.sequence(F.floor(first / BLOCK_RUN), F.floor(last / BLOCK_RUN))))
+    return runs.withColumn("_block", F.explode(F.sequence(
+        F.greatest(first, run), F.least(last, run + BLOCK_RUN - 1)))).drop("_run")
 
 
 def request_slices(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
-                   off: str | None = None, columns: tuple[str, ...] = ("row_id", "order_no", "money"),
-                   stats: SliceStats | None = None) -> DataFrame:
+                   off: str | None = None, columns: tuple[str, ...] = ("row_id", "order_no", "money")) -> DataFrame:
     """One row per request and order row of its slice, with ``pos``."""
-    table = _table(orders)
-    stats = stats or slice_stats(requests, table, n, off)
-    prefix = table.prefix(stats.need).select("pos", *columns)
-    off_col = F.col(off).cast("long") if off else F.lit(0).cast("long")
-    lo = off_col + 1
-    hi = F.least(off_col + F.col(n).cast("long"), F.lit(stats.need).cast("long"))
-    positions = requests.where(hi >= lo).withColumn("pos", F.explode(F.sequence(lo, hi)))
-    return join_bounded(positions, prefix, ["pos"], stats.need, numbering.TOPK_LIMIT)
+    sliced, prefix = _bounded(requests, orders, n, off)
+    return (_blocks(sliced).join(prefix.select("_block", "pos", *columns), "_block")
+            .where(F.col("pos").between(F.col("_lo"), F.col("_hi"))).drop("_block", "_lo", "_hi"))
 
 
 def first_n_sums(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
-                 total: str = "total", stats: SliceStats | None = None) -> DataFrame:
+                 total: str = "total") -> DataFrame:
     """Each request with ``total``: the money sum over the first N order rows
     (NULL when N is 0 or every amount is NULL)."""
-    table = _table(orders)
-    stats = stats or slice_stats(requests, table, n, None)
-    prefix = table.prefix(stats.need)
-    sums = prefix.select(F.col("pos").alias("_p"), F.col("cum_money").alias(total))
-    reach = F.least(F.col(n).cast("long"), F.lit(stats.need).cast("long"))
-    keyed = requests.withColumn("_p", reach)
-    if _prefix_small(stats):
-        out = keyed.join(F.broadcast(sums), "_p", "left")
-    else:
-        wanted = keyed.select("_p").distinct()
-        by_count = wanted.join(sums, "_p")
-        out = join_bounded(keyed, by_count, ["_p"], stats.counts, BROADCAST_ROWS, how="left")
-    return out.drop("_p")
-
-
-def _grouped_over_slices(keys: DataFrame, prefix: DataFrame, key_cols: list[str],
-                         lo, hi, stats: SliceStats) -> DataFrame:
-    """Per distinct slice key: totals per ``order_no`` over the slice."""
-    positions = keys.where(hi >= lo).withColumn("pos", F.explode(F.sequence(lo, hi)))
-    lines = join_bounded(positions, prefix, ["pos"], stats.need, numbering.TOPK_LIMIT)
-    return (lines.groupBy(*key_cols, "order_no")
-            .agg(F.sum(F.col("money").cast("double")).alias("total"),
-                 F.count(F.lit(1)).alias("lines")))
-
-
-def first_n_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
-                         stats: SliceStats | None = None) -> DataFrame:
-    """One row per request and distinct ``order_no`` among its first N rows,
-    with ``total`` (sum of money as double) and ``lines``."""
-    table = _table(orders)
-    stats = stats or slice_stats(requests, table, n, None)
-    prefix = table.prefix(stats.need)
-    keyed = requests.withColumn("_n", F.least(F.col(n).cast("long"), F.lit(stats.need).cast("long")))
-    keys = keyed.select("_n").distinct()
-    per_count = _grouped_over_slices(keys, prefix, ["_n"], F.lit(1).cast("long"), F.col("_n"), stats)
-    bound = stats.counts * max(stats.need, 1)
-    return join_bounded(keyed, per_count, ["_n"], bound, BROADCAST_ROWS).drop("_n")
+    sliced, prefix = _bounded(requests, orders, n, None)
+    sums = prefix.select(F.col("pos").alias("_hi"), F.col("cum_money").alias(total))
+    per_count = sliced.select("_hi").distinct().join(sums, "_hi")
+    return sliced.join(per_count, "_hi", "left").drop("_lo", "_hi")
+
+
+def _slice_totals(sliced: DataFrame, prefix: DataFrame) -> DataFrame:
+    """Per distinct slice and ``order_no``: ``total`` and ``lines``."""
+    rows = prefix.select("_block", "pos", "order_no", F.col("money").cast("double").alias("total"),
+                         F.lit(1).cast("long").alias("lines"))
+    sums = [F.sum("total").alias("total"), F.sum("lines").alias("lines")]
+    per_block = rows.groupBy("_block", "order_no").agg(*sums)
+    blocks = _blocks(sliced.select("_lo", "_hi").distinct())
+    whole = (F.col("_block") * BLOCK + 1 >= F.col("_lo")) & ((F.col("_block") + 1) * BLOCK <= F.col("_hi"))
+    inside = blocks.where(whole).join(per_block, "_block")
+    ends = blocks.where(~whole).join(rows, "_block").where(F.col("pos").between(F.col("_lo"), F.col("_hi")))
+    return inside.unionByName(ends.drop("pos")).groupBy("_lo", "_hi", "order_no").agg(*sums)
 
 
 def page_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
-                      off: str = "offset", stats: SliceStats | None = None) -> DataFrame:
+                      off: str | None = "offset") -> DataFrame:
     """One row per request and distinct ``order_no`` in its page (positions
-    ``off + 1 .. off + N``), with ``total`` and ``lines``."""
-    keyed, per_page, stats = _pages(requests, orders, n, off, stats)
-    bound = stats.pages * max(stats.need, 1)
-    return join_bounded(keyed, per_page, ["_o", "_n"], bound, BROADCAST_ROWS).drop("_o", "_n")
+    ``off + 1 .. off + N``), with ``total`` (sum of money as double) and
+    ``lines``."""
+    sliced, prefix = _bounded(requests, orders, n, off)
+    return sliced.join(_slice_totals(sliced, prefix), ["_lo", "_hi"]).drop("_lo", "_hi")
 
 
-def _pages(requests: DataFrame, orders: DataFrame | OrderTable, n: str, off: str,
-           stats: SliceStats | None):
-    table = _table(orders)
-    stats = stats or slice_stats(requests, table, n, off)
-    prefix = table.prefix(stats.need)
-    keyed = requests.withColumn("_o", F.col(off).cast("long")).withColumn("_n", F.col(n).cast("long"))
-    keys = keyed.select("_o", "_n").distinct()
-    lo = F.col("_o") + 1
-    hi = F.least(F.col("_o") + F.col("_n"), F.lit(stats.need).cast("long"))
-    return keyed, _grouped_over_slices(keys, prefix, ["_o", "_n"], lo, hi, stats), stats
+def first_n_order_totals(requests: DataFrame, orders: DataFrame | OrderTable,
+                         n: str = "record_count") -> DataFrame:
+    """As :func:`page_order_totals`, over the first N order rows."""
+    return page_order_totals(requests, orders, n, None)
 
 
 def page_last_group_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
-                           off: str = "offset", out: str = "total",
-                           stats: SliceStats | None = None) -> DataFrame:
+                           off: str = "offset", out: str = "total") -> DataFrame:
     """Each request whose page holds a non-NULL order number, with ``out``:
     the money total of the page's greatest order number (binary order).
 
     The choice is made once per distinct page, before joining back, so no
     per-request groups are built."""
-    keyed, per_page, stats = _pages(requests, orders, n, off, stats)
-    last = (per_page.where(F.col("order_no").isNotNull())
-            .groupBy("_o", "_n").agg(F.max_by("total", "order_no").alias(out)))
-    return join_bounded(keyed, last, ["_o", "_n"], stats.pages, BROADCAST_ROWS).drop("_o", "_n")
+    sliced, prefix = _bounded(requests, orders, n, off)
+    last = (_slice_totals(sliced, prefix).where(F.col("order_no").isNotNull())
+            .groupBy("_lo", "_hi").agg(F.max_by("total", "order_no").alias(out)))
+    return sliced.join(last, ["_lo", "_hi"]).drop("_lo", "_hi")

@@ -115,7 +115,7 @@ def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     money total and line count per order number over the first N order
     rows; rejected messages are quarantined with a reason, and a restart
     answers every message exactly once."""
-    orders = slices.OrderTable(_orders(spark, data_dir)).store()
+    orders = slices.OrderTable(_orders(spark, data_dir))
 
     def answer(accepted: DataFrame) -> DataFrame:
         return slices.first_n_order_totals(accepted, orders).select(
@@ -127,7 +127,7 @@ def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply job on the request stream: one message per accepted
     request, keyed by request id, carrying the first-N money sum."""
-    orders = slices.OrderTable(_orders(spark, data_dir)).store()
+    orders = slices.OrderTable(_orders(spark, data_dir))
 
     def answer(accepted: DataFrame) -> DataFrame:
         sums = slices.first_n_sums(accepted, orders)
