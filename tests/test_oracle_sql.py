@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tidewater.plans import batch, lookup, payloads, windows
+from tidewater.plans import batch, lookup, payloads, streams, windows
 
 CASES = [
     (batch.count_per_order, batch.COUNT_PER_ORDER_SQL, ()),
@@ -33,6 +33,8 @@ CASES = [
     (payloads.classify_payload_shapes, payloads.CLASSIFY_PAYLOAD_SHAPES_SQL, ()),
     (windows.order_request_window_join, windows.ORDER_REQUEST_WINDOW_JOIN_SQL, ()),
     (windows.stream_table_join, windows.STREAM_TABLE_JOIN_SQL, ()),
+    (windows.order_total_at_request, windows.ORDER_TOTAL_AT_REQUEST_SQL, ()),
+    (streams.order_stream_window_join, windows.ORDER_STREAM_WINDOW_JOIN_SQL, ()),
 ]
 
 

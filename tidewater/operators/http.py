@@ -12,7 +12,10 @@ service) can be passed in.
 
 from __future__ import annotations
 
+import http.client
+import threading
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -34,9 +37,16 @@ RESPONSE_FIELDS = [
     T.StructField("headers", T.ArrayType(HEADER)),
 ]
 
-# Seconds to wait for a response, and calls that one task has open at a time.
+# Seconds to wait for a response.
 DEFAULT_TIMEOUT = 60.0
+
+# Calls that one task has open at a time, and those that one executor may have
+# with all its tasks.
 CALLS_PER_TASK = 8
+CALLS_PER_EXECUTOR = 80
+
+# Answers that point to another address.
+REDIRECTS = {301, 302, 303, 307, 308}
 
 
 def urllib_transport(method: str, url: str, headers: dict, body: bytes | None,
@@ -50,6 +60,39 @@ def urllib_transport(method: str, url: str, headers: dict, body: bytes | None,
         return err.code, err.read() or b"", list(err.headers.items()) if err.headers else []
 
 
+_OPEN = threading.local()
+
+
+def pooled_transport(method: str, url: str, headers: dict, body: bytes | None,
+                     timeout: float) -> tuple[int, bytes, list[tuple[str, str]]]:
+    """As :func:`urllib_transport`, over connections that each thread keeps
+    open per host.  A call is repeated once, on a new connection, if the
+    server had closed an idle one."""
+    parts = urllib.parse.urlsplit(url)
+    pool = _OPEN.__dict__
+    host = f"{parts.scheme}://{parts.netloc}"
+    kept = pool.pop(host, None)
+    kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+    path = urllib.parse.urlunsplit(("", "", parts.path or "/", parts.query, ""))
+    for conn in [kept, kind(parts.netloc, timeout=timeout)] if kept else [kind(parts.netloc, timeout=timeout)]:
+        try:
+            conn.request(method, path, body, headers)
+            reply = conn.getresponse()
+            raw = reply.read()
+        except (http.client.RemoteDisconnected, ConnectionError):
+            conn.close()
+            if conn is not kept:
+                raise
+            continue
+        except Exception:
+            conn.close()
+            raise
+        pool[host] = conn
+        if method == "GET" and reply.status in REDIRECTS:
+            return urllib_transport(method, url, headers, body, timeout)
+        return reply.status, raw, reply.getheaders()
+
+
 def _call(transport: Transport, timeout: float, method: str, url: str | None, headers: dict,
           body: bytes | None, charset: str):
     """Send one row; whatever fails is recorded in the row's ``error``."""
@@ -74,12 +117,15 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
     A task that is retried calls again; with ``idempotency_key`` (a column
     name) each request carries that row's value in an ``Idempotency-Key``
     header so the receiver can drop repeats."""
-    send = transport or urllib_transport
+    send = transport or pooled_transport
     fixed = dict(headers or {})
     in_cols = df.columns
     fields = [f for f in RESPONSE_FIELDS if keep_headers or f.name != "headers"]
     out_cols = [c for c in in_cols if c not in {f.name for f in fields}]
     schema = T.StructType([df.schema[c] for c in out_cols] + fields)
+    sc = df.sparkSession.sparkContext
+    tasks = int(sc.getConf().get("spark.executor.cores", str(sc.defaultParallelism)))
+    at_once = max(1, min(CALLS_PER_TASK, CALLS_PER_EXECUTOR // tasks))
     body_col = body
     key_col = idempotency_key
 
@@ -90,7 +136,7 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
             row_headers = fixed if k is None else {**fixed, "Idempotency-Key": str(k)}
             return _call(send, timeout, method, u, row_headers, payload, charset)
 
-        with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
+        with ThreadPoolExecutor(at_once) as pool:
             for pdf in batches:
                 bodies = pdf[body_col] if body_col else [None] * len(pdf)
                 keys = pdf[key_col] if key_col else [None] * len(pdf)

@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from tidewater.functions import json as J
 from tidewater.functions import text as TX
+from tidewater.operators import http as H
 from tidewater.operators import lines as LN
 from tidewater.operators import requests as rq
 from tidewater.operators.filtering import keep_where
+from tidewater.operators.numbering import running_per_key
 from tidewater.session import prepare
 from tidewater.sources.tables import read_table, spread
 
@@ -126,6 +128,44 @@ def url_totals(answers: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("order_no", "total"))).alias("totals"))
 
 
+def money_per_url(responses: DataFrame) -> DataFrame:
+    """Per URL: ``total``, the money sum over the lines of its latest answer."""
+    lines = latest_answers(responses).select("url", F.explode_outer("lines").alias("line"))
+    return lines.groupBy("url").agg(F.sum(F.col("line.money").cast("double")).alias("total"))
+
+
+def _line_count(responses: DataFrame) -> DataFrame:
+    """Responses with ``lines``, the number of order lines in their body."""
+    return parsed_bodies(responses).withColumn(
+        "lines", F.coalesce(F.array_size("items"), F.lit(0)).cast("long")).drop("items", "reason", "body")
+
+
+def recordings(responses: DataFrame) -> DataFrame:
+    """Every recorded answer with its number of order lines."""
+    return _line_count(responses.select("url", "fetched_at", "response_id", "status", "error", "body"))
+
+
+def answers_at(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Each request with the newest recording of its URL that was made no later
+    than the request.  Both run through one running maximum per URL in time
+    order, which spreads a URL that many requests share."""
+    made = recorded.select("url", F.col("fetched_at").alias("at"), F.lit(0).alias("asks"),
+                           F.struct("fetched_at", "response_id", "status", "error", "lines").alias("answer"))
+    asked = requests.select("url", F.col("msg_ts").alias("at"), F.lit(1).alias("asks"), *ID, "request_id")
+    latest = running_per_key(made.unionByName(asked, allowMissingColumns=True), "url", ["at", "asks", *ID],
+                             {"newest": ("max", "answer")}).where("asks = 1")
+    return latest.select(*ID, "request_id", "url", "newest.response_id", "newest.status",
+                         F.when(F.col("newest").isNull(), F.lit(NO_RESPONSE)).otherwise(F.col("newest.error")).alias("error"),
+                         F.coalesce("newest.lines", F.lit(0).cast("long")).alias("lines"))
+
+
+def answers_now(requests: DataFrame, service: H.Transport) -> DataFrame:
+    """Each request with what ``service`` answers to its own call."""
+    called = H.call_rows(requests.select(*ID, "request_id", "url"), "url", transport=service)
+    return _line_count(called).withColumn("response_id", F.lit(None).cast("long")).select(
+        *ID, "request_id", "url", "response_id", "status", "error", "lines")
+
+
 def empty_totals():
     return F.create_map().cast(T.MapType(T.StringType(), T.DoubleType()))
 

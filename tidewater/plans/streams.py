@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tidewater.functions import text as TX
 from tidewater.operators import joins as JN
 from tidewater.operators import slices
+from tidewater.operators.http import Transport
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import windows as window_plans
 from tidewater.session import cut_lineage, prepare, work_dir
+from tidewater.sources.messages import REPLY_TOPIC, read_topic
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs
 
@@ -99,11 +101,14 @@ def latest_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("f0", "v.f1", "v.messages")
 
 
-def _answer(spark: SparkSession, data_dir: str, job: str, answer) -> DataFrame:
+def _answer(spark: SparkSession, data_dir: str, job: str, answer, topic: str | None = None,
+            bootstrap: str | None = None) -> DataFrame:
     root = work_dir(spark, job)
     jobs.answer_requests(_stream(spark, data_dir, "request_msgs"), answer, f"{root}/answers",
-                         f"{root}/rejected", f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
-    return _read(spark, f"{root}/answers")
+                         f"{root}/rejected", f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark),
+                         topic=topic, bootstrap=bootstrap)
+    answers = _read(spark, f"{root}/answers")
+    return read_topic(answers) if topic else answers
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,18 +129,23 @@ def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(spark, data_dir, "request_order_totals", answer)
 
 
-def request_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_total_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
     """The reply job on the request stream: one message per accepted
-    request, keyed by request id, carrying the first-N money sum."""
+    request, keyed by request id, carrying the first-N money sum, published
+    to the reply topic."""
     orders = slices.OrderTable(_orders(spark, data_dir))
 
     def answer(accepted: DataFrame) -> DataFrame:
-        sums = slices.first_n_sums(accepted, orders)
-        return sums.select(*jobs.ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
-                           F.col("total").alias("f1"),
-                           TX.json_pair(F.col("request_id"), F.col("total")).alias("msg_value"))
+        return _replies(slices.first_n_sums(accepted, orders), "total")
 
-    return _answer(spark, data_dir, "request_total_replies", answer)
+    return _answer(spark, data_dir, "request_total_replies", answer, REPLY_TOPIC, bootstrap)
+
+
+def _replies(answered: DataFrame, total: str) -> DataFrame:
+    """Reply messages keyed by request id carrying (request id, total)."""
+    return answered.select(*jobs.ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
+                           F.col(total).alias("f1"),
+                           TX.json_pair(F.col("request_id"), F.col(total)).alias("msg_value"))
 
 
 def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +163,58 @@ def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(spark, data_dir, "request_feed_lookup", answer)
 
 
+def request_feed_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
+    """The main lookup job in full: each accepted message is answered with the
+    money sum of the order lines that the feed returns for it (NULL when no
+    line has money or the call failed), published to the reply topic."""
+    answers = cut_lineage(feed_plans.money_per_url(read_table(spark, data_dir, "feed_responses")))
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        asked = accepted.withColumn("url", TX.feed_url(F.col("record_count")))
+        return _replies(asked.join(answers, "url", "left"), "total")
+
+    return _answer(spark, data_dir, "request_feed_replies", answer, REPLY_TOPIC, bootstrap)
+
+
+def live_request_lookup(spark: SparkSession, data_dir: str, service: Transport | None = None) -> DataFrame:
+    """Call the order feed once for each accepted request as it arrives, and
+    keep what it answered at that moment.
+
+    ``service`` makes the calls, for example
+    :func:`tidewater.operators.http.pooled_transport`.  Without one the
+    recorded responses stand in for the feed as it was when the request was
+    sent: the newest recording of the URL that is not younger than the request.
+    """
+    recorded = None if service else cut_lineage(
+        feed_plans.recordings(read_table(spark, data_dir, "feed_responses")))
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        asked = accepted.withColumn("url", TX.feed_url(F.col("record_count")))
+        if recorded is not None:
+            return feed_plans.answers_at(asked, recorded)
+        return feed_plans.answers_now(asked.repartition(2 * _slots(spark), *jobs.ID), service)
+
+    return _answer(spark, data_dir, "live_request_lookup", answer)
+
+
+def order_stream_window_join(spark: SparkSession, data_dir: str, lateness: str = "3650 days") -> DataFrame:
+    """Order messages paired with request messages of the same order number and
+    10-second window of message time, both read as streams.
+
+    A pair is found if its messages arrive within ``lateness`` of the latest
+    message time seen; the default waits for any order of arrival."""
+    orders = jobs.order_amounts(_stream(spark, data_dir, "order_msgs"), "msg_ts").drop("money")
+    requests = window_plans.string_request_ids(_stream(spark, data_dir, "request_msgs"))
+    pairs = jobs.window_join_streams(orders, requests, "f0", "request_id", "msg_ts", "msg_ts", delay=lateness)
+    root = work_dir(spark, "order_stream_window_join")
+    jobs.land_joined(pairs.select(
+        F.col("l_kafka_partition").alias("order_partition"), F.col("l_kafka_offset").alias("order_offset"),
+        F.col("r_kafka_partition").alias("request_partition"), F.col("r_kafka_offset").alias("request_offset"),
+        "window_start", "window_end", F.col("l_f0").alias("order_no"), F.col("r_request_id").alias("request_id"),
+        window_plans.render_pair("l_f0", "r_request_id").alias("line")), f"{root}/out", f"{root}/checkpoint", runs=RUNS)
+    return _read(spark, f"{root}/out")
+
+
 def order_request_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window job: the request topic read as a stream, each micro-batch
     joined to the order rows of the windows it spans (per order number and

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Producer settings for published replies: wait for every in-sync replica.
 KAFKA_WRITE_OPTIONS = {"kafka.acks": "all"}
 
+# Where jobs publish replies to requests.
+REPLY_TOPIC = "order.replies"
+
 
 def from_kafka(df: DataFrame) -> DataFrame:
     """Rename the columns of ``spark.readStream.format("kafka")`` output."""
@@ -58,3 +61,24 @@ def write_kafka(df: DataFrame, bootstrap: str, **options: str) -> None:
     for key, value in {**KAFKA_WRITE_OPTIONS, **options}.items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def publish(df: DataFrame, topic: str, folder: str, bootstrap: str | None = None) -> DataFrame:
+    """Publish the messages of ``df`` (``msg_key, msg_value`` and any columns
+    that tell where they come from) to ``topic``, and return them as written.
+
+    They are written to ``folder`` as ``topic, key, value`` and the other
+    columns, replacing what an interrupted attempt left there.  With a broker
+    (``bootstrap``) they are then sent to Kafka from that folder, so a repeated
+    attempt sends the same values."""
+    named = df.withColumnsRenamed({"msg_key": "key", "msg_value": "value"}).withColumn("topic", F.lit(topic))
+    named.write.mode("overwrite").parquet(folder)
+    written = df.sparkSession.read.schema(named.schema).parquet(folder)
+    if bootstrap:
+        write_kafka(written.select("topic", "key", "value"), bootstrap)
+    return read_topic(written)
+
+
+def read_topic(written: DataFrame) -> DataFrame:
+    """Messages of a topic folder under their names in the message layout."""
+    return written.withColumnsRenamed({"key": "msg_key", "value": "msg_value"}).drop("topic", "batch_id")

@@ -9,14 +9,10 @@ batch id with overwrite, so a replayed batch rewrites the same files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions import json as J
 from tidewater.functions import text as TX
@@ -24,7 +20,10 @@ from tidewater.operators import http as H
 from tidewater.operators import payloads as pl
 from tidewater.operators import requests as rq
 from tidewater.operators.filtering import keep_where
+from tidewater.operators.numbering import running_per_key
 from tidewater.schemas import ORDER_FIELDS
+from tidewater.session import cut_lineage
+from tidewater.sources.messages import publish
 from tidewater.streaming.runner import batch_folder, run_to_end
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -93,57 +92,61 @@ def land_orders(stream: DataFrame, table_out: str, quarantine_out: str, checkpoi
     run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
 
 
-def order_amounts(stream: DataFrame) -> DataFrame:
+def order_amounts(stream: DataFrame, *keep: str) -> DataFrame:
     """Order messages that are JSON objects with a string ``orderNo``:
     ``f0`` = orderNo and ``money`` (a number or numeric string, else NULL)."""
     obj = J.strict_object("msg_value")
-    rows = stream.select(*ID, J.string_field(obj, "orderNo").alias("f0"),
+    rows = stream.select(*ID, *keep, J.string_field(obj, "orderNo").alias("f0"),
                          J.number_field(obj, "money").alias("money"))
     return keep_where(rows, F.col("f0").isNotNull())
 
 
-RUNNING_OUT = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("f0", T.StringType()),
-    T.StructField("f1", T.DoubleType()),
-])
-RUNNING_STATE = T.StructType([T.StructField("total", T.DoubleType())])
-
-
-def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order number: continue the running total from the state, one
-    output per message in (partition, offset) order."""
-    total = state.get[0] if state.exists else 0.0
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(["kafka_partition", "kafka_offset"], kind="stable")
-    running = np.nancumsum(rows["money"].to_numpy(dtype="float64", na_value=np.nan)) + total
-    state.update((float(running[-1]),))
-    yield pd.DataFrame({"kafka_partition": rows["kafka_partition"].to_numpy(dtype="int32"),
-                        "kafka_offset": rows["kafka_offset"].to_numpy(dtype="int64"),
-                        "f0": rows["f0"].to_numpy(), "f1": running})
-
-
-def running_totals(stream: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Keyed running money total per order number, one output per message;
-    the running state survives restarts through the checkpoint."""
-    amounts = order_amounts(spread_stream(stream, partitions))
-    totals = amounts.groupBy("f0").applyInPandasWithState(
-        _running, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    return totals.withColumn("msg_value", TX.json_pair(F.col("f0"), F.col("f1")))
+# Every so many micro-batches the totals of all keys are gathered in one folder.
+TOTALS_EVERY = 32
+
+
+def _totals_before(spark: SparkSession, folder: str, batch_id: int, since: int | None = None) -> DataFrame:
+    """Money per order number over all micro-batches before ``batch_id``."""
+    start = batch_id - batch_id % TOTALS_EVERY if since is None else since
+    parts = [batch_folder(folder, i) for i in range(start, batch_id)]
+    if start:
+        parts.append(batch_folder(f"{folder}/all", start))
+    schema = "f0 string, earlier double"
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return rows.groupBy("f0").agg(F.sum("earlier").alias("earlier"))
+
+
+def running_totals(out: str, totals: str) -> Callable[[DataFrame, int], None]:
+    """What to do with each micro-batch of the order topic to publish keyed
+    running money totals: one output per message in ``out``, with its JSON
+    value.
+
+    A batch sums its own messages in (partition, offset) order and adds what
+    earlier batches left in the ``totals`` folder.  It reads only folders of
+    earlier batches and replaces its own, so a replayed batch counts once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id and batch_id % TOTALS_EVERY == 0:
+            (_totals_before(spark, totals, batch_id, batch_id - TOTALS_EVERY)
+             .write.mode("overwrite").parquet(batch_folder(f"{totals}/all", batch_id)))
+        amounts = cut_lineage(order_amounts(batch))
+        summed = running_per_key(amounts, "f0", ID, {"here": ("sum", "money")})
+        f1 = F.coalesce("here", F.lit(0.0)) + F.coalesce("earlier", F.lit(0.0))
+        (summed.join(_totals_before(spark, totals, batch_id), "f0", "left").select(*ID, "f0", f1.alias("f1"))
+         .withColumn("msg_value", TX.json_pair(F.col("f0"), F.col("f1")))
+         .write.mode("overwrite").parquet(batch_folder(out, batch_id)))
+        (amounts.groupBy("f0").agg(F.sum("money").alias("earlier"))
+         .write.mode("overwrite").parquet(batch_folder(totals, batch_id)))
+
+    return write
 
 
 def publish_running_totals(stream: DataFrame, out: str, checkpoint: str, runs: int = 1,
                            partitions: int | None = None) -> None:
-    """Write running totals (with their unkeyed JSON message values) to
-    ``out`` through the exactly-once file sink."""
-    run_to_end(running_totals(stream, partitions),
-               lambda w: w.format("parquet").option("path", out).outputMode("append"),
-               checkpoint, runs)
+    """Write running totals to ``out``; their state lies beside the checkpoint."""
+    write = running_totals(out, f"{checkpoint.rstrip('/')}_totals")
+    run_to_end(spread_stream(stream, partitions), lambda w: w.foreachBatch(write), checkpoint, runs)
 
 
 def latest_totals(stream: DataFrame, updates_out: str, checkpoint: str, runs: int = 1,
@@ -178,22 +181,28 @@ def deliver_stream(stream: DataFrame, url: str, body: str, responses_out: str, c
 
 
 def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: str, checkpoint: str,
-                    runs: int = 1, partitions: int | None = None) -> None:
+                    runs: int = 1, partitions: int | None = None, topic: str | None = None,
+                    bootstrap: str | None = None) -> None:
     """Validate each micro-batch of the request topic once, write
     ``answer(accepted)`` to ``answers_out`` and the rejected messages (raw
     value and reason) to ``rejected_out``, one folder per batch.
 
     ``answer`` receives the accepted requests of the batch (``kafka_partition,
-    kafka_offset, request_id, record_count``) as a cached frame, so it may
-    read them several times without parsing the batch again.
+    kafka_offset, request_id, record_count, msg_ts``) as a cached frame, so it
+    may read them several times without parsing the batch again.  With
+    ``topic``, answers are reply messages, published to it as
+    :func:`tidewater.sources.messages.publish` does.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         source = batch.repartition(partitions) if partitions else batch
         checked = rq.validate_requests(source).persist()
         try:
-            accepted = keep_where(checked, "accepted").select(*ID, "request_id", "record_count")
-            answer(accepted).write.mode("overwrite").parquet(batch_folder(answers_out, batch_id))
+            accepted = keep_where(checked, "accepted").select(*ID, "request_id", "record_count", "msg_ts")
+            if topic:
+                publish(answer(accepted), topic, batch_folder(answers_out, batch_id), bootstrap)
+            else:
+                answer(accepted).write.mode("overwrite").parquet(batch_folder(answers_out, batch_id))
             (keep_where(checked, "NOT accepted").select(*ID, "msg_value", "reason")
              .write.mode("overwrite").parquet(batch_folder(rejected_out, batch_id)))
         finally:
