@@ -19,7 +19,8 @@ from tidewater.operators import lines as LN
 from tidewater.operators import requests as rq
 from tidewater.operators.filtering import keep_where
 from tidewater.operators.numbering import running_per_key
-from tidewater.session import prepare
+from tidewater.session import prepare, work_dir
+from tidewater.sources.messages import REPLY_TOPIC, publish
 from tidewater.sources.tables import read_table, spread
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -180,12 +181,13 @@ def order_totals_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*ID, "request_id", F.coalesce(F.col("totals"), empty_totals()).alias("totals"))
 
 
-def order_total_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_total_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
     """Reply messages keyed by request id carrying the totals as map text."""
     totals = order_totals_per_request(spark, data_dir)
     text = TX.map_text(F.col("totals"))
-    return totals.select(*ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
+    messages = totals.select(*ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
                          text.alias("f1"), TX.json_pair(F.col("request_id"), text).alias("msg_value"))
+    return publish(messages, REPLY_TOPIC, f"{work_dir(spark, 'order_total_replies')}/topic", bootstrap)
 
 
 def _nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tidewater.functions import text as TX
 from tidewater.operators import requests as rq
 from tidewater.operators import slices
 from tidewater.operators.joins import assign_windows
-from tidewater.session import cut_lineage, prepare
+from tidewater.session import cut_lineage, prepare, work_dir
+from tidewater.sources.messages import REPLY_TOPIC, publish
 from tidewater.sources.tables import read_table, spread
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -115,12 +116,13 @@ def page_sums_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*ID, "request_id", "order_no", "total")
 
 
-def page_sum_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_sum_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
     """One reply per request whose page has an order group: the total of
     the group with the greatest order number."""
     last = slices.page_last_group_totals(_with_offsets(spark, data_dir), _orders(spark, data_dir), out="f1")
-    return last.select(*ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
+    messages = last.select(*ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"),
                        "f1", TX.json_pair(F.col("request_id"), F.col("f1")).alias("msg_value"))
+    return publish(messages, REPLY_TOPIC, f"{work_dir(spark, 'page_sum_replies')}/topic", bootstrap)
 
 
 # Accepted requests as SQL, shared by the oracle queries below.  DuckDB's

@@ -10,7 +10,8 @@ from tidewater.functions import text as TX
 from tidewater.operators import payloads as pl
 from tidewater.operators.filtering import keep_where
 from tidewater.schemas import ORDER_FIELDS
-from tidewater.session import prepare
+from tidewater.session import prepare, work_dir
+from tidewater.sources.messages import ORDER_TOPIC, publish
 from tidewater.sources.tables import read_table, spread
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -99,10 +100,11 @@ def to_semistructured(spark: SparkSession, data_dir: str) -> DataFrame:
     return _orders(spark, data_dir).select("row_id", pl.rows_to_variant(ORDER_FIELDS).alias("payload"))
 
 
-def order_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_json_messages(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
     """Every order row as a JSON message keyed by its order number."""
-    return _orders(spark, data_dir).select(
+    messages = _orders(spark, data_dir).select(
         "row_id", F.col("order_no").alias("msg_key"), pl.rows_to_json(EXPORT_FIELDS).alias("msg_value"))
+    return publish(messages, ORDER_TOPIC, f"{work_dir(spark, 'order_json_messages')}/topic", bootstrap)
 
 
 def pair_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tidewater.functions import text as TX
 from tidewater.operators import joins as JN
 from tidewater.operators import slices
 from tidewater.operators.http import Transport
+from tidewater.operators.payloads import decode_orders
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import windows as window_plans
 from tidewater.session import cut_lineage, prepare, work_dir
@@ -51,11 +52,28 @@ def resume_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{root}/out").select(*jobs.ID, "request_id", "record_count", "msg_ts", "error")
 
 
+def decode_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request topic read as a stream and decoded to ``request_id`` and
+    ``record_count`` text."""
+    root = work_dir(spark, "decode_request_stream")
+    jobs.land_decoded_requests(_stream(spark, data_dir, "request_msgs"), f"{root}/out", f"{root}/checkpoint",
+                               partitions=_slots(spark))
+    return _read(spark, f"{root}/out")
+
+
+def decode_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order topic read as a stream and decoded into typed columns with an
+    error flag."""
+    messages = jobs.spread_stream(_stream(spark, data_dir, "order_msgs"), _slots(spark)).select(*jobs.ID, "msg_value")
+    root = work_dir(spark, "decode_order_stream")
+    jobs.land(decode_orders(messages).drop("msg_value"), f"{root}/out", f"{root}/checkpoint")
+    return _read(spark, f"{root}/out")
+
+
 def _land_requests(spark: SparkSession, data_dir: str) -> str:
     root = work_dir(spark, "land_request_stream")
     jobs.land_requests(_stream(spark, data_dir, "request_msgs"), f"{root}/accepted",
-                       f"{root}/rejected", f"{root}/checkpoint", runs=RUNS,
-                       partitions=_slots(spark))
+                       f"{root}/rejected", f"{root}/checkpoint", runs=RUNS)
     return root
 
 
@@ -78,7 +96,7 @@ def land_order_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
     a quarantine); return the landed table."""
     root = work_dir(spark, "land_order_stream_table")
     jobs.land_orders(_stream(spark, data_dir, "order_msgs"), f"{root}/table", f"{root}/quarantine",
-                     f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
+                     f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/table")
 
 
@@ -87,7 +105,7 @@ def order_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     published as JSON pairs through an exactly-once sink."""
     root = work_dir(spark, "order_running_totals")
     jobs.publish_running_totals(_stream(spark, data_dir, "order_msgs"), f"{root}/out",
-                                f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
+                                f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/out").select(*jobs.ID, "f0", "f1", "msg_value")
 
 
@@ -105,8 +123,7 @@ def _answer(spark: SparkSession, data_dir: str, job: str, answer, topic: str | N
             bootstrap: str | None = None) -> DataFrame:
     root = work_dir(spark, job)
     jobs.answer_requests(_stream(spark, data_dir, "request_msgs"), answer, f"{root}/answers",
-                         f"{root}/rejected", f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark),
-                         topic=topic, bootstrap=bootstrap)
+                         f"{root}/rejected", f"{root}/checkpoint", runs=RUNS, topic=topic, bootstrap=bootstrap)
     answers = _read(spark, f"{root}/answers")
     return read_topic(answers) if topic else answers
 
@@ -207,7 +224,7 @@ def order_stream_window_join(spark: SparkSession, data_dir: str, lateness: str =
     requests = window_plans.string_request_ids(_stream(spark, data_dir, "request_msgs"))
     pairs = jobs.window_join_streams(orders, requests, "f0", "request_id", "msg_ts", "msg_ts", delay=lateness)
     root = work_dir(spark, "order_stream_window_join")
-    jobs.land_joined(pairs.select(
+    jobs.land(pairs.select(
         F.col("l_kafka_partition").alias("order_partition"), F.col("l_kafka_offset").alias("order_offset"),
         F.col("r_kafka_partition").alias("request_partition"), F.col("r_kafka_offset").alias("request_offset"),
         "window_start", "window_end", F.col("l_f0").alias("order_no"), F.col("r_request_id").alias("request_id"),
@@ -240,5 +257,5 @@ def stream_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = JN.salted_join(requests, orders, "request_id", "order_no", "row_id").select(
         *jobs.ID, "request_id", "row_id", "money")
     root = work_dir(spark, "stream_table_join")
-    jobs.land_joined(joined, f"{root}/out", f"{root}/checkpoint", runs=RUNS)
+    jobs.land(joined, f"{root}/out", f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/out")

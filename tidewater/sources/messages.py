@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 # Producer settings for published replies: wait for every in-sync replica.
 KAFKA_WRITE_OPTIONS = {"kafka.acks": "all"}
 
-# Where jobs publish replies to requests.
+# Where jobs publish replies to requests, order rows, and amounts with users.
 REPLY_TOPIC = "order.replies"
+ORDER_TOPIC = "order.events"
+AMOUNT_TOPIC = "order.amounts"
 
 
 def from_kafka(df: DataFrame) -> DataFrame:

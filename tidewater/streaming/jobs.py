@@ -24,6 +24,7 @@ from tidewater.operators.numbering import running_per_key
 from tidewater.schemas import ORDER_FIELDS
 from tidewater.session import cut_lineage
 from tidewater.sources.messages import publish
+from tidewater.sources.tables import spread
 from tidewater.streaming.runner import batch_folder, run_to_end
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -52,12 +53,12 @@ def land_decoded_requests(stream: DataFrame, out: str, checkpoint: str, runs: in
 
 
 def land_requests(stream: DataFrame, accepted_out: str, rejected_out: str, checkpoint: str,
-                  runs: int = 1, partitions: int | None = None) -> None:
+                  runs: int = 1) -> None:
     """Split the request topic into an accepted folder (integer counts) and a
     rejected folder (raw value and reason), one sub-folder per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = rq.validate_requests(batch.repartition(partitions) if partitions else batch).persist()
+        checked = rq.validate_requests(spread(batch)).persist()
         try:
             (keep_where(checked, "accepted")
              .select(*ID, "request_id", "record_count", "msg_ts")
@@ -72,12 +73,12 @@ def land_requests(stream: DataFrame, accepted_out: str, rejected_out: str, check
 
 
 def land_orders(stream: DataFrame, table_out: str, quarantine_out: str, checkpoint: str,
-                runs: int = 1, partitions: int | None = None) -> None:
+                runs: int = 1) -> None:
     """Land the order topic as typed rows in the order table's layout, and
     undecodable messages (with their raw value) in a quarantine."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = pl.decode_orders(batch.repartition(partitions) if partitions else batch).persist()
+        decoded = pl.decode_orders(spread(batch)).persist()
         try:
             good = keep_where(decoded, F.col("error").isNull())
             (pl.conform_orders(good, keep=ID + ["msg_ts"])
@@ -130,7 +131,7 @@ def running_totals(out: str, totals: str) -> Callable[[DataFrame, int], None]:
         if batch_id and batch_id % TOTALS_EVERY == 0:
             (_totals_before(spark, totals, batch_id, batch_id - TOTALS_EVERY)
              .write.mode("overwrite").parquet(batch_folder(f"{totals}/all", batch_id)))
-        amounts = cut_lineage(order_amounts(batch))
+        amounts = cut_lineage(order_amounts(spread(batch)))
         summed = running_per_key(amounts, "f0", ID, {"here": ("sum", "money")})
         f1 = F.coalesce("here", F.lit(0.0)) + F.coalesce("earlier", F.lit(0.0))
         (summed.join(_totals_before(spark, totals, batch_id), "f0", "left").select(*ID, "f0", f1.alias("f1"))
@@ -142,11 +143,10 @@ def running_totals(out: str, totals: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def publish_running_totals(stream: DataFrame, out: str, checkpoint: str, runs: int = 1,
-                           partitions: int | None = None) -> None:
+def publish_running_totals(stream: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
     """Write running totals to ``out``; their state lies beside the checkpoint."""
     write = running_totals(out, f"{checkpoint.rstrip('/')}_totals")
-    run_to_end(spread_stream(stream, partitions), lambda w: w.foreachBatch(write), checkpoint, runs)
+    run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
 
 
 def latest_totals(stream: DataFrame, updates_out: str, checkpoint: str, runs: int = 1,
@@ -181,8 +181,7 @@ def deliver_stream(stream: DataFrame, url: str, body: str, responses_out: str, c
 
 
 def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: str, checkpoint: str,
-                    runs: int = 1, partitions: int | None = None, topic: str | None = None,
-                    bootstrap: str | None = None) -> None:
+                    runs: int = 1, topic: str | None = None, bootstrap: str | None = None) -> None:
     """Validate each micro-batch of the request topic once, write
     ``answer(accepted)`` to ``answers_out`` and the rejected messages (raw
     value and reason) to ``rejected_out``, one folder per batch.
@@ -195,7 +194,7 @@ def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: s
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        source = batch.repartition(partitions) if partitions else batch
+        source = spread(batch)
         checked = rq.validate_requests(source).persist()
         try:
             accepted = keep_where(checked, "accepted").select(*ID, "request_id", "record_count", "msg_ts")
@@ -211,9 +210,9 @@ def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: s
     run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
 
 
-def land_joined(joined: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
-    """Append the rows of a stream-to-table join to ``out`` (file sink)."""
-    run_to_end(joined, lambda w: w.format("parquet").option("path", out).outputMode("append"),
+def land(rows: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
+    """Append the rows of a stream to ``out`` (file sink)."""
+    run_to_end(rows, lambda w: w.format("parquet").option("path", out).outputMode("append"),
                checkpoint, runs)
 
 
