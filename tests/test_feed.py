@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from tidewater.operators import lines as LN
 from tidewater.plans import feed, lookup
 from tidewater.sources.tables import read_table
 
@@ -45,9 +46,9 @@ def lines_of(body):
             for i, x in enumerate(arr)]
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def data_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_feed_order_table(spark, data_dir):
@@ -129,3 +130,37 @@ def test_flatten_nested(spark, data_dir):
     assert sorted(got, key=str) == sorted(want, key=str)
     totals = feed.nested_request_totals(spark, data_dir)
     assert totals.groupBy().sum("lines").first()[0] == len(want)
+
+
+def list_reason(value, present=True):
+    """Why a parsed JSON value gives no order lines."""
+    if not present:
+        return LN.MALFORMED
+    if not isinstance(value, list):
+        return LN.NOT_ARRAY
+    if not value:
+        return LN.EMPTY
+    return None if all(isinstance(x, dict) for x in value) else LN.NON_OBJECT
+
+
+def test_rejected_feed_bodies(spark, data_dir):
+    want = []
+    for r in read_table(spark, data_dir, "feed_responses").where("status = 200").collect():
+        value = strict(r.body)
+        reason = list_reason(value, value is not None or (r.body or "").strip() == "null")
+        if reason:
+            want.append((r.response_id, r.body, reason))
+    got = [tuple(r) for r in feed.rejected_feed_bodies(spark, data_dir).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_rejected_nested_requests(spark, data_dir):
+    want = []
+    for r in read_table(spark, data_dir, "nested_request_msgs").collect():
+        obj = strict(r.msg_value)
+        if not isinstance(obj, dict):
+            want.append((r.kafka_partition, r.kafka_offset, r.msg_value, LN.MALFORMED))
+        elif obj.get("dataList") is not None and list_reason(obj["dataList"]) not in (None, LN.EMPTY):
+            want.append((r.kafka_partition, r.kafka_offset, r.msg_value, list_reason(obj["dataList"])))
+    got = [tuple(r) for r in feed.rejected_nested_requests(spark, data_dir).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

@@ -131,3 +131,40 @@ def test_distinct_urls_are_fetched_by_several_tasks(spark):
 
     df = spark.range(200).selectExpr("concat('http://h.invalid/', id) AS url")
     assert H.fetch_distinct(df, "url", transport=send).select("body").distinct().count() >= 2
+
+
+def test_connections_are_kept_and_replaced_when_closed(monkeypatch):
+    """A made-up connection that answers twice, then drops the next call."""
+    import http.client
+
+    opened = []
+
+    class Connection:
+        def __init__(self, host, timeout):
+            self.calls = 0
+            opened.append(self)
+
+        def request(self, method, path, body, headers):
+            self.calls += 1
+            self.path = path
+            if self.calls > 2:
+                raise http.client.RemoteDisconnected("idle too long")
+
+        def getresponse(self):
+            return self
+
+        status = 200
+
+        def read(self):
+            return self.path.encode()
+
+        def getheaders(self):
+            return []
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    got = [H.pooled_transport("GET", f"http://kept.invalid/a?n={i}", {}, None, 1.0)[1] for i in range(5)]
+    assert got == [f"/a?n={i}".encode() for i in range(5)]
+    assert [c.calls for c in opened] == [3, 3, 1]

@@ -217,3 +217,35 @@ def test_deliver_stream_posts_every_row_once_per_batch(spark, topic_dir):
     rows = spark.read.parquet(f"{out}/r").collect()
     assert len(rows) == sum(len(p) for p in PARTS)
     assert all(r.status == 201 and r.body == r.msg_value for r in rows)
+
+
+def test_published_replies_are_read_back_after_a_restart(spark, data_root):
+    from pyspark.sql import functions as F
+    from tidewater.sources.messages import read_topic
+    data_dir = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="publish-")
+
+    def answer(accepted):
+        return accepted.select(*jobs.ID, F.col("request_id").alias("msg_key"),
+                               F.col("record_count").cast("string").alias("msg_value"))
+
+    jobs.answer_requests(stream_table(spark, data_dir, "request_msgs"), answer, f"{out}/topic", f"{out}/bad",
+                         f"{out}/c", runs=2, topic="replies")
+    topic = spark.read.parquet(f"{out}/topic")
+    assert {"topic", "key", "value"} <= set(topic.columns) and {r.topic for r in topic.collect()} == {"replies"}
+    from tidewater.plans import lookup
+    want = lookup.validate_requests(spark, data_dir).where("accepted")
+    got = sorted((r.kafka_partition, r.kafka_offset, r.msg_key, r.msg_value) for r in read_topic(topic).collect())
+    assert got == sorted((r.kafka_partition, r.kafka_offset, r.request_id, str(r.record_count)) for r in want.collect())
+
+
+def test_running_totals_count_a_replayed_batch_once(spark, monkeypatch):
+    """Batches are handed over by hand, one of them twice, over several
+    gatherings of the totals."""
+    monkeypatch.setattr(jobs, "TOTALS_EVERY", 2)
+    out = tempfile.mkdtemp(prefix="replay-")
+    write = jobs.running_totals(f"{out}/o", f"{out}/t")
+    for i in [0, 1, 2, 2, 3, 4, 4, 5]:
+        write(messages(spark, ['{"orderNo":"A","money":1}', '{"orderNo":"B%d","money":2}' % i]), i)
+    got = {(r.batch_id, r.f0): r.f1 for r in spark.read.parquet(f"{out}/o").collect()}
+    assert got == {**{(i, "A"): i + 1.0 for i in range(6)}, **{(i, f"B{i}"): 2.0 for i in range(6)}}

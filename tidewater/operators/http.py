@@ -74,7 +74,8 @@ def pooled_transport(method: str, url: str, headers: dict, body: bytes | None,
     kept = pool.pop(host, None)
     kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
     path = urllib.parse.urlunsplit(("", "", parts.path or "/", parts.query, ""))
-    for conn in [kept, kind(parts.netloc, timeout=timeout)] if kept else [kind(parts.netloc, timeout=timeout)]:
+    for conn in (kept, None) if kept else (None,):
+        conn = conn or kind(parts.netloc, timeout=timeout)
         try:
             conn.request(method, path, body, headers)
             reply = conn.getresponse()

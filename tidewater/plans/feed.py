@@ -39,7 +39,7 @@ def parsed_bodies(responses: DataFrame) -> DataFrame:
     non-empty array of objects, else NULL) and ``reason`` for 200 bodies
     that give no lines."""
     ok = F.col("status") == OK_STATUS
-    with_body = responses.withColumn("_body", F.when(ok, J.strict_array("body")))
+    with_body = responses.withColumn("_body", F.when(ok, J.strict_json("body")))
     return LN.with_items(with_body, "_body", responses.columns, when=ok)
 
 
