@@ -35,11 +35,14 @@ _BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cent
            "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
            "header", "hgroup", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary",
            "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
-# Words in class, id or role that mark boilerplate.
-_HINT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|search|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# A class, id or role that marks boilerplate.  The whole name counts: "site-footer"
+# and "ad-slot-2" are boilerplate, "no-sidebar" and "search-results" are not.
+_HINT_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notice|popup|promo[a-z]*|related|replies|respond|search|share|sharing|sidebar|social|"
+    r"sponsor[a-z]*|subscribe|toolbar|widget|complementary|contentinfo)")
+_BESIDE = r"(?:site|page|main|global|top|bottom|primary|secondary|bar|box|buttons?|form|links|list|slot|unit|\d+)"
+_HINT = re.compile(rf"(?<!\S)(?:{_BESIDE}[_-]+)*{_HINT_WORD}(?:[_-]+(?:{_HINT_WORD}|{_BESIDE}))*(?!\S)", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -47,25 +50,31 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|dis
 
 def blocks(page: str | None) -> list[tuple[str, bool]]:
     """Text blocks of a page in order, and whether markup settles that they
-    are main text.  Blocks that markup settles as boilerplate are left out."""
+    are main text.  Blocks that markup settles as boilerplate are left out.
+
+    A class, id or role never drops an element that is or holds an article or
+    main element, so whether it drops one is known only at the element's end."""
     page = page or ""
-    found: list[tuple[str, bool]] = []
-    # Open elements: name, and whether their content is dropped or main text.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    parts: list[str] = []
+    # Pieces of text with the number of their innermost hinted element, and whether they are main text.
+    pieces: list[tuple[list[tuple[str, int]], bool]] = []
+    # For every hinted element, whether its text stays; 0 stands for none.
+    stays = [True]
+    # Open elements: name, whether their content is dropped or main text, and the innermost hinted element.
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    parts: list[tuple[str, int]] = []
 
     def close_block():
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            found.append((text, stack[-1][2]))
-        parts.clear()
+        nonlocal parts
+        if parts:
+            pieces.append((parts, stack[-1][2]))
+            parts = []
 
     at = 0
     while at < len(page):
         tag = _TAG.search(page, at)
         end = tag.start() if tag else len(page)
         if not stack[-1][1]:
-            parts.append(page[at:end])
+            parts.append((page[at:end], stack[-1][3]))
         if not tag:
             break
         at = tag.end()
@@ -75,7 +84,7 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
         if name in _BLOCKS or name in _SILENT:
             close_block()
         elif name == "br":
-            parts.append(" ")
+            parts.append((" ", stack[-1][3]))
         if tag[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
@@ -87,12 +96,22 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
         elif name not in _VOID and not tag[3].endswith("/"):
             if name == "p" and stack[-1][0] == "p":
                 stack.pop()
-            _, dropped, main = stack[-1]
+            _, dropped, main, hinted = stack[-1]
             marks = " ".join("".join(m) for m in _MARKS.findall(tag[3])) if tag[3] else ""
-            dropped = (dropped or name in _BOILERPLATE or bool(tag[3] and _HIDDEN.search(tag[3]))
-                       or bool(marks and name not in ("html", "body") and _HINT.search(marks)))
-            stack.append((name, dropped, main or name in _MAIN))
+            dropped = dropped or name in _BOILERPLATE or bool(tag[3] and _HIDDEN.search(tag[3]))
+            if name in _MAIN:
+                for *_, holder in stack:
+                    stays[holder] = True
+            elif marks and name not in ("html", "body") and _HINT.search(marks):
+                hinted = len(stays)
+                stays.append(False)
+            stack.append((name, dropped, main or name in _MAIN, hinted))
     close_block()
+    found = []
+    for parts, main in pieces:
+        text = " ".join(html.unescape("".join(t for t, hinted in parts if stays[hinted])).split())
+        if text:
+            found.append((text, main))
     if any(main for _, main in found):
         return [b for b in found if b[1]]
     return found
