@@ -12,10 +12,10 @@ ITEMS = {
 FILLER = "some words that nobody asked about come before it and go on for a while. "
 
 
-def found(spark, texts, **options):
+def found(spark, texts, items=ITEMS, **options):
     docs = spark.createDataFrame([(i, t, 1, "clash") for i, t in enumerate(texts)],
                                  "doc_id long, text string, size int, hash string")
-    items = spark.createDataFrame(list(ITEMS.items()), "item_id long, text string")
+    items = spark.createDataFrame(list(items.items()), "item_id long, text string")
     return {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, items, **options).collect()}
 
 
@@ -32,6 +32,14 @@ def test_copies_and_new_parameters(spark):
     ], similarity=0.8) == {(0, 1), (1, 1), (3, 2), (3, 6), (5, 3), (10, 1), (11, 1)}
 
 
+def test_windows_without_a_template_need_the_same_words(spark):
+    items = {1: "42", 2: "What is 7?", 3: "11 12 13 14 15 16", 4: "Ask Anna Smith"}
+    assert found(spark, [
+        FILLER + "It cost 43 at 5pm.", FILLER + "So it was 42.", "what is 5", "And what IS 7", "21 22 23 24 25 26",
+        "See 11, 12, 13, 14, 15, 16", "ask Boris Smith", "ask anna smith",
+    ], items) == {(1, 1), (3, 2), (5, 3), (7, 4)}
+
+
 def test_large_benchmarks_are_matched_in_parts(spark, monkeypatch):
     texts = [FILLER + i for i in ITEMS.values() if i]
     whole = found(spark, texts)

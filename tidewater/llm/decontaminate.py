@@ -4,6 +4,8 @@ Numbers, names and units become typed placeholders, so a question that was
 only given new parameters keeps its template.  Windows of template words are
 matched by hash.  The words behind the placeholders must then agree: within
 one copy, each value of the benchmark item stands for one value of the text.
+Windows without a template, because they are short or hold placeholders only,
+match with the same words only.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ _CODE = fr"""CASE
     WHEN lower(word) IN ({", ".join(map(repr, UNITS))})
         AND (length(word) > 1 AND lower(word) != 'in' OR before RLIKE '[0-9]') THEN {UNIT}L
     ELSE xxhash64(lower(word)) END"""
+# The word itself as a number.
+_LITERAL = "CASE WHEN word != '' THEN xxhash64(lower(word)) END"
 
 
 def _per_word(table: DataFrame, value: str) -> DataFrame:
@@ -52,8 +56,13 @@ def _per_word(table: DataFrame, value: str) -> DataFrame:
             .select("id", F.expr(f"zip_with(bare, concat(array('.'), raw), (word, before) -> {value})").alias("words")))
 
 
-def _exploded(words: DataFrame, sizes: list[int], element: str, field: str = "") -> DataFrame:
-    """``id, n, size, at, element`` for every window of every size."""
+def _exploded(table: DataFrame, value: str, sizes: list[int], element: str, field: str = "") -> DataFrame:
+    """``id, n, size, at, element`` for every window of every size.  ``value``
+    makes a word from its ``{code}``, which is a template in full windows only."""
+    def words(size: int) -> DataFrame:
+        own = _per_word(table, value.format(code=_CODE if size == WINDOW else _LITERAL))
+        return own.select("id", F.expr(f"filter(words, w -> w{field} IS NOT NULL)").alias("words"))
+
     def windows(size: int) -> str:
         codes = ", ".join(f"words[i + {k}]{field}" for k in range(size))
         each = element.format(size=size, codes=codes)
@@ -61,23 +70,22 @@ def _exploded(words: DataFrame, sizes: list[int], element: str, field: str = "")
         return f"""transform(if(size(words) < {size}, cast(array() AS array<int>),
                    sequence(0, size(words) - {size})), i -> {each})"""
 
-    each = [words.select("id", F.size("words").alias("n"), F.lit(size).alias("size"),
+    each = [words(size).select("id", F.size("words").alias("n"), F.lit(size).alias("size"),
                          F.posexplode(F.expr(windows(size))).alias("at", "element")) for size in sizes]
     return reduce(DataFrame.union, each)
 
 
 def template_hashes(table: DataFrame, sizes: list[int]) -> DataFrame:
     """Template windows of ``id, text``: ``id, size, at, hash``."""
-    codes = _per_word(table, _CODE).select("id", F.filter("words", lambda w: w.isNotNull()).alias("words"))
-    return _exploded(codes, sizes, "xxhash64({codes})").select("id", "size", "at", F.col("element").alias("hash"))
+    found = _exploded(table, "{code}", sizes, "xxhash64({codes})")
+    return found.select("id", "size", "at", F.col("element").alias("hash"))
 
 
 def template_windows(table: DataFrame, sizes: list[int]) -> DataFrame:
     """As :func:`template_hashes`, with ``n``, the words of the text, and
     ``slots``, the values behind the window's placeholders."""
-    words = (_per_word(table, f"struct({_CODE} AS code, lower(word) AS word)")
-             .select("id", F.filter("words", lambda w: w["code"].isNotNull()).alias("words")))
-    found = _exploded(words, sizes, "struct(xxhash64({codes}) AS hash, slice(words, i + 1, {size}) AS own)", ".code")
+    found = _exploded(table, "struct({code} AS code, lower(word) AS word)", sizes,
+                      "struct(xxhash64({codes}) AS hash, slice(words, i + 1, {size}) AS own)", ".code")
     return found.select("id", "n", "size", "at", "element.hash", F.transform(
         "element.own", lambda w: F.when(w["code"].isin(NUMBER, NAME, UNIT), w["word"])).alias("slots"))
 
@@ -88,7 +96,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``similarity`` is the share of the item's five-word template windows that
     the document repeats with consistent values; pairs below the given one are
-    left out.  An item of fewer words is one window.  Null and empty texts and
+    left out.  An item of fewer words is one window, and it and windows of
+    placeholders only need the item's own words.  Null and empty texts and
     items match nothing, equal items are each reported, and rows that share an
     id count as one document.  Empty tables give an empty result; other
     columns are ignored.
@@ -114,7 +123,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
               .groupBy("id", "item_id", "windows").agg(F.size(F.collect_set("item_at")).alias("places"))
               .where(F.col("places") >= similarity * F.col("windows")).select("id").distinct())
     likely = land(likely, "decontaminate")
-    again = matched(template_windows(docs.join(likely, "id", "left_semi"), sizes), windows)
+    again = (matched(template_windows(docs.join(likely, "id", "left_semi"), sizes), windows)
+             .where("exists(item_slots, s -> s IS NULL) OR item_slots = slots"))
     pairs = F.expr("""filter(zip_with(item_slots, slots, (a, b) -> struct(a, b)), p -> p.a IS NOT NULL)""")
     copies = (again.groupBy("id", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("shift"))
               .agg(F.collect_set("item_at").alias("places"),
