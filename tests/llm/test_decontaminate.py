@@ -40,6 +40,16 @@ def test_windows_without_a_template_need_the_same_words(spark):
     ], items) == {(1, 1), (3, 2), (5, 3), (7, 4)}
 
 
+def test_values_that_differ_cost_only_their_windows(spark):
+    plain = "and then they all went home to rest because it had been a long and rather tiring day for everyone there"
+    items = {1: "3 apples and 5 pears", 2: "2 dogs and 2 cats", 3: f"we saw Anna near the old mill with Anna {plain} {plain}",
+             4: "we saw Anna and then Carl near the mill"}
+    assert found(spark, [
+        "4 apples and 4 pears", "3 dogs and 5 cats", items[3].replace("Anna", "Boris", 1),
+        "we saw Boris near the old mill with Anna and then", "we saw Boris and then Boris near the mill",
+    ], items) == {(0, 1), (1, 2), (2, 3), (4, 4)}
+
+
 def test_large_benchmarks_are_matched_in_parts(spark, monkeypatch):
     texts = [FILLER + i for i in ITEMS.values() if i]
     whole = found(spark, texts)

@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders, so a question that was
 only given new parameters keeps its template.  Windows of template words are
 matched by hash.  The words behind the placeholders must then agree: within
-one copy, each value of the benchmark item stands for one value of the text.
+one copy, each name or unit of the benchmark item stands for one of the text,
+and windows where it stands for another do not count.  Two of them may become
+the same.  Numbers are free, as equal ones can be different quantities.
 Windows without a template, because they are short or hold placeholders only,
 match with the same words only.
 """
@@ -47,6 +49,14 @@ _CODE = fr"""CASE
 # The word itself as a number.
 _LITERAL = "CASE WHEN word != '' THEN xxhash64(lower(word)) END"
 
+# Places of a copy's windows, ``held``, without those where a value stands for
+# another one than in most windows.  Few copies have such values.
+_CONSISTENT = """CASE WHEN size(pairs) = size(array_distinct(pairs.a)) THEN held.item_at
+    ELSE transform(array(transform(pairs, p -> struct(p.a AS a, size(filter(held, h -> array_contains(h.pairs, p))) AS n,
+                                                      p.b AS b))),
+        counted -> filter(held, h -> NOT exists(h.pairs, p -> exists(counted, most -> most.a = p.a AND most.b != p.b
+            AND NOT exists(counted, c -> c.a = p.a AND struct(c.n, c.b) > struct(most.n, most.b))))).item_at)[0] END"""
+
 
 def _per_word(table: DataFrame, value: str) -> DataFrame:
     """``id`` and ``words``: ``value`` for every word of ``text`` that is more
@@ -125,11 +135,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     likely = land(likely, "decontaminate")
     again = (matched(template_windows(docs.join(likely, "id", "left_semi"), sizes), windows)
              .where("exists(item_slots, s -> s IS NULL) OR item_slots = slots"))
-    pairs = F.expr("""filter(zip_with(item_slots, slots, (a, b) -> struct(a, b)), p -> p.a IS NOT NULL)""")
+    pairs = F.expr("""filter(zip_with(item_slots, slots, (a, b) -> struct(a, b)),
+                             p -> p.a IS NOT NULL AND NOT (p.a >= '0' AND p.a < ':'))""")
     copies = (again.groupBy("id", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.collect_set("item_at").alias("places"),
-                   F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-              .where("size(pairs) = size(array_distinct(pairs.a)) AND size(pairs) = size(array_distinct(pairs.b))"))
+              .agg(F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("held"))
+              .withColumn("pairs", F.expr("array_distinct(flatten(held.pairs))"))
+              .withColumn("places", F.expr(_CONSISTENT)))
     return (copies.groupBy("id", "item_id", "windows")
             .agg((F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("windows")).alias("similarity"))
             .where(F.col("similarity") >= similarity)
