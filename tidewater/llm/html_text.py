@@ -2,9 +2,9 @@
 
 Markup settles most blocks: those in an article are text, and those in menus,
 headers, footers, sidebars, notices, adverts and forms are not.  Pages without
-an article leave blocks open.  For these, the token streams of a host's pages
-are joined and sorted as a suffix array; long runs that distinct pages share
-are boilerplate, and only the other runs are kept.
+an article leave blocks open.  For these, the token streams of a host's
+distinct pages are joined and sorted as a suffix array; long runs that a share
+of the pages have are boilerplate, and only the other runs are kept.
 """
 
 from __future__ import annotations
@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.storage import begin, land
 
-# Tokens that two pages of a host must share for a run to be boilerplate.
-RUN = 8
+# Tokens that a run of boilerplate has at least.
+RUN = 10
+# Share of a host's distinct pages that have a run of boilerplate, and the least
+# number of pages.
+SHARE = 0.1
+LEAST_PAGES = 3
 # Pages of one host that share a suffix array, on average.
 SHARD = 512
 
@@ -117,9 +121,9 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
     return found
 
 
-def shared_runs(pages: list[list[str]], run: int = RUN) -> list[np.ndarray]:
-    """For every page's tokens, which of them lie in a run of at least ``run``
-    tokens that another page has as well."""
+def shared_runs(pages: list[list[str]], run: int = RUN, least: int = 2) -> list[np.ndarray]:
+    """For every page's tokens, which of them lie in a run of ``run`` tokens
+    that at least ``least`` pages have."""
     sizes = [len(p) for p in pages]
     owner = np.repeat(np.arange(len(pages)), sizes)
     names = {t: i for i, t in enumerate(dict.fromkeys(t for p in pages for t in p))}
@@ -137,13 +141,12 @@ def shared_runs(pages: list[list[str]], run: int = RUN) -> list[np.ndarray]:
         size += step
     order = np.lexsort((owner, rank))
     order = order[left[order] >= run]
-    same = rank[order][1:] == rank[order][:-1]
-    group = np.cumsum(np.append(True, ~same))[:len(order)]
     if len(order):
-        # Sorted by page within a group, so the first and last differ if several pages share it.
-        first = np.searchsorted(group, group)
-        last = np.searchsorted(group, group, "right") - 1
-        starts = order[owner[order[first]] != owner[order[last]]]
+        # Sorted by page within a group of equal runs, so every change of page is one page more.
+        fresh = np.append(True, rank[order][1:] != rank[order][:-1])
+        group = np.cumsum(fresh) - 1
+        holders = np.bincount(group, fresh | np.append(True, owner[order][1:] != owner[order][:-1]))
+        starts = order[holders[group] >= least]
         for k in range(run):
             covered[starts + k] = True
     return np.split(covered, np.cumsum(sizes)[:-1]) if pages else []
@@ -167,7 +170,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     White space inside a block becomes one space, and blocks are joined by one
     line break in page order.  Null and empty pages have an empty text.  Hosts
     are compared without regard to case; pages without a host are compared with
-    each other.  An empty table gives an empty result; other columns are
+    each other.  Pages with equal text count as one, and a run of ``RUN`` tokens
+    is boilerplate if ``SHARE`` of the host's distinct pages have it, and
+    ``LEAST_PAGES`` at least.  An empty table gives an empty result; other columns are
     ignored.
     """
     begin(pages.sparkSession)
@@ -183,15 +188,22 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     parsed = land(pages.select(F.col(id_col).cast("long"), F.col(url_col).cast("string"), F.col(html_col).cast("string"))
                   .mapInArrow(parse, "page_id long, url string, text string, settled boolean"), "html_text")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#:]+)", 1), F.lit("")))
-    open_pages = parsed.where("NOT settled").withColumn("host", host)
-    shards = open_pages.groupBy("host").agg(F.ceil(F.count("*") / SHARD).alias("shards"))
+    # Equal pages are compared, and cleaned, as one.
+    text = ["host", "digest"]
+    open_pages = parsed.where("NOT settled").select("page_id", "url", "text", host.alias("host"),
+                                                    F.sha2("text", 256).alias("digest"))
+    distinct = open_pages.groupBy(text).agg(F.first("text").alias("text"))
+    hosts = open_pages.groupBy("host").agg(F.countDistinct("digest").alias("pages")).select(
+        "host", F.ceil(F.col("pages") / SHARD).alias("shards"))
 
     def clean(key, table):
         texts = [t.split("\n") for t in table["text"].to_pylist()]
-        covered = shared_runs([[w for b in own for w in b.split(" ")] for own in texts])
-        text = pa.array([_unique_text(own, c) for own, c in zip(texts, covered)], pa.string())
-        return pa.table([table["page_id"], table["url"], text], ["page_id", "url", "text"])
-
-    cleaned = (open_pages.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id"), "shards"))
-               .groupBy("host", "shard").applyInArrow(clean, "page_id long, url string, text string"))
-    return parsed.where("settled").select("page_id", "url", "text").union(cleaned)
+        least = max(LEAST_PAGES, int(np.ceil(SHARE * len(texts))))
+        covered = shared_runs([[w for b in own for w in b.split(" ")] for own in texts], least=least)
+        kept = pa.array([_unique_text(own, c) for own, c in zip(texts, covered)], pa.string())
+        return pa.table([table["host"], table["digest"], kept], ["host", "digest", "text"])
+
+    cleaned = (distinct.join(hosts, "host").withColumn("shard", F.pmod(F.xxhash64("digest"), "shards"))
+               .groupBy("host", "shard").applyInArrow(clean, "host string, digest string, text string"))
+    return parsed.where("settled").select("page_id", "url", "text").union(
+        open_pages.drop("text").join(cleaned, text).select("page_id", "url", "text"))
