@@ -4,28 +4,31 @@ Markup settles most blocks: those in an article are text, and those in menus,
 headers, footers, sidebars, notices, adverts and forms are not.  Pages without
 an article leave blocks open.  For these, the token streams of a host's
 distinct pages are joined and sorted as a suffix array; long runs that a share
-of the pages have are boilerplate, and only the other runs are kept.
+of the pages have are boilerplate, and only the other runs are kept.  Large
+hosts have several suffix arrays, whose counts of each run are added up.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import begin, land
 
 # Tokens that a run of boilerplate has at least.
 RUN = 10
-# Share of a host's distinct pages that have a run of boilerplate, and the least
-# number of pages.
+# Share of a host's distinct pages that have a run of boilerplate.  Fewer than
+# the least number of pages never suffice, and the most always do: a notice on
+# one section of a large host is boilerplate too.
 SHARE = 0.1
-LEAST_PAGES = 3
-# Pages of one host that share a suffix array, on average.
+LEAST_PAGES, MOST_PAGES = 3, 50
+# Distinct pages of one host that share a suffix array, on average.
 SHARD = 512
 
 # Elements whose content is never text of the page.
@@ -121,15 +124,18 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
     return found
 
 
-def shared_runs(pages: list[list[str]], run: int = RUN, least: int = 2) -> list[np.ndarray]:
-    """For every page's tokens, which of them lie in a run of ``run`` tokens
-    that at least ``least`` pages have."""
-    sizes = [len(p) for p in pages]
-    owner = np.repeat(np.arange(len(pages)), sizes)
+def _left(pages: list[list[str]]) -> np.ndarray:
+    """For every token of the joined pages, how many its page has from there on."""
+    return np.concatenate([np.arange(len(p), 0, -1) for p in pages] or [np.zeros(0, np.int64)])
+
+
+def _sorted_runs(pages: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffix array of the joined pages by the first ``run`` tokens: where runs
+    start, which group of equal runs each is in, and how many pages have each group."""
+    owner = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
     names = {t: i for i, t in enumerate(dict.fromkeys(t for p in pages for t in p))}
     rank = np.array([names[t] for p in pages for t in p], np.int64)
-    left = np.concatenate([np.arange(n, 0, -1) for n in sizes if n] or [np.zeros(0, np.int64)])
-    covered = np.zeros(len(rank), bool)
+    left = _left(pages)
     # Prefix doubling sorts all suffixes by their first ``run`` tokens.
     size = 1
     while size < run and len(rank):
@@ -141,17 +147,41 @@ def shared_runs(pages: list[list[str]], run: int = RUN, least: int = 2) -> list[
         size += step
     order = np.lexsort((owner, rank))
     order = order[left[order] >= run]
-    if len(order):
-        # Sorted by page within a group of equal runs, so every change of page is one page more.
-        fresh = np.append(True, rank[order][1:] != rank[order][:-1])
-        group = np.cumsum(fresh) - 1
-        holders = np.bincount(group, fresh | np.append(True, owner[order][1:] != owner[order][:-1]))
-        starts = order[holders[group] >= least]
-        for k in range(run):
-            covered[starts + k] = True
+    # Sorted by page within a group, so every change of page is one page more.
+    fresh = np.diff(rank[order], prepend=-1) != 0
+    group = np.cumsum(fresh) - 1
+    return order, group, np.bincount(group, fresh | (np.diff(owner[order], prepend=-1) != 0)).astype(np.int64)
+
+
+def _covered(pages: list[list[str]], starts: np.ndarray, run: int) -> list[np.ndarray]:
+    """For every page's tokens, which of them lie in a run from ``starts``."""
+    sizes = [len(p) for p in pages]
+    covered = np.zeros(sum(sizes), bool)
+    for k in range(run):
+        covered[starts + k] = True
     return np.split(covered, np.cumsum(sizes)[:-1]) if pages else []
 
 
+def shared_runs(pages: list[list[str]], run: int = RUN, least: int = 2) -> list[np.ndarray]:
+    """For every page's tokens, which of them lie in a run of ``run`` tokens
+    that at least ``least`` pages have."""
+    order, group, holders = _sorted_runs(pages, run)
+    return _covered(pages, order[holders[group] >= least], run)
+
+
+def run_hashes(host: str, pages: list[list[str]], starts: np.ndarray, run: int = RUN) -> np.ndarray:
+    """Hashes of a host's runs from ``starts``, the same in every process."""
+    def number(text: str) -> int:
+        return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+
+    names = {t: number(t) for t in {t for p in pages for t in p}}
+    tokens = np.array([names[t] for p in pages for t in p], np.uint64)
+    out = np.full(len(starts), number(host), np.uint64)
+    for k in range(run):
+        out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + tokens[starts + k]
+    return out.view(np.int64)
+
+
 def _unique_text(found: list[str], covered: np.ndarray) -> str:
     """Blocks without their covered tokens, joined by line breaks."""
     out, at = [], 0
@@ -171,8 +201,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     line break in page order.  Null and empty pages have an empty text.  Hosts
     are compared without regard to case; pages without a host are compared with
     each other.  Pages with equal text count as one, and a run of ``RUN`` tokens
-    is boilerplate if ``SHARE`` of the host's distinct pages have it, and
-    ``LEAST_PAGES`` at least.  An empty table gives an empty result; other columns are
+    is boilerplate if ``SHARE`` of the host's distinct pages have it, but
+    ``LEAST_PAGES`` at least, or if ``MOST_PAGES`` have it.  An empty table gives an empty result; other columns are
     ignored.
     """
     begin(pages.sparkSession)
@@ -193,17 +223,42 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     open_pages = parsed.where("NOT settled").select("page_id", "url", "text", host.alias("host"),
                                                     F.sha2("text", 256).alias("digest"))
     distinct = open_pages.groupBy(text).agg(F.first("text").alias("text"))
-    hosts = open_pages.groupBy("host").agg(F.countDistinct("digest").alias("pages")).select(
-        "host", F.ceil(F.col("pages") / SHARD).alias("shards"))
-
-    def clean(key, table):
-        texts = [t.split("\n") for t in table["text"].to_pylist()]
-        least = max(LEAST_PAGES, int(np.ceil(SHARE * len(texts))))
-        covered = shared_runs([[w for b in own for w in b.split(" ")] for own in texts], least=least)
-        kept = pa.array([_unique_text(own, c) for own, c in zip(texts, covered)], pa.string())
+    pages = F.countDistinct("digest")
+    hosts = open_pages.groupBy("host").agg(
+        F.ceil(pages / SHARD).alias("shards"),
+        F.greatest(F.lit(LEAST_PAGES), F.least(F.lit(MOST_PAGES), F.ceil(pages * SHARE))).alias("least"))
+    shards = distinct.join(hosts, "host").withColumn(
+        "shard", F.xxhash64("host", F.pmod(F.xxhash64("digest"), "shards")))
+
+    def tokens(table):
+        return [t.replace("\n", " ").split(" ") for t in table["text"].to_pylist()]
+
+    def count(table):
+        own = tokens(table)
+        order, group, holders = _sorted_runs(own, RUN)
+        first = order[np.diff(group, prepend=-1) != 0]
+        same = [pa.array([table[c][0].as_py()] * len(first), pa.int64()) for c in ("shard", "least")]
+        return pa.table([*same, run_hashes(table["host"][0].as_py(), own, first), holders],
+                        ["shard", "least", "run", "pages"])
+
+    def clean(table, common):
+        own = tokens(table)
+        if not len(own):
+            covered = []
+        elif table["shards"][0].as_py() == 1:
+            covered = shared_runs(own, least=table["least"][0].as_py())
+        else:
+            starts = np.flatnonzero(_left(own) >= RUN)
+            known = np.isin(run_hashes(table["host"][0].as_py(), own, starts), common["run"].to_numpy())
+            covered = _covered(own, starts[known], RUN)
+        kept = pa.array([_unique_text(t.split("\n"), c) for t, c in zip(table["text"].to_pylist(), covered)], pa.string())
         return pa.table([table["host"], table["digest"], kept], ["host", "digest", "text"])
 
-    cleaned = (distinct.join(hosts, "host").withColumn("shard", F.pmod(F.xxhash64("digest"), "shards"))
-               .groupBy("host", "shard").applyInArrow(clean, "host string, digest string, text string"))
+    # Shards share no page, so their counts add up to those of the host.
+    counted = shards.where("shards > 1").groupBy("shard").applyInArrow(count, "shard long, least long, run long, pages long")
+    common = (counted.withColumn("pages", F.sum("pages").over(Window.partitionBy("run")))
+              .where("pages >= least").select("shard", "run"))
+    cleaned = shards.groupBy("shard").cogroup(common.groupBy("shard")).applyInArrow(
+        clean, "host string, digest string, text string")
     return parsed.where("settled").select("page_id", "url", "text").union(
         open_pages.drop("text").join(cleaned, text).select("page_id", "url", "text"))
