@@ -34,6 +34,17 @@ def test_recall_and_exact_scores(spark):
     assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 5 for q in want]) >= 0.9
 
 
+def test_every_length_has_neighbours(spark):
+    rnd = np.random.default_rng(2)
+    sizes = {0: (8, 900), 1000: (6, 300), 2000: (3, 4)}
+    made = {first: dict(enumerate(rnd.standard_normal((n, size)).tolist(), first)) for first, (size, n) in sizes.items()}
+    table = spark.createDataFrame([row for own in made.values() for row in own.items()], "vec_id long, embedding array<double>")
+    got = {}
+    for r in ann.nearest(table, F.col("vec_id") % 20 == 0, visited=1.0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, round(r.score, 12)))
+    assert got == {q: near for own in made.values() for q, near in brute(own, 5).items()}
+
+
 def test_small_and_empty_tables(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     found = ann.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()

@@ -6,6 +6,7 @@ sample can fill, a node splits at the projection of its ancestor's sample
 mean, so trees grow with the table while the model stays small.  A query walks
 all trees through one priority queue, nearest regions first, until it has
 visited a given share of all leaves; the vectors there are compared exactly.
+Vectors of each length have a forest of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +45,11 @@ class Forest:
         depth = min(depth, sample.shape[1])
         self.depth, self.trees = depth, trees
         self.fitted = min(depth, max(0, int(np.log2(max(1, len(sample)) / SPLIT))))
-        # Directions at right angles, so that distances to a tree's cuts add up.
-        wide = rnd.standard_normal((trees, sample.shape[1], sample.shape[1]))
-        self.directions = np.linalg.qr(wide)[0][:, :depth].astype(np.float32)
+        self.directions = np.zeros((trees, 0, sample.shape[1]), np.float32)
+        if depth:
+            # Directions at right angles, so that distances to a tree's cuts add up.
+            wide = rnd.standard_normal((trees, sample.shape[1], sample.shape[1]))
+            self.directions = np.linalg.qr(wide)[0][:, :depth].astype(np.float32)
         self.cuts = np.zeros((trees, 1 << self.fitted), np.float32)
         self.means = np.zeros((trees, 1 << self.fitted, depth), np.float32)
         for tree in range(trees):
@@ -98,6 +102,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _by_length(batch: pa.RecordBatch):
+    """The rows of a batch, ``id, vector``, for each length of vectors."""
+    lengths = pc.list_value_length(batch[1])
+    for length in lengths.unique().to_pylist():
+        yield length, batch.filter(pc.equal(lengths, length))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -132,11 +143,22 @@ def _blocks(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Rows with a finite vector that is not zero, of the most frequent length."""
-    whole = vectors.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-                          & F.exists("vector", lambda x: x != 0))
-    lengths = whole.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return whole.where(F.size("vector") == (lengths.length if lengths else 0))
+    """Rows with a finite vector that is not zero."""
+    return vectors.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+                         & F.exists("vector", lambda x: x != 0))
+
+
+def _forests(index: DataFrame) -> dict[int, Forest]:
+    """A forest for every length of vectors, fitted on a sample of them."""
+    forests = {}
+    for length, count in index.groupBy(F.size("vector")).count().collect():
+        sample, depth = np.ones((1, length)), max(0, int(np.ceil(np.log2(count / LEAF))))
+        if depth:
+            share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / count))
+            taken = index.where(share & (F.size("vector") == length)).select("vector").collect()
+            sample = np.array([r.vector for r in taken] or sample)
+        forests[length] = Forest(_unit(sample), depth)
+    return forests
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -145,10 +167,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     column of ``vectors``) selects, other than itself.
 
     Returns ``query_id, rank, vec_id, score``, nearest first and ties in id
-    order.  Vectors that are null, zero, of an unusual length, or hold a null
-    or non-finite component take no part.  Equal vectors are indexed once and
-    keep their ids.  The trees are fitted on about ``SAMPLE`` vectors, and all
-    vectors are indexed.  An empty table gives an empty result; other columns
+    order.  Vectors that are null, zero, or hold a null or non-finite component
+    take no part.  Only vectors of one length are compared.  Equal vectors are
+    indexed once and keep their ids.  The trees are fitted on about ``SAMPLE``
+    vectors of each length, and all vectors are indexed.  An empty table gives an empty result; other columns
     are ignored.
     """
     spark = begin(vectors.sparkSession)
@@ -160,25 +182,25 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     index = land(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).groupBy("v1", "v2").agg(
         F.min("id").alias("id"), F.array_sort(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector")),
         "neighbours")
-    count = index.count()
-    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / max(count, 1)))
-    sample = np.array([r.vector for r in index.where(share).select("vector").collect()] or [[1.0]])
-    forest = spark.sparkContext.broadcast(Forest(_unit(sample), max(0, int(np.ceil(np.log2(max(count, 1) / LEAF))))))
+    forests = spark.sparkContext.broadcast(_forests(index))
 
+    # The trees of all forests are numbered through, so a leaf holds vectors of one length.
     def placed(batches):
         for batch in batches:
-            leaves = forest.value.leaves(_unit(_matrix(batch[1])))
-            for tree in range(leaves.shape[1]):
-                yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(np.full(len(leaves), tree)),
-                                                  pa.array(leaves[:, tree])], ["id", "vector", "tree", "leaf"])
+            for length, own in _by_length(batch):
+                leaves = forests.value[length].leaves(_unit(_matrix(own[1])))
+                for tree in range(TREES):
+                    yield pa.RecordBatch.from_arrays([own[0], own[1], pa.array(np.full(len(leaves), length * TREES + tree)),
+                                                      pa.array(leaves[:, tree])], ["id", "vector", "tree", "leaf"])
 
     def searched(batches):
         for batch in batches:
-            found = [(i, *place) for i, vector in enumerate(_unit(_matrix(batch[1])))
-                     for place in forest.value.search(vector, visited)]
-            row, tree, leaf = (pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ())))
-            yield pa.RecordBatch.from_arrays([batch[0].take(row), batch[1].take(row), tree, leaf],
-                                             ["id", "vector", "tree", "leaf"])
+            for length, own in _by_length(batch):
+                found = [(i, length * TREES + tree, leaf) for i, vector in enumerate(_unit(_matrix(own[1])))
+                         for tree, leaf in forests.value[length].search(vector, visited)]
+                row, tree, leaf = (pa.array(c, pa.int64()) for c in zip(*found))
+                yield pa.RecordBatch.from_arrays([own[0].take(row), own[1].take(row), tree, leaf],
+                                                 ["id", "vector", "tree", "leaf"])
 
     schema = "id long, vector array<double>, tree long, leaf long"
     keys = ["v1", "v2"]
