@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (ann, decontaminate, html_text, lines, pieces, simhash, substrings, token_files, toxicity,
-                           warc)
+from tidewater.llm import (ann, collocations, decontaminate, html_text, lines, passages, periodic, pieces, simhash,
+                           substrings, token_files, toxicity, warc)
 from tidewater.sources.tables import read_table
 
 
@@ -79,3 +79,33 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = html_text.extract(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+# The run with the most periods; the first of equals, as runs are in order of start and period.
+_MOST_PERIODS = """
+aggregate(runs, CAST(NULL AS STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>), (best, run) ->
+  IF(best IS NULL OR run.length * best.period > best.length * run.period, run, best))
+"""
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """What is left of every document without periodic repeats, and its run
+    with the most periods."""
+    found = periodic.collapse_runs(docs).withColumn("best", F.expr(_MOST_PERIODS))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    kept = passages.remove_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
