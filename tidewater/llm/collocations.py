@@ -6,8 +6,9 @@ are merged in lockstep with the counts of the next shorter phrases, which
 gives the counts on both sides of every cut, and those of longer phrases.
 
 A phrase is only as frequent as the two phrases one word shorter in it, so
-each pass over the texts counts only phrases whose parts were frequent.  Tasks
-know them from a table of bits of fixed size: where it is full, more phrases
+each pass over the texts counts only phrases whose parts were frequent.  Pairs
+of words, the most numerous, also go through a count-min sketch first.  Tasks
+know both from tables of bits of fixed size: where they are full, more phrases
 are counted and the result stays the same.
 """
 
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tidewater.llm.sketch import frequent_cells, in_cells
 from tidewater.llm.storage import begin, land
 from tidewater.llm.words import Words, mix
 
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-# Bits of the table of frequent phrases that every task gets.
+# Bits of each table that every task gets.
 BITS = 1 << 27
 NO_LANGUAGE = "und"
 
@@ -48,7 +50,7 @@ def _keys(batch: pa.RecordBatch, size: int):
     shorter, key = own, mix(salts[langs.indices.to_numpy()[words.doc]], own)
     for more in range(1, size):
         shorter, key = key, mix(key[:-1], own[more:])
-    piece = np.cumsum(words.data == 10)[words.start] + words.doc
+    piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + words.doc
     return words, shorter, key, piece[:len(key)] == piece[size - 1:][:len(key)]
 
 
@@ -61,32 +63,38 @@ def _word_counts(batches):
                                           pa.array(key.view(np.int64)), pa.array(count)], ["lang", "phrase", "key", "a"])
 
 
-def _phrase_counts(size: int, frequent):
-    """Count phrases of ``size`` words, if both phrases one word shorter in
-    them are in the ``frequent`` table."""
+def _likely(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the phrases of ``size`` words whose two parts one word shorter
+    are in the ``frequent`` table: of the first part, the second, and the phrase."""
+    _, shorter, key, whole = _keys(batch, size)
+    known = in_cells(shorter, frequent)
+    at = np.flatnonzero(whole & known[:len(key)] & known[1:len(key) + 1])
+    return shorter[at], shorter[at + 1], key[at]
+
+
+def _phrase_counts(size: int, frequent, sketch):
+    """Count the likely phrases of ``size`` words that are in the ``sketch``, if there is one."""
 
     def run(batches):
         for batch in batches:
-            _, shorter, key, whole = _keys(batch, size)
-            cell = shorter & np.uint64(BITS - 1)
-            known = (frequent.value[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
-            at = np.flatnonzero(whole & known[:len(key)] & known[1:len(key) + 1])
-            key, first, count = np.unique(key[at], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (shorter[at[first]].view(np.int64), shorter[at[first] + 1].view(np.int64),
-                                       key.view(np.int64), count)], ["head", "tail", "key", "a"])
+            parts = np.stack(_likely(batch, size, frequent.value))
+            if sketch:
+                parts = parts[:, in_cells(parts[2], sketch.value)]
+            _, first, count = np.unique(parts[2], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, parts[:, first].view(np.int64)), pa.array(count)],
+                                             ["head", "tail", "key", "a"])
 
     return run
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """A table with the bit of every phrase's key set."""
+    """A table of ``BITS`` bits with the bit of every phrase's key set."""
     cell = F.col("key").bitwiseAND(F.lit(BITS - 1))
-    rows = phrases.groupBy(F.shiftright(cell, 6).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))).alias("bits")).toArrow()
-    table = np.zeros(BITS // 64, np.int64)
+    rows = phrases.groupBy(F.shiftright(cell, 3).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), (cell % 8).cast("int"))).alias("bits")).toArrow()
+    table = np.zeros(BITS // 8, np.uint8)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return table.view(np.uint64)
+    return table
 
 
 def _with_parts(counts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -140,8 +148,11 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
                  .groupBy("lang", "phrase", "key").agg(F.sum("a").alias("a")), "collocations")
     counted = [words.where(F.col("a") >= least).withColumns({"heads": F.array("a"), "tails": F.array("a")})]
     for size in range(2, longest + 1):
-        frequent = spark.sparkContext.broadcast(_bit_table(counted[-1]))
-        counts = (texts.mapInArrow(_phrase_counts(size, frequent), "head long, tail long, key long, a long")
+        frequent, sketch = spark.sparkContext.broadcast(_bit_table(counted[-1])), None
+        if size == 2:
+            sketch = spark.sparkContext.broadcast(frequent_cells(
+                texts, lambda batch: _likely(batch, 2, frequent.value)[2], min(least, 255), BITS))
+        counts = (texts.mapInArrow(_phrase_counts(size, frequent, sketch), "head long, tail long, key long, a long")
                   .groupBy("head", "tail", "key").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
         counted.append(land(_with_parts(counts, counted[-1]), "collocations"))
     phrases = [_without_parts_of(own, longer) for own, longer in zip(counted[1:], counted[2:])] + counted[-1:]

@@ -1,14 +1,9 @@
 """Removal of passages that occur in an earlier document, found window by window.
 
 Most windows of a corpus occur once, so counting all of them exactly would
-mostly sort rows that nobody needs.  A count-min sketch comes first: every
-task counts its windows in cells, the sketches of all tasks are merged, and a
-window counts as repeated if its cell was hit more than once.  Cells are
-shared, so this overestimates but never misses a repeat.  A second pass groups
-exactly those windows.
-
-The sketch has a fixed size, which every task can hold.  On corpora that fill
-it, more windows go to the second pass and the result stays the same.
+mostly sort rows that nobody needs.  A count-min sketch of all windows comes
+first.  It overestimates counts but never misses a repeat, and a second pass
+groups exactly the windows that it takes for repeated.
 """
 
 from __future__ import annotations
@@ -18,16 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.sketch import frequent_cells, gathered, in_cells
 from tidewater.llm.storage import begin
 from tidewater.llm.words import Words, mix
 
 WINDOW = 13
 # Cells of the sketch; one bit of each is sent to all tasks.
 CELLS = 1 << 29
-# Cells that are merged in one piece.
-BLOCK = 1 << 16
-# Windows of one map task that are combined before they are sent.
-COMBINE = 1 << 21
 
 
 def window_hashes(words: Words, size: int, salt: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -41,113 +33,56 @@ def window_hashes(words: Words, size: int, salt: int = 1) -> tuple[np.ndarray, n
     return at, own[at]
 
 
-def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
-    return (hashes & np.uint64(cells - 1)).astype(np.uint32)
-
-
-def _gathered(parts, least: int):
-    """Arrays of ``parts``, put together until they hold ``least`` elements."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
-        if size >= least:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
-
-
-def _block_rows(cells: np.ndarray) -> pa.RecordBatch:
-    """Sorted cells as one row per block, with the places of its cells."""
-    block = cells // BLOCK
-    first = np.flatnonzero(np.diff(block, prepend=-1))
-    offsets = np.append(first, len(cells)).astype(np.int32) * 2
-    places = pa.Array.from_buffers(pa.binary(), len(first), [
-        None, pa.py_buffer(offsets), pa.py_buffer((cells % BLOCK).astype(np.uint16))])
-    return pa.RecordBatch.from_arrays([pa.array(block[first].astype(np.int64)), places], ["block", "places"])
-
-
-def _merged(batches):
-    """Add up the sketches of all tasks, sorted by block; the cells hit more
-    than once come out as bits."""
-    def bits():
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([np.packbits(
-            twice, bitorder="little").tobytes()])], ["block", "places"])
-
-    current, once, twice = None, np.zeros(BLOCK, bool), np.zeros(BLOCK, bool)
-    for batch in batches:
-        for block, places in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            if block != current:
-                if twice.any():
-                    yield bits()
-                current = block
-                once[:], twice[:] = False, False
-            cells = np.frombuffer(places, np.uint16)
-            twice[cells[once[cells]]] = True
-            once[cells] = True
-    if twice.any():
-        yield bits()
-
-
-def repeated_cells(texts: DataFrame, size: int = WINDOW, cells: int = CELLS) -> np.ndarray:
-    """The merged sketch of all windows in ``texts`` (``doc, data``): one bit
-    per cell, set where more than one window fell."""
-
-    def count(batches):
-        for own in _gathered((_cells(window_hashes(Words(b[1]), size)[1], cells) for b in batches), COMBINE):
-            own, hits = np.unique(own, return_counts=True)
-            # A cell that is hit again here is sent twice, and so counts as repeated.
-            for part in (own, own[hits > 1]):
-                yield _block_rows(part)
-
-    sketches = texts.mapInArrow(count, "block long, places binary")
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = (sketches.repartition(parts, "block").sortWithinPartitions("block")
-              .mapInArrow(_merged, "block long, places binary").toArrow())
-    table = np.zeros((cells // BLOCK, BLOCK // 8), np.uint8)
-    for block, places in zip(merged[0].to_pylist(), merged[1]):
-        table[block] = np.frombuffer(places.as_buffer(), np.uint8)
-    return table.reshape(-1)
-
-
 def _combined(rows: np.ndarray) -> pa.RecordBatch:
-    """Map-side combine of ``h1, h2, doc``.  Of equal windows, those of the
-    first document stay open, once.  Later documents are known to repeat it;
-    their rows get a key of their own, so that no key gathers them."""
-    rows = rows[:, np.lexsort(rows[::-1])]
-    changed = np.diff(rows, axis=1, prepend=~rows[:, :1]) != 0
-    rows, changed = rows[:, changed.any(axis=0)], changed[:, changed.any(axis=0)]
-    fresh = changed[:2].any(axis=0)
-    h1, h2, doc = rows
-    h2 = np.where(fresh, h2, mix(h2.view(np.uint64), doc.view(np.uint64)).view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(h1), pa.array(h2), pa.array(doc), pa.array(~fresh)],
-                                      ["h1", "h2", "doc", "known"])
+    """Map-side combine of windows ``h1, h2, doc, row, start``.
+
+    Of equal windows, those of the first document stay open, once.  Later
+    documents are known to repeat it: they come out as spans of words, ``row,
+    start, doc, end``, so that no key gathers them."""
+    rows = rows[:, np.lexsort(rows[2::-1])]
+    window = np.cumsum((np.diff(rows[:2], axis=1, prepend=~rows[:2, :1]) != 0).any(axis=0)) - 1
+    first = np.flatnonzero(np.diff(window, prepend=-1))
+    known = rows[2] != rows[2, first][window]
+    _, _, doc, row, start = rows[:, known]
+    order = np.lexsort((start, row))
+    doc, row, start = doc[order], row[order], start[order]
+    # Windows that follow each other make one span.
+    edge = np.flatnonzero((np.diff(row, prepend=~row[:1]) != 0) | (np.diff(start, prepend=-2) != 1))
+    last = np.append(edge[1:], len(start))[:len(edge)] - 1
+    columns = [np.concatenate(pair) for pair in (
+        (rows[0, first], row[edge]), (rows[1, first], start[edge]), (rows[2, first], doc[edge]))]
+    end = np.concatenate([np.full(len(first), -1), start[last]])
+    return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2]),
+                                       pa.array(end.astype(np.int32), mask=end < 0)], ["h1", "h2", "doc", "end"])
 
 
 def repeated_windows(texts: DataFrame, size: int = WINDOW, cells: int = CELLS) -> DataFrame:
-    """``doc, windows``: the hashes of each document's windows that also occur
-    in a document with a smaller id.  ``texts`` holds ``doc`` and ``data``."""
-    sketch = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts, size, cells))
+    """Per document, its windows that also start in a document with a smaller
+    id: some as hashes (``windows``), others as ``spans`` of their first words,
+    ``row, start, end``.  ``texts`` holds ``doc, row, data``."""
+    sketch = texts.sparkSession.sparkContext.broadcast(
+        frequent_cells(texts, lambda batch: window_hashes(Words(batch[2]), size)[1], 2, cells))
 
     def likely(batches):
         for batch in batches:
-            words = Words(batch[1])
+            words = Words(batch[2])
             at, h1 = window_hashes(words, size)
-            own = _cells(h1, cells)
-            hit = np.flatnonzero(sketch.value[own >> 3] >> (own & 7).astype(np.uint8) & 1)
-            if len(hit):
-                h2 = window_hashes(words, size, salt=2)[1]
-                yield np.stack([h1[hit].view(np.int64), h2[hit].view(np.int64),
-                                batch[0].to_numpy()[words.doc[at[hit]]]], axis=1)
-
-    def rows(batches):
-        for part in _gathered(likely(batches), COMBINE):
-            yield _combined(part.T)
+            hit = np.flatnonzero(in_cells(h1, sketch.value))
+            own = words.doc[at[hit]]
+            yield np.stack([h1[hit].view(np.int64), window_hashes(words, size, salt=2)[1][hit].view(np.int64) >> 32,
+                            batch[0].to_numpy()[own], batch[1].to_numpy()[own], at[hit] - words.first[own]])
 
     earlier = F.first("doc").over(Window.partitionBy("h1", "h2").orderBy("doc"))
-    return (texts.mapInArrow(rows, "h1 long, h2 long, doc long, known boolean").withColumn("earlier", earlier)
-            .where("known OR earlier < doc").groupBy("doc").agg(F.collect_set("h1").alias("windows")))
+    return (texts.mapInArrow(lambda batches: map(_combined, gathered(likely(batches), axis=1)),
+                             "h1 long, h2 int, doc long, end int")
+            .withColumn("earlier", earlier).where("end IS NOT NULL OR earlier < doc").groupBy("doc").agg(
+                F.expr("collect_set(IF(end IS NULL, h1, NULL))").alias("windows"),
+                F.expr("collect_list(IF(end IS NULL, NULL, named_struct('row', h1, 'start', h2, 'end', end)))").alias("spans")))
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The elements of all lists, and the row each is in."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
 
 
 def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW,
@@ -167,23 +102,30 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("data"))
-    found = repeated_windows(texts.select("doc", "data"), size, cells)
+    texts = texts.withColumn("row", F.xxhash64("doc", "data"))
+    found = repeated_windows(texts.select("doc", "row", "data"), size, cells)
 
     def cut(batches):
         for batch in batches:
             words = Words(batch[1])
             at, own = window_hashes(words, size)
-            lists = batch[2]
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()).astype(np.uint64)
+            owner, windows = _flat(batch[3])
             hit = at[np.isin(mix(words.doc[at].astype(np.uint64), own),
-                             mix(owner, lists.flatten().to_numpy().view(np.uint64)))]
-            depth = np.bincount(hit, minlength=len(words.start) + size) - np.bincount(
-                hit + size, minlength=len(words.start) + size)
+                             mix(owner.astype(np.uint64), windows.to_numpy().view(np.uint64)))]
+            owner, spans = _flat(batch[4])
+            row, start, end = (field.to_numpy() for field in spans.flatten())
+            # Another text of the same id has spans of its own.
+            same = row == batch[2].to_numpy()[owner]
+            base = words.first[owner[same]]
+            depth = np.zeros(len(words.start) + size + 1, np.int64)
+            for begin_at, stop_at in ((hit, hit + size), (base + start[same], base + end[same] + size)):
+                np.add.at(depth, begin_at, 1)
+                np.add.at(depth, stop_at, -1)
             gone = np.cumsum(depth)[:len(words.start)] > 0
             yield pa.RecordBatch.from_arrays(
                 [batch[0], words.joined(~gone), pa.array(np.diff(words.first)),
                  pa.array(np.bincount(words.doc[gone], minlength=batch.num_rows))],
                 ["doc_id", "kept", "n_words", "n_removed"])
 
-    return texts.join(found, "doc", "left").select("doc_id", "data", "windows").mapInArrow(
+    return texts.join(found, "doc", "left").select("doc_id", "data", "row", "windows", "spans").mapInArrow(
         cut, "doc_id long, kept string, n_words long, n_removed long")
