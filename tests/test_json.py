@@ -84,10 +84,10 @@ def test_nested_values(spark):
 
 
 def test_patch(spark):
-    values = ['{"fff":"fff","extra":{"a":1},"currency":"USD"}', "[1]"]
-    rows = pl.patch(messages(spark, values), set_props={"fff1": "1234", "fff2": "1234", "currency": "CNY"},
-                    remove=["fff", "extra"]).orderBy("kafka_offset").collect()
-    assert json.loads(rows[0].patched) == {"fff1": "1234", "fff2": "1234", "currency": "CNY"}
+    values = ['{"note":"call first","extra":{"a":1},"currency":"USD"}', "[1]"]
+    rows = pl.patch(messages(spark, values), set_props={"channel": "shop", "depot": "07", "currency": "CNY"},
+                    remove=["note", "extra"]).orderBy("kafka_offset").collect()
+    assert json.loads(rows[0].patched) == {"channel": "shop", "depot": "07", "currency": "CNY"}
     assert rows[1].patched is None
 
 
@@ -120,11 +120,11 @@ def test_export_orders_json_round_trip(spark, data_root):
 
 
 def test_variant_conversions_respect_shape(spark):
-    df = spark.createDataFrame([({"fff": "fff"}, [1, 2])], "m map<string,string>, a array<int>")
+    df = spark.createDataFrame([({"colour": "red"}, [1, 2])], "m map<string,string>, a array<int>")
     row = df.select(F.to_json(J.as_variant_object(F.col("m"), df.schema["m"].dataType)).alias("o"),
                     J.as_variant_object(F.col("a"), df.schema["a"].dataType).isNull().alias("o_null"),
                     F.to_json(J.as_variant_array(F.col("a"), df.schema["a"].dataType)).alias("arr")).first()
-    assert json.loads(row.o) == {"fff": "fff"} and row.o_null and json.loads(row.arr) == [1, 2]
+    assert json.loads(row.o) == {"colour": "red"} and row.o_null and json.loads(row.arr) == [1, 2]
 
 
 @pytest.mark.parametrize("value,shape", [

@@ -32,7 +32,7 @@ CASES = [
     (lookup.request_total_replies, lookup.REQUEST_TOTAL_REPLIES_SQL, ("msg_value",)),
     (payloads.classify_payload_shapes, payloads.CLASSIFY_PAYLOAD_SHAPES_SQL, ()),
     (windows.order_request_window_join, windows.ORDER_REQUEST_WINDOW_JOIN_SQL, ()),
-    (windows.stream_table_join, windows.STREAM_TABLE_JOIN_SQL, ()),
+    (streams.stream_table_join, windows.STREAM_TABLE_JOIN_SQL, ()),
     (windows.order_total_at_request, windows.ORDER_TOTAL_AT_REQUEST_SQL, ()),
     (streams.order_stream_window_join, windows.ORDER_STREAM_WINDOW_JOIN_SQL, ()),
 ]

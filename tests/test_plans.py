@@ -20,7 +20,7 @@ JVM_ONLY = [
     payloads.extract_typed_fields, payloads.extract_nested_values, payloads.patch_payloads,
     payloads.export_orders_json, feed.feed_order_table, feed.request_feed_lookup,
     feed.order_total_replies, batch.format_amounts, batch.amount_user_lines, batch.running_sum_per_order,
-    windows.order_request_window_join, windows.browse_click_right_join, windows.stream_table_join,
+    windows.order_request_window_join, windows.browse_click_right_join,
 ]
 
 
@@ -48,7 +48,7 @@ def test_key_filter_reaches_the_scan(spark, data_root):
 
 
 @pytest.mark.parametrize("job", [feed.request_feed_lookup, feed.feed_order_table, feed.flatten_nested_requests,
-                                 payloads.extract_typed_fields, windows.stream_table_join],
+                                 payloads.extract_typed_fields],
                          ids=lambda j: j.__name__)
 def test_json_is_not_parsed_in_pushed_filters(spark, data_root, job):
     """Payloads are parsed once: no filter pushed below the parsing

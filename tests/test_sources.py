@@ -66,3 +66,23 @@ def test_streams_read_one_file_or_a_folder_of_parts(spark, sf001, tmp_path):
               .trigger(availableNow=True).start())
     single.awaitTermination()
     assert spark.table("single_file").count() == rows.count()
+
+
+def test_split_read_has_equal_ranges_of_clustered_ids(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.splits import read_split
+    folder = f"{tempfile.mkdtemp()}/t"
+    # Nine tenths of the ids lie close together; one row has none.
+    ids = spark.range(10_000).select(F.when(F.col("id") < 9000, F.col("id")).when(
+        F.col("id") > 9000, F.col("id") * 1_000_000).alias("row_id"), F.lit("x").alias("v"))
+    ids.coalesce(1).write.parquet(folder)
+    read = read_split(spark.read.parquet(folder), "row_id", 8)
+    assert sorted(r.row_id or -1 for r in read.collect()) == sorted(r.row_id or -1 for r in ids.collect())
+    tasks = read.groupBy(F.spark_partition_id()).agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi"),
+                                                     F.count("*").alias("n")).orderBy("lo").collect()
+    assert len(tasks) == 8 and all(a.hi < b.lo for a, b in zip(tasks, tasks[1:]))
+    assert max(t.n for t in tasks) < 1300
+    assert read_split(spark.read.parquet(folder).limit(0), "row_id", 8).count() == 0

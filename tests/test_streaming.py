@@ -92,14 +92,13 @@ def test_validate_works_on_streams(spark, topic_dir):
 
 
 @pytest.mark.parametrize("name", ["request_order_totals", "request_total_replies", "request_feed_lookup",
-                                  "order_request_window_join", "stream_table_join"])
+                                  "order_request_window_join"])
 def test_stream_jobs_equal_batch_jobs(spark, data_root, name):
     from tidewater.plans import feed, lookup, streams, windows
     batch_job = {"request_order_totals": lookup.request_order_totals,
                  "request_total_replies": lookup.request_total_replies,
                  "request_feed_lookup": feed.request_feed_lookup,
-                 "order_request_window_join": windows.order_request_window_join,
-                 "stream_table_join": windows.stream_table_join}[name]
+                 "order_request_window_join": windows.order_request_window_join}[name]
     data_dir = os.path.join(data_root, "sf0.001")
     streamed = getattr(streams, name)(spark, data_dir)
     batch = batch_job(spark, data_dir)
@@ -242,10 +241,62 @@ def test_published_replies_are_read_back_after_a_restart(spark, data_root):
 def test_running_totals_count_a_replayed_batch_once(spark, monkeypatch):
     """Batches are handed over by hand, one of them twice, over several
     gatherings of the totals."""
-    monkeypatch.setattr(jobs, "TOTALS_EVERY", 2)
+    monkeypatch.setattr(jobs, "MERGED", 2)
     out = tempfile.mkdtemp(prefix="replay-")
     write = jobs.running_totals(f"{out}/o", f"{out}/t")
     for i in [0, 1, 2, 2, 3, 4, 4, 5]:
         write(messages(spark, ['{"orderNo":"A","money":1}', '{"orderNo":"B%d","money":2}' % i]), i)
     got = {(r.batch_id, r.f0): r.f1 for r in spark.read.parquet(f"{out}/o").collect()}
     assert got == {**{(i, "A"): i + 1.0 for i in range(6)}, **{(i, f"B{i}"): 2.0 for i in range(6)}}
+
+
+def _arriving(spark, root, side, part, rows):
+    spark.createDataFrame(rows, "id int, k string").coalesce(1).write.parquet(os.path.join(root, side, part))
+
+
+def _join_arrivals(spark, root, size):
+    left, right = (spark.readStream.schema("id int, k string").option("recursiveFileLookup", "true")
+                   .parquet(os.path.join(root, side)) for side in "lr")
+    jobs.land(jobs.arrival_join_streams(left, right, "k", "k", size), f"{root}/o", f"{root}/c")
+
+
+def test_arrival_windows_keep_their_pairs(spark):
+    import time
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    for side in "lr":
+        _arriving(spark, root, side, "p0", [(0, "A"), (1, "B")])
+    _join_arrivals(spark, root, "2 seconds")
+    # Rows of another window meet neither side of the first.
+    time.sleep(2)
+    for side in "lr":
+        _arriving(spark, root, side, "p1", [(2, "A"), (3, None)])
+    _join_arrivals(spark, root, "2 seconds")
+    pairs = spark.read.parquet(f"{root}/o").collect()
+    assert sorted((p.l_id, p.r_id) for p in pairs) == [(0, 0), (1, 1), (2, 2)]
+    assert all(p.window_start <= p.l_arrived < p.window_end and p.window_start <= p.r_arrived < p.window_end for p in pairs)
+
+
+def test_a_repeated_batch_keeps_its_arrival_times(spark, topic_dir):
+    import time
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    seen = []
+
+    def write(batch, batch_id):
+        seen.append((batch_id, sorted(batch.select("kafka_offset", "arrived").collect())))
+        if len(seen) == 2:
+            raise RuntimeError("the job stops before the batch is committed")
+
+    stream = jobs.arrivals(_stream(spark, topic_dir))
+    with pytest.raises(Exception):
+        run_to_end(stream, lambda w: w.foreachBatch(write), f"{root}/c")
+    time.sleep(0.1)
+    run_to_end(stream, lambda w: w.foreachBatch(write), f"{root}/c")
+    assert seen[1] == seen[2] and len({str(times) for _, times in seen}) == 3
+
+
+def test_totals_of_earlier_batches_are_merged_by_level(monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED", 4)
+    for batch_id in range(200):
+        held = jobs._totals_before(batch_id)
+        covered = [b for level, i in held for b in range(i * 4 ** level, (i + 1) * 4 ** level)]
+        assert sorted(covered) == list(range(batch_id)) and len(held) <= 3 * 4

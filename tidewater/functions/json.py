@@ -173,12 +173,29 @@ def has_line_comment(text: Column) -> Column:
     return text.contains("//") & rest.contains("//")
 
 
+# Parts of a JSON text: strings (field names with their colon), brackets, other values.
+_PARTS = r'"(?:\\.|[^"\\])*+"\s*+:?|[{}\[\]]|[^\s,:{}\[\]"]++'
+
+
+def _written(raw: Column, key: str) -> Column:
+    """The text of field ``key`` of the object ``raw`` itself, where it is a
+    number.  The last of repeated fields counts; nested objects do not."""
+
+    def read(seen: Column, part: Column) -> Column:
+        depth = seen["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        named = part.endswith(":")
+        here = (seen["depth"] == 1) & seen["named"] & part.rlike("^-?[0-9]")
+        return F.struct(depth.alias("depth"), F.when(named, part.rlike(f'^"{key}"')).otherwise(seen["named"]).alias("named"),
+                        F.when(here, part).otherwise(seen["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("named"), F.lit(None).cast("string").alias("text"))
+    return F.aggregate(F.regexp_extract_all(raw, F.lit(_PARTS), F.lit(0)), start, read)["text"]
+
+
 def number_as_written(text: Column, raw: Column, key: str) -> Column:
     """A number field's ``text`` with the digits it has in the ``raw`` message,
     where a parser would rewrite them (``1e2``, ``2.50``, ``-0``)."""
-    written = F.regexp_extract(raw, rf'(?s).*"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
-    same = written.try_cast("double") == text.try_cast("double")
-    return F.when(text.rlike(r"[.eE]|\A-?0\z") & same, written).otherwise(text)
+    return F.when(text.rlike(r"[.eE]|\A-?0\z"), F.coalesce(_written(raw, key), text)).otherwise(text)
 
 
 def lenient_options(extra: dict[str, str] | None = None) -> dict[str, str]:

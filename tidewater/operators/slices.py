@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import numbering
+from tidewater.session import cut_lineage
 
 # Positions per block, and blocks listed at once when a slice is expanded.
 BLOCK = 256
@@ -99,26 +100,41 @@ def first_n_sums(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "
     return sliced.join(per_count, "_hi", "left").drop("_lo", "_hi")
 
 
-def _slice_totals(sliced: DataFrame, prefix: DataFrame) -> DataFrame:
-    """Per distinct slice and ``order_no``: ``total`` and ``lines``."""
+# Whether a block lies wholly inside the slice that it is listed for.
+_WHOLE = f"_block * {BLOCK} + 1 >= _lo AND (_block + 1) * {BLOCK} <= _hi"
+
+
+def _slice_totals(slices: DataFrame, prefix: DataFrame, on: tuple[str, ...] = ("_block",)) -> DataFrame:
+    """Per distinct slice and ``order_no``: ``total`` and ``lines``.  With
+    ``order_no`` in ``on``, slices name the one that they want."""
     rows = prefix.select("_block", "pos", "order_no", F.col("money").cast("double").alias("total"),
                          F.lit(1).cast("long").alias("lines"))
     sums = [F.sum("total").alias("total"), F.sum("lines").alias("lines")]
     per_block = rows.groupBy("_block", "order_no").agg(*sums)
-    blocks = _blocks(sliced.select("_lo", "_hi").distinct())
-    whole = (F.col("_block") * BLOCK + 1 >= F.col("_lo")) & ((F.col("_block") + 1) * BLOCK <= F.col("_hi"))
-    inside = blocks.where(whole).join(per_block, "_block")
-    ends = blocks.where(~whole).join(rows, "_block").where(F.col("pos").between(F.col("_lo"), F.col("_hi")))
+    blocks = _blocks(slices)
+    inside = blocks.where(_WHOLE).join(per_block, [*on])
+    ends = blocks.where(f"NOT ({_WHOLE})").join(rows, [*on]).where(F.col("pos").between(F.col("_lo"), F.col("_hi")))
     return inside.unionByName(ends.drop("pos")).groupBy("_lo", "_hi", "order_no").agg(*sums)
 
 
+def _slice_maxima(slices: DataFrame, prefix: DataFrame) -> DataFrame:
+    """The greatest ``order_no`` (binary order) of every slice that has any.
+    Blocks wholly inside a slice count with their own maximum."""
+    blocks = _blocks(slices)
+    per_block = prefix.groupBy("_block").agg(F.max("order_no").alias("order_no"))
+    inside = blocks.where(_WHOLE).join(per_block, "_block")
+    ends = (blocks.where(f"NOT ({_WHOLE})").join(prefix.select("_block", "pos", "order_no"), "_block")
+            .where(F.col("pos").between(F.col("_lo"), F.col("_hi"))).drop("pos"))
+    return inside.unionByName(ends).groupBy("_lo", "_hi").agg(F.max("order_no").alias("order_no"))
+
+
 def page_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                       off: str | None = "offset") -> DataFrame:
     """One row per request and distinct ``order_no`` in its page (positions
     ``off + 1 .. off + N``), with ``total`` (sum of money as double) and
     ``lines``."""
     sliced, prefix = _bounded(requests, orders, n, off)
-    return sliced.join(_slice_totals(sliced, prefix), ["_lo", "_hi"]).drop("_lo", "_hi")
+    return sliced.join(_slice_totals(sliced.select("_lo", "_hi").distinct(), prefix), ["_lo", "_hi"]).drop("_lo", "_hi")
 
 
 def first_n_order_totals(requests: DataFrame, orders: DataFrame | OrderTable,
@@ -132,9 +148,11 @@ def page_last_group_totals(requests: DataFrame, orders: DataFrame | OrderTable,
     """Each request whose page holds a non-NULL order number, with ``out``:
     the money total of the page's greatest order number (binary order).
 
-    The choice is made once per distinct page, before joining back, so no
-    per-request groups are built."""
+    The group is found once per distinct page, from the maxima of row blocks;
+    only rows of the order numbers found are then summed."""
     sliced, prefix = _bounded(requests, orders, n, off)
-    last = (_slice_totals(sliced, prefix).where(F.col("order_no").isNotNull())
-            .groupBy("_lo", "_hi").agg(F.max_by("total", "order_no").alias(out)))
-    return sliced.join(last, ["_lo", "_hi"]).drop("_lo", "_hi")
+    named = prefix.where(F.col("order_no").isNotNull())
+    last = cut_lineage(_slice_maxima(sliced.select("_lo", "_hi").distinct(), named))
+    wanted = named.join(last.select("order_no").distinct(), "order_no", "left_semi")
+    totals = _slice_totals(last, wanted, ("_block", "order_no")).select("_lo", "_hi", F.col("total").alias(out))
+    return sliced.join(totals, ["_lo", "_hi"]).drop("_lo", "_hi")

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as TX
-from tidewater.operators import joins as JN
 from tidewater.operators import slices
 from tidewater.operators.http import Transport
 from tidewater.operators.payloads import decode_orders
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import windows as window_plans
 from tidewater.session import cut_lineage, prepare, work_dir
+from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.messages import REPLY_TOPIC, read_topic
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs
@@ -44,11 +44,11 @@ def _read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the request topic with checkpoints, restart, and return the
-    landed rows: each message exactly once."""
+    """Decode the request topic on a one-second trigger, stop, continue from
+    the checkpoint, and return the landed rows: each message exactly once."""
     root = work_dir(spark, "resume_request_stream")
     jobs.land_decoded_requests(_stream(spark, data_dir, "request_msgs"), f"{root}/out",
-                               f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark))
+                               f"{root}/checkpoint", runs=RUNS, partitions=_slots(spark), live=True)
     return _read(spark, f"{root}/out").select(*jobs.ID, "request_id", "record_count", "msg_ts", "error")
 
 
@@ -248,14 +248,29 @@ def order_request_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request message on the stream joined to every order row of its
-    order number; the table stays joinable for the whole stream and the
-    bulk order's rows are salted across tasks."""
-    prepare(spark)
-    requests = window_plans.string_request_ids(
-        jobs.spread_stream(_stream(spark, data_dir, "request_msgs"), _slots(spark)))
-    orders = _orders(spark, data_dir)
-    joined = JN.salted_join(requests, orders, "request_id", "order_no", "row_id").select(
-        *jobs.ID, "request_id", "row_id", "money")
+    order number, with no window.  The table is stored by order number before
+    the stream starts, and a micro-batch reads only what its requests can match."""
+    requests = window_plans.string_request_ids(_stream(spark, data_dir, "request_msgs"))
     root = work_dir(spark, "stream_table_join")
-    jobs.land(joined, f"{root}/out", f"{root}/checkpoint", runs=RUNS)
+    orders = KeyedTable.write(_orders(spark, data_dir), "order_no", "row_id", f"{root}/orders")
+    jobs.look_up(requests, orders, "request_id", [*jobs.ID, "request_id", "row_id", "money"], f"{root}/out",
+                 f"{root}/checkpoint", runs=RUNS)
+    return _read(spark, f"{root}/out")
+
+
+def processing_time_window_join(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
+    """Order rows paired with request messages of the same order number that
+    arrive in the same 10-second window, both read as streams.
+
+    What pairs depends on when rows arrive: recorded tables arrive at once."""
+    orders = _stream(spark, data_dir, "order_rows").select("row_id", "order_no").where("order_no IS NOT NULL")
+    requests = window_plans.string_request_ids(_stream(spark, data_dir, "request_msgs"))
+    pairs = jobs.arrival_join_streams(orders, requests, "order_no", "request_id", size)
+    root = work_dir(spark, "processing_time_window_join")
+    jobs.land(pairs.select(
+        F.col("l_row_id").alias("row_id"), F.col("r_kafka_partition").alias("kafka_partition"),
+        F.col("r_kafka_offset").alias("kafka_offset"), F.col("l_arrived").alias("order_arrived"),
+        F.col("r_arrived").alias("request_arrived"), "window_start", "window_end",
+        F.col("l_order_no").alias("order_no"), F.col("r_request_id").alias("request_id"),
+        window_plans.render_pair("l_order_no", "r_request_id").alias("line")), f"{root}/out", f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/out")

@@ -2,8 +2,8 @@
 views, with results named and typed by position.
 
 A JDBC table scan is split into ``num_partitions`` ranges of a numeric
-column (the order table's ``row_id``), so each task reads one range in
-parallel.  Bounds come from a ``min``/``max`` query run at the database.
+column (the order table's ``row_id``) that hold equal numbers of rows, so each
+task reads one range in parallel.  The database works out where to cut.
 
 A query scan lets the database (or Spark SQL, for registered views) run the
 query; the result columns are then renamed and cast to a declared schema by
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.splits import range_conditions
+
 
 def declare(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rename and cast ``df``'s columns to ``schema`` by position."""
@@ -28,22 +30,15 @@ def declare(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: T.StructType,
                     split_column: str, num_partitions: int,
                     properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a whole table once, split on ranges of ``split_column``.
-
-    Range bounds are read from the database first; every row is read exactly
-    once whatever the bounds (the first and last ranges are open-ended).
-    """
-    props = dict(properties or {})
-    bounds = (spark.read.format("jdbc").options(url=url, **props)
-              .option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}")
-              .load().first())
-    lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
-    reader = spark.read.format("jdbc").options(url=url, dbtable=table, **props)
-    if lo is not None and hi is not None and hi > lo and num_partitions > 1:
-        reader = (reader.option("partitionColumn", split_column)
-                  .option("lowerBound", str(lo)).option("upperBound", str(hi + 1))
-                  .option("numPartitions", str(num_partitions)))
-    df = reader.load()
+    """Read a whole table once, split on ranges of ``split_column`` with equal
+    row counts; every row is read exactly once, also those without a value."""
+    props = {k: str(v) for k, v in (properties or {}).items()}
+    tiles = (f"SELECT MAX(id) AS cut FROM (SELECT {split_column} AS id, NTILE({num_partitions}) OVER "
+             f"(ORDER BY {split_column}) AS tile FROM {table} WHERE {split_column} IS NOT NULL) t GROUP BY tile")
+    ends = spark.read.format("jdbc").options(url=url, **props).option("query", tiles).load().collect()
+    # The last range is open.
+    cuts = sorted({int(r[0]) for r in ends})[:-1]
+    df = spark.read.jdbc(url, table, predicates=range_conditions(split_column, cuts), properties=props)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -23,6 +23,7 @@ from tidewater.operators.filtering import keep_where
 from tidewater.operators.numbering import running_per_key
 from tidewater.schemas import ORDER_FIELDS
 from tidewater.session import cut_lineage
+from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.messages import publish
 from tidewater.sources.tables import spread
 from tidewater.streaming.runner import batch_folder, run_to_end
@@ -45,11 +46,11 @@ def decode_request_stream(stream: DataFrame) -> DataFrame:
 
 
 def land_decoded_requests(stream: DataFrame, out: str, checkpoint: str, runs: int = 1,
-                          partitions: int | None = None) -> None:
+                          partitions: int | None = None, live: bool = False) -> None:
     """Write decoded requests to ``out`` with the file sink."""
     decoded = decode_request_stream(spread_stream(stream, partitions))
     run_to_end(decoded, lambda w: w.format("parquet").option("path", out).outputMode("append"),
-               checkpoint, runs)
+               checkpoint, runs, live)
 
 
 def land_requests(stream: DataFrame, accepted_out: str, rejected_out: str, checkpoint: str,
@@ -102,21 +103,42 @@ def order_amounts(stream: DataFrame, *keep: str) -> DataFrame:
     return keep_where(rows, F.col("f0").isNotNull())
 
 
-# Every so many micro-batches the totals of all keys are gathered in one folder.
-TOTALS_EVERY = 32
+# So many folders of totals are merged into one of the next level.
+MERGED = 32
+
+
+def _totals_folder(root: str, level: int, number: int) -> str:
+    return batch_folder(f"{root}/level={level}", number)
 
 
-def _totals_before(spark: SparkSession, folder: str, batch_id: int, since: int | None = None) -> DataFrame:
-    """Money per order number over all micro-batches before ``batch_id``."""
-    start = batch_id - batch_id % TOTALS_EVERY if since is None else since
-    parts = [batch_folder(folder, i) for i in range(start, batch_id)]
-    if start:
-        parts.append(batch_folder(f"{folder}/all", start))
+def _totals_before(batch_id: int) -> list[tuple[int, int]]:
+    """(level, number) of the folders that hold all micro-batches before
+    ``batch_id``: fewer than ``MERGED`` of each level."""
+    held, level = [], 0
+    while batch_id:
+        full = batch_id - batch_id % MERGED
+        held += [(level, i) for i in range(full, batch_id)]
+        batch_id, level = batch_id // MERGED, level + 1
+    return held
+
+
+def _read_totals(spark: SparkSession, root: str, folders: list[tuple[int, int]]) -> DataFrame:
     schema = "f0 string, earlier double"
-    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    paths = [_totals_folder(root, *own) for own in folders]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return rows.groupBy("f0").agg(F.sum("earlier").alias("earlier"))
 
 
+def _merge_totals(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Merge the folders of every level that ``batch_id`` finds full, so each
+    total is rewritten once per level instead of with every merge."""
+    level = 0
+    while batch_id and batch_id % MERGED == 0:
+        full = [(level, i) for i in range(batch_id - MERGED, batch_id)]
+        batch_id, level = batch_id // MERGED, level + 1
+        _read_totals(spark, root, full).write.mode("overwrite").parquet(_totals_folder(root, level, batch_id - 1))
+
+
 def running_totals(out: str, totals: str) -> Callable[[DataFrame, int], None]:
     """What to do with each micro-batch of the order topic to publish keyed
     running money totals: one output per message in ``out``, with its JSON
@@ -128,17 +150,16 @@ def running_totals(out: str, totals: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id and batch_id % TOTALS_EVERY == 0:
-            (_totals_before(spark, totals, batch_id, batch_id - TOTALS_EVERY)
-             .write.mode("overwrite").parquet(batch_folder(f"{totals}/all", batch_id)))
+        _merge_totals(spark, totals, batch_id)
         amounts = cut_lineage(order_amounts(spread(batch)))
         summed = running_per_key(amounts, "f0", ID, {"here": ("sum", "money")})
         f1 = F.coalesce("here", F.lit(0.0)) + F.coalesce("earlier", F.lit(0.0))
-        (summed.join(_totals_before(spark, totals, batch_id), "f0", "left").select(*ID, "f0", f1.alias("f1"))
+        earlier = _read_totals(spark, totals, _totals_before(batch_id))
+        (summed.join(earlier, "f0", "left").select(*ID, "f0", f1.alias("f1"))
          .withColumn("msg_value", TX.json_pair(F.col("f0"), F.col("f1")))
          .write.mode("overwrite").parquet(batch_folder(out, batch_id)))
         (amounts.groupBy("f0").agg(F.sum("money").alias("earlier"))
-         .write.mode("overwrite").parquet(batch_folder(totals, batch_id)))
+         .write.mode("overwrite").parquet(_totals_folder(totals, 0, batch_id)))
 
     return write
 
@@ -216,6 +237,22 @@ def land(rows: DataFrame, out: str, checkpoint: str, runs: int = 1) -> None:
                checkpoint, runs)
 
 
+def look_up(stream: DataFrame, table: KeyedTable, key: str, columns: list[str], out: str, checkpoint: str,
+            runs: int = 1) -> None:
+    """Join each micro-batch of ``stream`` to all rows of ``table`` that have
+    its ``key``, landing ``columns`` of the pairs in one folder per batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Read twice: for the keys it asks for, and for its rows.
+        asking = spread(batch).persist()
+        try:
+            table.join(asking, key).select(columns).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        finally:
+            asking.unpersist()
+
+    run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
+
+
 def window_join_streams(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                         left_time: str, right_time: str, size: str = "10 seconds",
                         delay: str = "1 hour") -> DataFrame:
@@ -241,6 +278,25 @@ def window_join_streams(left: DataFrame, right: DataFrame, left_key: str, right_
     return l.join(r, cond, "inner").drop("_lws")
 
 
+def arrivals(stream: DataFrame, time: str = "arrived") -> DataFrame:
+    """Stamp each row of ``stream`` with the time its micro-batch was planned.
+
+    Spark keeps that time in the checkpoint together with the offsets of the
+    batch, so a batch that runs again gives its rows the same stamps."""
+    return stream.withColumn(time, F.current_timestamp())
+
+
+def arrival_join_streams(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                         size: str = "10 seconds") -> DataFrame:
+    """Tumbling-window inner equi-join of two live streams by arrival time.
+
+    Output columns follow :func:`window_join_streams`, with ``l_arrived`` and
+    ``r_arrived``.  Nothing arrives late, so a window's state is dropped soon
+    after its end."""
+    return window_join_streams(arrivals(left), arrivals(right), left_key, right_key, "arrived", "arrived",
+                               size, delay=size)
+
+
 def window_join_table(stream: DataFrame, table: DataFrame, join, stream_time: str, table_time: str,
                       out: str, checkpoint: str, size_seconds: int = 10, runs: int = 1) -> None:
     """Join each micro-batch of ``stream`` to a static ``table`` with
@@ -255,14 +311,19 @@ def window_join_table(stream: DataFrame, table: DataFrame, join, stream_time: st
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min(stream_time).alias("lo"), F.max(stream_time).alias("hi")).first()
-        if span is None or span["lo"] is None:
-            rows = table.limit(0)
-        else:
-            lo = F.timestamp_seconds(F.floor(F.unix_seconds(F.lit(span["lo"])) / size_seconds) * size_seconds)
-            hi = F.timestamp_seconds((F.floor(F.unix_seconds(F.lit(span["hi"])) / size_seconds) + 1) * size_seconds)
-            rows = table.where((F.col(table_time) >= lo) & (F.col(table_time) < hi))
-        join(batch, rows).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        # Read twice: for its time span, and for its rows.
+        batch = batch.persist()
+        try:
+            span = batch.agg(F.min(stream_time).alias("lo"), F.max(stream_time).alias("hi")).first()
+            if span is None or span["lo"] is None:
+                rows = table.limit(0)
+            else:
+                lo = F.timestamp_seconds(F.floor(F.unix_seconds(F.lit(span["lo"])) / size_seconds) * size_seconds)
+                hi = F.timestamp_seconds((F.floor(F.unix_seconds(F.lit(span["hi"])) / size_seconds) + 1) * size_seconds)
+                rows = table.where((F.col(table_time) >= lo) & (F.col(table_time) < hi))
+            join(batch, rows).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        finally:
+            batch.unpersist()
 
     run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
 

@@ -37,12 +37,15 @@ def start(stream: DataFrame, configure: Callable[[DataStreamWriter], DataStreamW
 
 
 def run_to_end(stream: DataFrame, configure: Callable[[DataStreamWriter], DataStreamWriter],
-               checkpoint: str, runs: int = 1) -> None:
+               checkpoint: str, runs: int = 1, live: bool = False) -> None:
     """Run the query ``runs`` times against the same checkpoint, each run
     processing what is available and stopping; later runs resume from the
-    checkpoint."""
+    checkpoint.  ``live`` runs it on the one-second trigger of lasting jobs."""
     for _ in range(max(1, runs)):
-        query = start(stream, configure, checkpoint, until_caught_up=True)
+        query = start(stream, configure, checkpoint, until_caught_up=not live)
+        if live:
+            query.processAllAvailable()
+            query.stop()
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
