@@ -33,6 +33,7 @@ CASES = [
     (payloads.classify_payload_shapes, payloads.CLASSIFY_PAYLOAD_SHAPES_SQL, ()),
     (windows.order_request_window_join, windows.ORDER_REQUEST_WINDOW_JOIN_SQL, ()),
     (streams.stream_table_join, windows.STREAM_TABLE_JOIN_SQL, ()),
+    (windows.click_sources, windows.CLICK_SOURCES_SQL, ()),
     (windows.order_total_at_request, windows.ORDER_TOTAL_AT_REQUEST_SQL, ()),
     (streams.order_stream_window_join, windows.ORDER_STREAM_WINDOW_JOIN_SQL, ()),
 ]

@@ -19,7 +19,7 @@ from tidewater.operators import lines as LN
 from tidewater.operators import requests as rq
 from tidewater.operators.filtering import keep_where
 from tidewater.operators.numbering import running_per_key
-from tidewater.session import prepare, work_dir
+from tidewater.session import cut_lineage, prepare, work_dir
 from tidewater.sources.messages import REPLY_TOPIC, publish
 from tidewater.sources.tables import read_table, spread
 
@@ -190,19 +190,22 @@ def order_total_replies(spark: SparkSession, data_dir: str, bootstrap: str | Non
     return publish(messages, REPLY_TOPIC, f"{work_dir(spark, 'order_total_replies')}/topic", bootstrap)
 
 
-def _nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = spread(_table(spark, data_dir, "nested_request_msgs").select(*ID, "msg_value"))
-    parsed = msgs.withColumn("_obj", J.strict_object("msg_value"))
-    obj = F.col("_obj")
-    staged = parsed.select(*ID, "msg_value", "_obj",
-                           J.string_field(obj, "requestId").alias("request_id"),
-                           J.field(obj, "dataList").alias("_data"))
-    # A NULL or missing list gives no lines and is not a rejection.
+def decode_nested(messages: DataFrame, *keep: str) -> DataFrame:
+    """Nested request messages with their ``request_id`` (a JSON string, else
+    NULL), the ``items`` of their data list, and the ``reason`` why a message
+    gives none.  A NULL or missing list is no fault."""
+    staged = messages.withColumn("_obj", J.strict_object("msg_value"))
+    staged = staged.select(*ID, "msg_value", "_obj", *keep,
+                           J.string_field(F.col("_obj"), "requestId").alias("request_id"),
+                           J.field(F.col("_obj"), "dataList").alias("_data"))
     present = F.col("_data").isNotNull() & (J.kind(F.col("_data")) != "VOID")
-    listed = LN.with_items(staged, "_data", [*ID, "msg_value", "_obj", "request_id"], when=present)
-    return listed.select(*ID, "msg_value", "request_id", "items",
-                         F.when(F.col("_obj").isNull(), F.lit(LN.MALFORMED))
-                          .otherwise(F.col("reason")).alias("reason"))
+    listed = LN.with_items(staged, "_data", [*ID, "msg_value", "_obj", "request_id", *keep], when=present)
+    return listed.select(*ID, "msg_value", "request_id", *keep, "items",
+                         F.when(F.col("_obj").isNull(), F.lit(LN.MALFORMED)).otherwise(F.col("reason")).alias("reason"))
+
+
+def _nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_nested(spread(_table(spark, data_dir, "nested_request_msgs").select(*ID, "msg_value")))
 
 
 def flatten_nested_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +232,42 @@ def nested_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = flatten_nested_requests(spark, data_dir)
     return flat.groupBy(*ID, "request_id", "order_no").agg(
         F.sum(F.col("money").cast("double")).alias("total"), F.count(F.lit(1)).alias("lines"))
+
+
+def list_totals(rows: DataFrame, row: str) -> DataFrame:
+    """Money totals per order number over the ``items`` of each row (numbered
+    by ``row``), as a map in binary order of the order numbers.  Lines without
+    an order number are left out, and rows without lines have an empty map."""
+    lines = rows.select(row, F.explode_outer("items").alias("_item")).select(
+        row, *LN.line_fields(F.col("_item"), {"orderNo": "order_no"}))
+    per_order = keep_where(lines, F.col("order_no").isNotNull()).groupBy(row, "order_no").agg(
+        F.sum(F.col("money").cast("double")).alias("total"))
+    maps = per_order.groupBy(F.col(row).alias("_row")).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("order_no", "total")))).alias("totals"))
+    return rows.join(maps, F.col(row) == F.col("_row"), "left").drop("_row").withColumn(
+        "totals", F.coalesce("totals", empty_totals()))
+
+
+def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per URL of the feed, the order lines that each usable answer has more or
+    fewer times than the usable answer before it (``previous_id``).
+
+    Answers are paired through a running maximum in time order, so a URL that
+    is polled very often spreads over tasks; only their ids take part."""
+    responses = _table(spark, data_dir, "feed_responses")
+    lines = cut_lineage(feed_order_table(spark, data_dir).groupBy("response_id", *LINE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("change")))
+    usable = responses.select("response_id", "url", "fetched_at").join(
+        lines.select("response_id").distinct(), "response_id")
+    at = F.struct("fetched_at", "response_id")
+    # An answer looks back first, and then counts for those after it.
+    seen = usable.select("url", "fetched_at", "response_id", F.lit(0).alias("counts"), F.lit(None).cast(
+        "struct<fetched_at:timestamp,response_id:bigint>").alias("answer")).unionByName(
+        usable.select("url", "fetched_at", "response_id", F.lit(1).alias("counts"), at.alias("answer")))
+    pairs = running_per_key(seen, "url", ["fetched_at", "response_id", "counts"], {"before": ("max", "answer")})
+    pairs = cut_lineage(pairs.where("counts = 0").select("response_id", F.col("before.response_id").alias("previous_id"), "url"))
+    gone = lines.withColumnRenamed("response_id", "previous_id").withColumn("change", -F.col("change")).join(
+        pairs, "previous_id")
+    changed = lines.join(pairs, "response_id").unionByName(gone).groupBy(
+        "response_id", "previous_id", "url", *LINE_COLUMNS).agg(F.sum("change").alias("change"))
+    return changed.where("change != 0")

@@ -8,6 +8,8 @@ so where the service cannot be reached every row records the failure in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,19 @@ def polled_order_source(spark: SparkSession, data_dir: str, rounds: int = POLL_R
         F.col("poll_id").cast("int"), "row_id", "orderno", "money")
 
 
+def new_order_amounts(spark: SparkSession, find: Callable[[int], DataFrame], rounds: int,
+                      interval_seconds: int = polling.POLL_INTERVAL_SECONDS) -> DataFrame:
+    """Amounts of a growing order table, each with the polling round that first
+    found it.  ``find`` gives the table as it stands in a round.  Rows without
+    an order number are left out, and missing amounts read as zero."""
+    prepare(spark)
+    root = work_dir(spark, "new_order_amounts")
+    polling.poll_new_rows(spark, lambda number: ops.amounts(find(number)), "row_id", f"{root}/rounds",
+                          f"{root}/checkpoint", rounds, interval_seconds)
+    return ops.non_empty_keys(polling.read_rounds(spark, f"{root}/rounds"), "orderno").select(
+        F.col("poll_id").cast("int"), "row_id", "orderno", "money")
+
+
 def poll_endpoint_rounds(spark: SparkSession, data_dir: str, rounds: int = POLL_ROUNDS) -> DataFrame:
     """Each round re-reads the whole order table and re-emits every row."""
     orders = read_table(spark, data_dir, "order_rows")

@@ -10,20 +10,26 @@ it landed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as TX
+from tidewater.operators import lines as LN
+from tidewater.operators import requests as rq
 from tidewater.operators import slices
+from tidewater.operators.filtering import keep_where
 from tidewater.operators.http import Transport
 from tidewater.operators.payloads import decode_orders
 from tidewater.plans import feed as feed_plans
 from tidewater.plans import windows as window_plans
 from tidewater.session import cut_lineage, prepare, work_dir
 from tidewater.sources.keyed import KeyedTable
-from tidewater.sources.messages import REPLY_TOPIC, read_topic
-from tidewater.sources.tables import read_table, stream_table
+from tidewater.sources.messages import REPLY_TOPIC, Sender, folder_sender, once, publish, read_topic
+from tidewater.sources.tables import read_table, spread, stream_table
 from tidewater.streaming import jobs
+from tidewater.streaming.runner import batch_folder, run_to_end, run_until_done
 
 # Runs of each job against one checkpoint: a first run and one restart.
 RUNS = 2
@@ -180,17 +186,70 @@ def request_feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(spark, data_dir, "request_feed_lookup", answer)
 
 
-def request_feed_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
-    """The main lookup job in full: each accepted message is answered with the
-    money sum of the order lines that the feed returns for it (NULL when no
-    line has money or the call failed), published to the reply topic."""
+def _feed_reply(spark: SparkSession, data_dir: str):
+    """What answers accepted requests with the money sum of their feed lines."""
     answers = cut_lineage(feed_plans.money_per_url(read_table(spark, data_dir, "feed_responses")))
 
     def answer(accepted: DataFrame) -> DataFrame:
         asked = accepted.withColumn("url", TX.feed_url(F.col("record_count")))
         return _replies(asked.join(answers, "url", "left"), "total")
 
-    return _answer(spark, data_dir, "request_feed_replies", answer, REPLY_TOPIC, bootstrap)
+    return answer
+
+
+def request_feed_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
+    """The main lookup job in full: each accepted message is answered with the
+    money sum of the order lines that the feed returns for it (NULL when no
+    line has money or the call failed), published to the reply topic."""
+    return _answer(spark, data_dir, "request_feed_replies", _feed_reply(spark, data_dir), REPLY_TOPIC, bootstrap)
+
+
+def exactly_once_replies(spark: SparkSession, data_dir: str, through: Callable[[Sender], Sender] = lambda send: send,
+                         attempts: int = 5) -> DataFrame:
+    """The replies of :func:`request_feed_replies` as a reader of their topic
+    ends up with them: each once, with the ``copies`` that the topic holds.
+
+    A batch whose sending fails is sent again as a whole, which repeats what had
+    arrived.  Replies name their request message, and the reader drops those it
+    has seen.  ``through`` can wrap the sender, for example in one that fails."""
+    root = work_dir(spark, "exactly_once_replies")
+    topic, answer = f"{root}/topic", _feed_reply(spark, data_dir)
+    send, requests = through(folder_sender(topic)), _stream(spark, data_dir, "request_msgs")
+    run_until_done(lambda: jobs.answer_requests(requests, answer, f"{root}/answers", f"{root}/rejected", f"{root}/checkpoint",
+                                                runs=RUNS, topic=REPLY_TOPIC, send=send), attempts)
+    sent = spark.read.parquet(topic)
+    jobs.land(once(spark.readStream.schema(sent.schema).parquet(topic)), f"{root}/read", f"{root}/reader", runs=RUNS)
+    copies = sent.groupBy(*jobs.ID).agg(F.count(F.lit(1)).alias("copies"))
+    return read_topic(_read(spark, f"{root}/read")).join(copies, jobs.ID).select(
+        *jobs.ID, "msg_key", "f0", "f1", "msg_value", "copies")
+
+
+def nested_request_replies(spark: SparkSession, data_dir: str, bootstrap: str | None = None) -> DataFrame:
+    """Answer each bundled request on the stream with the money per order number
+    of its own list, as a map and as text, published to the reply topic.
+
+    ``f2`` is the time in milliseconds from the start of a reply's micro-batch
+    until the reply was made.  Malformed messages, those without a text id and
+    those whose list is no list of objects are kept with the reason."""
+    root = work_dir(spark, "nested_request_replies")
+    clock = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = feed_plans.decode_nested(spread(batch), "arrived").withColumn("row", F.monotonically_increasing_id())
+        fault = F.when(F.col("reason") != LN.EMPTY, F.col("reason")).when(F.col("request_id").isNull(), rq.MISSING_ID)
+        checked = cut_lineage(decoded.withColumn("reason", fault))
+        totals = feed_plans.list_totals(keep_where(checked, F.col("reason").isNull()), "row")
+        timed = totals.select(*jobs.ID, F.col("request_id").alias("msg_key"), F.col("request_id").alias("f0"), "totals",
+                              TX.map_text(F.col("totals")).alias("f1"),
+                              F.greatest(clock - F.unix_millis("arrived"), F.lit(0).cast("long")).alias("f2"))
+        replies = timed.withColumn("msg_value", F.to_json(F.struct("f0", "f1", "f2")))
+        publish(replies, REPLY_TOPIC, batch_folder(f"{root}/answers", batch_id), bootstrap)
+        (keep_where(checked, F.col("reason").isNotNull()).select(*jobs.ID, "msg_value", "reason")
+         .write.mode("overwrite").parquet(batch_folder(f"{root}/rejected", batch_id)))
+
+    run_to_end(jobs.arrivals(_stream(spark, data_dir, "nested_request_msgs")), lambda w: w.foreachBatch(write),
+               f"{root}/checkpoint", RUNS)
+    return read_topic(_read(spark, f"{root}/answers"))
 
 
 def live_request_lookup(spark: SparkSession, data_dir: str, service: Transport | None = None) -> DataFrame:

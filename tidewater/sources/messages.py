@@ -9,6 +9,8 @@ on files landed from one, and on recorded tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,19 +67,52 @@ def write_kafka(df: DataFrame, bootstrap: str, **options: str) -> None:
     writer.save()
 
 
-def publish(df: DataFrame, topic: str, folder: str, bootstrap: str | None = None) -> DataFrame:
+# Sends a frame of messages: ``topic, key, value`` and the columns that tell where they come from.
+Sender = Callable[[DataFrame], None]
+
+# What a reply names its request message by.
+SOURCE = ["kafka_partition", "kafka_offset"]
+
+
+def kafka_sender(bootstrap: str) -> Sender:
+    """Sends messages to Kafka.  Headers name the message that each one
+    answers, so a reader can tell a repeated reply from another one."""
+
+    def send(messages: DataFrame) -> None:
+        named = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+                 for c in SOURCE if c in messages.columns]
+        headers = [F.array(*named).alias("headers")] if named else []
+        write_kafka(messages.select("topic", "key", "value", *headers), bootstrap, includeHeaders="true")
+
+    return send
+
+
+def folder_sender(folder: str) -> Sender:
+    """Sends messages to a topic that is a folder of files."""
+    return lambda messages: messages.write.mode("append").parquet(folder)
+
+
+def once(messages: DataFrame) -> DataFrame:
+    """A topic's stream without repeated messages.  What has been seen is kept
+    in the query's checkpoint, so it also holds after a restart."""
+    return messages.dropDuplicates(SOURCE)
+
+
+def publish(df: DataFrame, topic: str, folder: str, bootstrap: str | None = None,
+            send: Sender | None = None) -> DataFrame:
     """Publish the messages of ``df`` (``msg_key, msg_value`` and any columns
     that tell where they come from) to ``topic``, and return them as written.
 
     They are written to ``folder`` as ``topic, key, value`` and the other
     columns, replacing what an interrupted attempt left there.  With a broker
-    (``bootstrap``) they are then sent to Kafka from that folder, so a repeated
-    attempt sends the same values."""
+    (``bootstrap``) or another way to ``send`` them they are then sent from that
+    folder, so a repeated attempt sends the same values."""
     named = df.withColumnsRenamed({"msg_key": "key", "msg_value": "value"}).withColumn("topic", F.lit(topic))
     named.write.mode("overwrite").parquet(folder)
     written = df.sparkSession.read.schema(named.schema).parquet(folder)
-    if bootstrap:
-        write_kafka(written.select("topic", "key", "value"), bootstrap)
+    send = send or (kafka_sender(bootstrap) if bootstrap else None)
+    if send:
+        send(written)
     return read_topic(written)
 
 

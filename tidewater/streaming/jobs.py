@@ -24,7 +24,7 @@ from tidewater.operators.numbering import running_per_key
 from tidewater.schemas import ORDER_FIELDS
 from tidewater.session import cut_lineage
 from tidewater.sources.keyed import KeyedTable
-from tidewater.sources.messages import publish
+from tidewater.sources.messages import Sender, publish
 from tidewater.sources.tables import spread
 from tidewater.streaming.runner import batch_folder, run_to_end
 
@@ -202,7 +202,8 @@ def deliver_stream(stream: DataFrame, url: str, body: str, responses_out: str, c
 
 
 def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: str, checkpoint: str,
-                    runs: int = 1, topic: str | None = None, bootstrap: str | None = None) -> None:
+                    runs: int = 1, topic: str | None = None, bootstrap: str | None = None,
+                    send: Sender | None = None) -> None:
     """Validate each micro-batch of the request topic once, write
     ``answer(accepted)`` to ``answers_out`` and the rejected messages (raw
     value and reason) to ``rejected_out``, one folder per batch.
@@ -220,7 +221,7 @@ def answer_requests(stream: DataFrame, answer, answers_out: str, rejected_out: s
         try:
             accepted = keep_where(checked, "accepted").select(*ID, "request_id", "record_count", "msg_ts")
             if topic:
-                publish(answer(accepted), topic, batch_folder(answers_out, batch_id), bootstrap)
+                publish(answer(accepted), topic, batch_folder(answers_out, batch_id), bootstrap, send)
             else:
                 answer(accepted).write.mode("overwrite").parquet(batch_folder(answers_out, batch_id))
             (keep_where(checked, "NOT accepted").select(*ID, "msg_value", "reason")

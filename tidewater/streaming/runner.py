@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -51,6 +52,17 @@ def run_to_end(stream: DataFrame, configure: Callable[[DataStreamWriter], DataSt
             raise RuntimeError(str(query.exception()))
 
 
+def run_until_done(run: Callable[[], None], attempts: int) -> None:
+    """Call ``run``, which continues from a checkpoint, again after a failure,
+    up to ``attempts`` times in all."""
+    for left in reversed(range(attempts)):
+        try:
+            return run()
+        except StreamingQueryException:
+            if not left:
+                raise
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder a micro-batch writes; rewriting it on replay is harmless."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
