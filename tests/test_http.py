@@ -7,6 +7,7 @@ import urllib.error
 
 from tidewater.operators import http as H
 from tidewater.functions import text as TX
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -168,3 +169,38 @@ def test_connections_are_kept_and_replaced_when_closed(monkeypatch):
     got = [H.pooled_transport("GET", f"http://kept.invalid/a?n={i}", {}, None, 1.0)[1] for i in range(5)]
     assert got == [f"/a?n={i}".encode() for i in range(5)]
     assert [c.calls for c in opened] == [3, 3, 1]
+
+
+def test_a_delivery_cut_short_sends_only_the_rest(spark, monkeypatch):
+    """The job is stopped after some calls; each task notes ten at a time."""
+    import tempfile
+    root = tempfile.mkdtemp(prefix="sent-")
+
+    def recording(log, dies_at=None):
+        def send(method, url, headers, body, timeout):
+            if dies_at and headers["Idempotency-Key"] == dies_at:
+                # Not an Exception, which the row would record.
+                raise SystemExit("the worker dies")
+            with open(f"{root}/{log}", "a") as out:
+                out.write(headers["Idempotency-Key"] + "\n")
+            return 201, b"ok " + body, []
+        return send
+
+    def calls(log):
+        with open(f"{root}/{log}") as lines:
+            return lines.read().split()
+
+    monkeypatch.setattr(H, "CALLS_PER_NOTE", 10)
+    monkeypatch.setattr(H, "DELIVERY_PARTS", 4)
+    rows = spark.range(400).selectExpr("id", "cast(id AS string) AS call", "'http://x.invalid/' AS url", "concat('b', id) AS text")
+    with pytest.raises(Exception):
+        H.deliver_rows(rows, "call", "url", f"{root}/ledger", body="text", transport=recording("first", "200"), at_once=1)
+    sent = H.deliver_rows(rows, "call", "url", f"{root}/ledger", body="text", transport=recording("second"), at_once=1)
+    assert sorted(map(tuple, sent.select("id", "status", "body", "error").collect())) == [
+        (i, 201, f"ok b{i}", None) for i in range(400)]
+    first, second = calls("first"), calls("second")
+    assert set(first) | set(second) == {str(i) for i in range(400)} and len(second) == len(set(second)) < 400
+    # Only calls that were open, or not noted yet, are repeated.
+    assert len(set(first) & set(second)) < 4 * 10
+    again = H.deliver_rows(rows, "call", "url", f"{root}/ledger", body="text", transport=recording("third"))
+    assert again.count() == 400 and not os.path.exists(f"{root}/third")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import http.client
 import threading
+import uuid
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -21,7 +22,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +112,13 @@ def _call(transport: Transport, timeout: float, method: str, url: str | None, he
         return None, None, f"{type(exc).__name__}: {exc}", None
 
 
+def _at_once(spark: SparkSession) -> int:
+    """Calls that a task may have open."""
+    sc = spark.sparkContext
+    tasks = int(sc.getConf().get("spark.executor.cores", str(sc.defaultParallelism)))
+    return max(1, min(CALLS_PER_TASK, CALLS_PER_EXECUTOR // tasks))
+
+
 def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = None,
               headers: dict[str, str] | None = None, charset: str = "utf-8",
               transport: Transport | None = None, timeout: float = DEFAULT_TIMEOUT,
@@ -124,9 +136,7 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
     fields = [f for f in RESPONSE_FIELDS if keep_headers or f.name != "headers"]
     out_cols = [c for c in in_cols if c not in {f.name for f in fields}]
     schema = T.StructType([df.schema[c] for c in out_cols] + fields)
-    sc = df.sparkSession.sparkContext
-    tasks = int(sc.getConf().get("spark.executor.cores", str(sc.defaultParallelism)))
-    at_once = max(1, min(CALLS_PER_TASK, CALLS_PER_EXECUTOR // tasks))
+    at_once = _at_once(df.sparkSession)
     body_col = body
     key_col = idempotency_key
 
@@ -153,6 +163,63 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
     return df.mapInPandas(run, schema)
 
 
+# Rows that a delivery is dealt into by their call id, and calls noted in one file.
+DELIVERY_PARTS = 64
+CALLS_PER_NOTE = 256
+_NOTE = T.StructType([T.StructField("call_id", T.StringType()), *RESPONSE_FIELDS[:3]])
+
+
+def deliver_rows(df: DataFrame, call_id: str, url: str, ledger: str, method: str = "POST", body: str | None = None,
+                 headers: dict[str, str] | None = None, charset: str = "utf-8", transport: Transport | None = None,
+                 timeout: float = DEFAULT_TIMEOUT, at_once: int | None = None) -> DataFrame:
+    """Send each row once, also if the delivery is cut short and started again.
+
+    ``ledger`` is a shared folder that belongs to this delivery.  Tasks note
+    answers there as they come.  A task that runs again, in this job or in a later
+    one, reads the notes of its rows first and sends only the others, so at most
+    the calls after its last note (``CALLS_PER_NOTE``) are repeated.  Requests also
+    carry ``call_id`` (a text column, unique) as ``Idempotency-Key``.  A call that
+    failed is noted with its ``error`` and not repeated.
+
+    Returns the rows with ``status``, ``body`` and ``error``."""
+    send, fixed = transport or pooled_transport, dict(headers or {})
+    at_once = at_once or _at_once(df.sparkSession)
+    store, root = fs.FileSystem.from_uri(ledger)
+    store.create_dir(root)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(ledger)
+        part = f"{TaskContext.get().partitionId():05d}-"
+        notes = [f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith(part)]
+        done = {i for path in notes for i in pq.read_table(path, filesystem=store, columns=["call_id"])[0].to_pylist()}
+
+        def send_row(row):
+            own_id, own_url, own_body = row
+            payload = own_body.encode(charset) if isinstance(own_body, str) else None
+            return own_id, *_call(send, timeout, method, own_url, {**fixed, "Idempotency-Key": own_id}, payload, charset)[:3]
+
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in batches:
+                rest = pdf[~pdf["call_id"].isin(done)]
+                for at in range(0, len(rest), CALLS_PER_NOTE):
+                    answers = pool.map(send_row, rest[at:at + CALLS_PER_NOTE].itertuples(index=False))
+                    columns = [pa.array(c, t) for c, t in zip(zip(*answers), (pa.string(), pa.int32(), pa.string(), pa.string()))]
+                    # Under a hidden name until it is whole.
+                    name = f"{part}{uuid.uuid4().hex}.parquet"
+                    with store.open_output_stream(f"{root}/.{name}") as out:
+                        pq.write_table(pa.table(columns, _NOTE.names), out)
+                    store.move(f"{root}/.{name}", f"{root}/{name}")
+            yield pd.DataFrame({"calls": [len(done)]})
+
+    calls = df.select(F.col(call_id).alias("call_id"), F.col(url), F.col(body) if body else F.lit(None).cast("string"))
+    calls.repartition(DELIVERY_PARTS, "call_id").mapInPandas(run, "calls long").agg(F.count("calls")).collect()
+    noted = df.sparkSession.read.schema(_NOTE).parquet(ledger)
+    # A task may have run twice at a time.
+    answers = noted.groupBy(F.col("call_id").alias("_id")).agg(F.first(F.struct(*_NOTE.names[1:])).alias("_answer"))
+    kept = df.drop(*_NOTE.names[1:])
+    return kept.join(answers, F.col(call_id) == F.col("_id"), "left").select(*kept.columns, "_answer.*")
+
+
 def fetch_distinct(df: DataFrame, url: str, headers: dict[str, str] | None = None,
                    charset: str = "utf-8", transport: Transport | None = None,
                    timeout: float = DEFAULT_TIMEOUT, keep_headers: bool = False,

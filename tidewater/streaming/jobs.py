@@ -189,14 +189,13 @@ def deliver_stream(stream: DataFrame, url: str, body: str, responses_out: str, c
                    headers: dict[str, str] | None = None, method: str = "POST", runs: int = 1,
                    transport=None) -> None:
     """Deliver each row of a stream as an HTTP request whose body is the
-    ``body`` column, keeping every response (one folder per batch).  A
-    replayed batch is delivered again, so receivers should treat the
-    (kafka_partition, kafka_offset) carried in the row as an idempotency
-    key."""
+    ``body`` column, keeping every response (one folder per batch).  A batch
+    that runs again sends only the rows whose answers it has not noted yet."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        sent = H.call_rows(batch.withColumn("_url", F.lit(url)), "_url", method, body, headers,
-                           transport=transport)
-        sent.drop("_url").write.mode("overwrite").parquet(batch_folder(responses_out, batch_id))
+        calls = batch.withColumn("_url", F.lit(url)).withColumn("_call", F.concat_ws("-", *ID))
+        sent = H.deliver_rows(calls, "_call", "_url", batch_folder(f"{checkpoint.rstrip('/')}_sent", batch_id), method, body,
+                              headers, transport=transport)
+        sent.drop("_url", "_call").write.mode("overwrite").parquet(batch_folder(responses_out, batch_id))
 
     run_to_end(stream, lambda w: w.foreachBatch(write), checkpoint, runs)
 
