@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 
 from tidewater.llm import pieces
+from tidewater.llm.memory import WordMemory
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 # Invented texts, some of them odd on purpose.
@@ -50,7 +51,7 @@ def test_unigram_models_take_the_best_path(serialized):
 
 
 def test_memory_of_words_starts_afresh(serialized, monkeypatch):
-    monkeypatch.setattr(pieces, "MEMORY", 3)
+    monkeypatch.setattr(pieces, "WordMemory", lambda: WordMemory(half=3))
     model = pieces.PieceModel(serialized)
     texts = ["one two three four", "five six", "one six"]
     first = [model.encode([t])[0] for t in texts]

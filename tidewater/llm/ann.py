@@ -6,6 +6,8 @@ sample can fill, a node splits at the projection of its ancestor's sample
 mean, so trees grow with the table while the model stays small.  A query walks
 all trees through one priority queue, nearest regions first, until it has
 visited a given share of all leaves; the vectors there are compared exactly.
+That happens in rounds: the score a neighbour must reach is known from the
+nearest leaves, so the many others send little.
 Vectors of each length have a forest of their own.
 """
 
@@ -27,6 +29,8 @@ TREES = 6
 # less and less as the table grows.
 VISITED = 0.12
 LEAST_VISITED = 24
+# Each round visits so many times the leaves of the one before; the first, the least.
+GROWTH = 3
 # Vectors that a leaf holds on average.
 LEAF = 128
 # Vectors that the trees are fitted on, at most, and the sample that a split needs.
@@ -80,11 +84,15 @@ class Forest:
                 out[:, tree] = node * 2 + (seen[:, level] > self._cut(tree, level, node))
         return out
 
+    def visits(self, visited: float) -> int:
+        """Leaves that are a share ``visited`` of all."""
+        return max(LEAST_VISITED, int(visited * (self.trees << self.depth)))
+
     def search(self, vector: np.ndarray, visited: float) -> list[tuple[int, int]]:
         """(tree, leaf) of the leaves nearest to one vector.  The queue is shared
         by all trees and ordered by the squared distance to a leaf's region."""
         seen = self.directions @ vector
-        visits = max(LEAST_VISITED, int(visited * (self.trees << self.depth)))
+        visits = self.visits(visited)
         queue = [(0.0, tree, 0, 1) for tree in range(self.trees)]
         found = []
         while queue and len(found) < visits:
@@ -114,8 +122,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _compare(k: int):
-    """Cosine of the queries of each row with the vectors of its block; the
-    ``k`` nearest of every query come out."""
+    """Cosine of the queries of each row with the vectors of its block; those of
+    the ``k`` nearest come out that reach the query's ``least`` score."""
     names = ["query", "near", "score"]
 
     def run(batches):
@@ -126,6 +134,7 @@ def _compare(k: int):
                 score = q @ v.T / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(v, axis=1))
                 # Equal scores at the edge all stay, for the id to decide.
                 edge = -np.partition(-score, k - 1, axis=1)[:, k - 1] if len(v) > k else np.full(len(q), -2.0)
+                edge = np.maximum(edge, asked.field(2).to_numpy())
                 row, column = np.nonzero(score >= edge[:, None])
                 yield pa.RecordBatch.from_arrays([asked.field(0).take(pa.array(row)), members.field(0).take(
                     pa.array(column)), pa.array(score[row, column])], names)
@@ -133,13 +142,13 @@ def _compare(k: int):
     return run
 
 
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Gather ``id, vector`` by tree and leaf, at most about ``BLOCK`` at a time."""
+def _blocks(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Gather ``id, vector`` and ``columns`` by tree and leaf, at most about ``BLOCK`` at a time."""
     leaf = ["tree", "leaf"]
     crowded = rows.groupBy(leaf).count().where(F.col("count") > BLOCK)
     piece = F.pmod(F.xxhash64("id"), F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)))
     return (rows.join(crowded, leaf, "left").groupBy(*leaf, piece.alias("piece"))
-            .agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("piece"))
+            .agg(F.collect_list(F.struct("id", "vector", *columns)).alias(name)).drop("piece"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -196,23 +205,32 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     def searched(batches):
         for batch in batches:
             for length, own in _by_length(batch):
-                found = [(i, length * TREES + tree, leaf) for i, vector in enumerate(_unit(_matrix(own[1])))
-                         for tree, leaf in forests.value[length].search(vector, visited)]
-                row, tree, leaf = (pa.array(c, pa.int64()) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([own[0].take(row), own[1].take(row), tree, leaf],
-                                                 ["id", "vector", "tree", "leaf"])
+                found = [(i, length * TREES + tree, leaf, visit) for i, vector in enumerate(_unit(_matrix(own[1])))
+                         for visit, (tree, leaf) in enumerate(forests.value[length].search(vector, visited))]
+                row, *place = (pa.array(c, pa.int64()) for c in zip(*found))
+                yield pa.RecordBatch.from_arrays([own[0].take(row), own[1].take(row), *place],
+                                                 ["id", "vector", "tree", "leaf", "visit"])
 
     schema = "id long, vector array<double>, tree long, leaf long"
     keys = ["v1", "v2"]
     queries = rows.where("asks").select(F.col("id").alias("query_id"), *keys).join(
         index.select(*keys, F.col("id").alias("query")), keys).select("query_id", "query")
     asked = index.join(queries.select(F.col("query").alias("id")).distinct(), "id", "left_semi").select("id", "vector")
-    blocks = _blocks(index.select("id", "vector").mapInArrow(placed, schema), "members")
-    pairs = (_blocks(asked.mapInArrow(searched, schema), "queries").join(blocks, ["tree", "leaf"])
-             .select("queries", "members").mapInArrow(_compare(k + 1), "query long, near long, score double")
-             .groupBy("query", "near").agg(F.max("score").alias("score")))
+    blocks = land(_blocks(index.select("id", "vector").mapInArrow(placed, schema), "members"), "neighbours")
+    visits = land(asked.mapInArrow(searched, f"{schema}, visit long"), "neighbours")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "near")
-    near = (pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    near = spark.createDataFrame([], "query long, near long, score double, place int")
+    first, stop = 0, LEAST_VISITED
+    while first < max((f.visits(visited) for f in forests.value.values()), default=0):
+        # Who has found k + 1 wants no worse ones.
+        reached = near.where(F.col("place") == k + 1).select(F.col("query").alias("id"), F.col("score").alias("least"))
+        now = visits.where(F.col("visit").between(first, stop - 1)).join(reached, "id", "left").fillna(-2.0, "least")
+        pairs = (_blocks(now, "queries", "least").join(blocks, ["tree", "leaf"]).select("queries", "members")
+                 .mapInArrow(_compare(k + 1), "query long, near long, score double").union(near.drop("place"))
+                 .groupBy("query", "near").agg(F.max("score").alias("score")))
+        near = land(pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1), "neighbours")
+        first, stop = stop, stop + GROWTH * (stop - first)
+    near = (near
             .join(index.select(F.col("id").alias("near"), "ids"), "near"))
     ranked = (queries.join(near, "query").select("query_id", "score", F.explode("ids").alias("vec_id"))
               .where("vec_id != query_id").withColumn("rank", F.row_number().over(

@@ -5,11 +5,11 @@ order of the phrases' first words and one in order of their last words.  Both
 are merged in lockstep with the counts of the next shorter phrases, which
 gives the counts on both sides of every cut, and those of longer phrases.
 
-A phrase is only as frequent as the two phrases one word shorter in it, so
-each pass over the texts counts only phrases whose parts were frequent.  Pairs
-of words, the most numerous, also go through a count-min sketch first.  Tasks
-know both from tables of bits of fixed size: where they are full, more phrases
-are counted and the result stays the same.
+A phrase is only as frequent as the two phrases one word shorter in it, so the
+texts are written once as the stretches of their frequent words, and each pass
+over these counts only phrases whose parts were frequent and which a count-min
+sketch takes for frequent.  Tasks know both from tables of bits of fixed size:
+where they are full, more phrases are counted and the result stays the same.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidewater.llm.sketch import frequent_cells, in_cells
+from tidewater.llm.sketch import COMBINE, frequent_cells, gathered, in_cells
 from tidewater.llm.storage import begin, land
 from tidewater.llm.words import Words, mix
 
@@ -39,50 +39,81 @@ _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS,
                            b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_BREAKS))
 
 
-def _keys(batch: pa.RecordBatch, size: int):
-    """The words of ``lang, data``; for every word, the hash of the ``size - 1``
-    and of the ``size`` words from there on, with their language; and whether
-    no break cuts the latter."""
+def _salt(lang: str) -> np.uint64:
+    return np.uint64(xxh64_intdigest(lang))
+
+
+def _hashed(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of ``lang, data``, their hashes, and those with their language."""
     words = Words(batch[1], b" \n", _LETTERS)
     langs = batch[0].dictionary_encode()
-    salts = np.array([xxh64_intdigest(name) for name in langs.dictionary.to_pylist()] or [0], np.uint64)
+    salts = np.array([_salt(name) for name in langs.dictionary.to_pylist()] or [0], np.uint64)
     own = words.hashes()
-    shorter, key = own, mix(salts[langs.indices.to_numpy()[words.doc]], own)
-    for more in range(1, size):
-        shorter, key = key, mix(key[:-1], own[more:])
-    piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + words.doc
-    return words, shorter, key, piece[:len(key)] == piece[size - 1:][:len(key)]
+    return words, own, mix(salts[langs.indices.to_numpy()[words.doc]], own)
 
 
 def _word_counts(batches):
     for batch in batches:
-        words, _, key, _ = _keys(batch, 1)
+        words, _, key = _hashed(batch)
         key, first, count = np.unique(key, return_index=True, return_counts=True)
         text = [words.data[s:e].tobytes().decode() for s, e in zip(words.start[first].tolist(), words.end[first].tolist())]
         yield pa.RecordBatch.from_arrays([batch[0].take(pa.array(words.doc[first])), pa.array(text, pa.string()),
                                           pa.array(key.view(np.int64)), pa.array(count)], ["lang", "phrase", "key", "a"])
 
 
-def _likely(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the phrases of ``size`` words whose two parts one word shorter
-    are in the ``frequent`` table: of the first part, the second, and the phrase."""
-    _, shorter, key, whole = _keys(batch, size)
-    known = in_cells(shorter, frequent)
-    at = np.flatnonzero(whole & known[:len(key)] & known[1:len(key) + 1])
-    return shorter[at], shorter[at + 1], key[at]
+def _stretches(frequent):
+    """The hashes of all words that are in the ``frequent`` table and have such
+    a neighbour, for each language.  A 0 stands before every stretch of them."""
+
+    def run(batches):
+        for batch in batches:
+            words, own, key = _hashed(batch)
+            piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + words.doc
+            at = np.flatnonzero(in_cells(key, frequent.value))
+            fresh = (np.diff(at, prepend=-2) != 1) | (np.diff(piece[at], prepend=-1) != 0)
+            alone = fresh & np.append(fresh[1:], True)[:len(at)]
+            at, fresh = at[~alone], fresh[~alone]
+            langs = batch[0].take(pa.array(words.doc[at])).dictionary_encode()
+            for number, lang in enumerate(langs.dictionary.to_pylist()):
+                mine = langs.indices.to_numpy() == number
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "words": [
+                    np.insert(own[at[mine]], np.flatnonzero(fresh[mine]), 0).tobytes()]})
+
+    return run
+
+
+def _likely(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> np.ndarray:
+    """Hashes of the phrases of ``size`` words in the stretches whose two parts
+    one word shorter are in the ``frequent`` table: of the first part, the
+    second, and the phrase."""
+    found = [np.zeros((3, 0), np.uint64)]
+    for lang, data in zip(batch[0].to_pylist(), batch[1]):
+        own = np.frombuffer(data.as_buffer(), np.uint64)
+        shorter, key = own, mix(np.broadcast_to(_salt(lang), own.shape), own)
+        for more in range(1, size):
+            shorter, key = key, mix(key[:-1], own[more:])
+        gaps = np.cumsum(np.append(0, own == 0))
+        known = in_cells(shorter, frequent)
+        at = np.flatnonzero((gaps[size:] == gaps[:-size])[:len(key)] & known[:len(key)] & known[1:len(key) + 1])
+        found.append(np.stack([shorter[at], shorter[at + 1], key[at]]))
+    return np.concatenate(found, axis=1)
 
 
 def _phrase_counts(size: int, frequent, sketch):
-    """Count the likely phrases of ``size`` words that are in the ``sketch``, if there is one."""
+    """Count the likely phrases of ``size`` words that are in the ``sketch``,
+    adding up as much of a task as fits."""
 
     def run(batches):
-        for batch in batches:
-            parts = np.stack(_likely(batch, size, frequent.value))
-            if sketch:
-                parts = parts[:, in_cells(parts[2], sketch.value)]
-            _, first, count = np.unique(parts[2], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, parts[:, first].view(np.int64)), pa.array(count)],
-                                             ["head", "tail", "key", "a"])
+        likely = (_likely(batch, size, frequent.value) for batch in batches)
+        held = np.zeros((4, 0), np.int64)
+        for part in gathered((own[:, in_cells(own[2], sketch.value)].view(np.int64) for own in likely), axis=1):
+            held = np.concatenate([held, np.append(part, np.ones((1, part.shape[1]), np.int64), axis=0)], axis=1)
+            _, first, phrase = np.unique(held[2], return_index=True, return_inverse=True)
+            held = np.append(held[:3, first], [np.bincount(phrase, held[3]).astype(np.int64)], axis=0)
+            if len(first) > COMBINE:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["head", "tail", "key", "a"])
+                held = held[:, :0]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["head", "tail", "key", "a"])
 
     return run
 
@@ -147,14 +178,15 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     words = land(texts.mapInArrow(_word_counts, "lang string, phrase string, key long, a long")
                  .groupBy("lang", "phrase", "key").agg(F.sum("a").alias("a")), "collocations")
     counted = [words.where(F.col("a") >= least).withColumns({"heads": F.array("a"), "tails": F.array("a")})]
+    frequent = spark.sparkContext.broadcast(_bit_table(counted[0]))
+    stretches = land(texts.mapInArrow(_stretches(frequent), "lang string, words binary"), "collocations")
     for size in range(2, longest + 1):
-        frequent, sketch = spark.sparkContext.broadcast(_bit_table(counted[-1])), None
-        if size == 2:
-            sketch = spark.sparkContext.broadcast(frequent_cells(
-                texts, lambda batch: _likely(batch, 2, frequent.value)[2], min(least, 255), BITS))
-        counts = (texts.mapInArrow(_phrase_counts(size, frequent, sketch), "head long, tail long, key long, a long")
+        sketch = spark.sparkContext.broadcast(frequent_cells(
+            stretches, lambda batch: _likely(batch, size, frequent.value)[2], min(least, 255), BITS))
+        counts = (stretches.mapInArrow(_phrase_counts(size, frequent, sketch), "head long, tail long, key long, a long")
                   .groupBy("head", "tail", "key").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
         counted.append(land(_with_parts(counts, counted[-1]), "collocations"))
+        frequent = spark.sparkContext.broadcast(_bit_table(counted[-1]))
     phrases = [_without_parts_of(own, longer) for own, longer in zip(counted[1:], counted[2:])] + counted[-1:]
     # One row per language.
     sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))

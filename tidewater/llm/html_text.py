@@ -23,11 +23,11 @@ from tidewater.llm.storage import begin, land
 
 # Tokens that a run of boilerplate has at least.
 RUN = 10
-# Share of a host's distinct pages that have a run of boilerplate.  Fewer than
-# the least number of pages never suffice, and the most always do: a notice on
-# one section of a large host is boilerplate too.
-SHARE = 0.1
-LEAST_PAGES, MOST_PAGES = 3, 50
+# Share of a host's distinct pages that have a run of boilerplate, and the least
+# number of pages.  Menus and footers are on most pages; a sentence that many
+# pages quote is not.
+SHARE = 0.5
+LEAST_PAGES = 3
 # Distinct pages of one host that share a suffix array, on average.
 SHARD = 512
 
@@ -51,21 +51,32 @@ _HINT_WORD = (
 _BESIDE = r"(?:site|page|main|global|top|bottom|primary|secondary|bar|box|buttons?|form|links|list|slot|unit|\d+)"
 _HINT = re.compile(rf"(?<!\S)(?:{_BESIDE}[_-]+)*{_HINT_WORD}(?:[_-]+(?:{_HINT_WORD}|{_BESIDE}))*(?!\S)", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes of a tag; the first of a name counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _hidden(marks: dict[str, str]) -> bool:
+    return ("hidden" in marks or marks.get("aria-hidden", "").lower() == "true"
+            or bool(_NO_DISPLAY.search(marks.get("style", ""))))
 
 
 def blocks(page: str | None) -> list[tuple[str, bool]]:
     """Text blocks of a page in order, and whether markup settles that they
     are main text.  Blocks that markup settles as boilerplate are left out.
 
-    A class, id or role never drops an element that is or holds an article or
-    main element, so whether it drops one is known only at the element's end."""
+    A class, id or role drops an element, also with articles inside: comments are
+    often marked up as such.  If no text of an article or main element is left
+    then, the elements around those are kept."""
     page = page or ""
     # Pieces of text with the number of their innermost hinted element, and whether they are main text.
     pieces: list[tuple[list[tuple[str, int]], bool]] = []
-    # For every hinted element, whether its text stays; 0 stands for none.
-    stays = [True]
+    # For every hinted element, whether it holds an article or main element; 0 stands for none.
+    holds = [True]
     # Open elements: name, whether their content is dropped or main text, and the innermost hinted element.
     stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
     parts: list[tuple[str, int]] = []
@@ -104,23 +115,23 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
             if name == "p" and stack[-1][0] == "p":
                 stack.pop()
             _, dropped, main, hinted = stack[-1]
-            marks = " ".join("".join(m) for m in _MARKS.findall(tag[3])) if tag[3] else ""
-            dropped = dropped or name in _BOILERPLATE or bool(tag[3] and _HIDDEN.search(tag[3]))
+            marks = _attributes(tag[3]) if tag[3] else {}
+            dropped = dropped or name in _BOILERPLATE or _hidden(marks)
             if name in _MAIN:
                 for *_, holder in stack:
-                    stays[holder] = True
-            elif marks and name not in ("html", "body") and _HINT.search(marks):
-                hinted = len(stays)
-                stays.append(False)
+                    holds[holder] = True
+            elif marks and name not in ("html", "body") and _HINT.search(
+                    " ".join(marks.get(a, "") for a in ("class", "id", "role"))):
+                hinted = len(holds)
+                holds.append(False)
             stack.append((name, dropped, main or name in _MAIN, hinted))
     close_block()
     found = []
-    for parts, main in pieces:
-        text = " ".join(html.unescape("".join(t for t, hinted in parts if stays[hinted])).split())
-        if text:
-            found.append((text, main))
-    if any(main for _, main in found):
-        return [b for b in found if b[1]]
+    for stays in ([True] + [False] * (len(holds) - 1), holds):
+        joined = ((html.unescape("".join(t for t, hinted in parts if stays[hinted])), main) for parts, main in pieces)
+        found = [(" ".join(text.split()), main) for text, main in joined if text.strip()]
+        if any(main for _, main in found):
+            return [b for b in found if b[1]]
     return found
 
 
@@ -202,8 +213,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     are compared without regard to case; pages without a host are compared with
     each other.  Pages with equal text count as one, and a run of ``RUN`` tokens
     is boilerplate if ``SHARE`` of the host's distinct pages have it, but
-    ``LEAST_PAGES`` at least, or if ``MOST_PAGES`` have it.  An empty table gives an empty result; other columns are
-    ignored.
+    ``LEAST_PAGES`` at least.  An empty table gives an empty result; other
+    columns are ignored.
     """
     begin(pages.sparkSession)
 
@@ -226,7 +237,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     pages = F.countDistinct("digest")
     hosts = open_pages.groupBy("host").agg(
         F.ceil(pages / SHARD).alias("shards"),
-        F.greatest(F.lit(LEAST_PAGES), F.least(F.lit(MOST_PAGES), F.ceil(pages * SHARE))).alias("least"))
+        F.greatest(F.lit(LEAST_PAGES), F.ceil(pages * SHARE)).alias("least"))
     shards = distinct.join(hosts, "host").withColumn(
         "shard", F.xxhash64("host", F.pmod(F.xxhash64("digest"), "shards")))
 

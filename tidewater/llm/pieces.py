@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import sentencepiece_model_pb2 as proto
 
+from tidewater.llm.memory import WordMemory
 from tidewater.llm.storage import begin
 
 SPACE = "\u2581"
-# Words remembered per Python worker; the memory starts afresh when full.
-MEMORY = 700_000
 # Words longer than this are merged one by one, in time that stays linear.
 LONG_WORD = 64
 _BATCH_CELLS = 1 << 18
@@ -81,7 +80,7 @@ class PieceModel:
         self.texts[self.unknown] = " \u2047 ".encode()
         # A line break that no piece holds separates words as well.
         self.breaks = not any("\n" in p for p in self.ids)
-        self.seen: dict[str, bytes] = {"": b""}
+        self.seen = WordMemory()
 
     def _probe(self, chars: np.ndarray) -> np.ndarray:
         """Piece id of every substring, by word, start and length; -1 if none."""
@@ -215,9 +214,7 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.words(t or "") for t in texts]
-        if len(self.seen) > MEMORY:
-            self.seen = {"": b""}
-        self.learn(list(set().union(*split) - self.seen.keys()))
+        self.learn(self.seen.unknown(set().union(*split)))
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, w)), "<i4") for w in split]
 
     def decode(self, ids: list[int]) -> str:

@@ -34,6 +34,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import WordMemory
 from tidewater.llm.storage import begin, land, shared_folder
 
 MAGIC = b"TWTOKEN1"
@@ -44,8 +45,6 @@ BLOCK_IDS = 1 << 17
 LANES = 1 << 10
 # Frequencies of a table add up to less than 2 ** SCALE_BITS.
 SCALE_BITS = 22
-# Words remembered per Python worker; the memory starts afresh when full.
-MEMORY = 700_000
 
 _LOW = np.uint64(1 << 32)
 _BITS = np.uint64(SCALE_BITS)
@@ -157,7 +156,7 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.seen: dict[str, bytes] = {"": b""}
+        self.seen = WordMemory()
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -168,9 +167,7 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.words(t) for t in texts]
-        if len(self.seen) > MEMORY:
-            self.seen = {"": b""}
-        new = list(set().union(*split) - self.seen.keys())
+        new = self.seen.unknown(set().union(*split))
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
