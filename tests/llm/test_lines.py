@@ -46,3 +46,11 @@ def test_runs_keep_counts_through_merges(spark):
     for batch in ([1, 1, 2], [1, 3], [2, 3, 1], [2, 4], [3]):
         runs.add(spark.createDataFrame([(k, k) for k in batch], "h1 long, h2 int"))
     assert {r.h1 for r in runs.frequent().collect()} == {1, 2, 3}
+
+
+def test_documents_keep_columns_of_any_name(spark):
+    rows = [(i, f"own {i}\nshared", 9, "k") for i in range(12)] + [(20, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, kept string")
+    got = lines.drop_shared_lines_from(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(i, f"own {i}", len(f"own {i}"), "k") for i in range(12)] + [(20, None, None, None)]

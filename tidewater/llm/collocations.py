@@ -186,7 +186,11 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
         counts = (stretches.mapInArrow(_phrase_counts(size, frequent, sketch), "head long, tail long, key long, a long")
                   .groupBy("head", "tail", "key").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
         counted.append(land(_with_parts(counts, counted[-1]), "collocations"))
+        # The counts are written, so their tables make room for the next ones.
+        for table in (frequent, sketch):
+            table.destroy()
         frequent = spark.sparkContext.broadcast(_bit_table(counted[-1]))
+    frequent.destroy()
     phrases = [_without_parts_of(own, longer) for own, longer in zip(counted[1:], counted[2:])] + counted[-1:]
     # One row per language.
     sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))

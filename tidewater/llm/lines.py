@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import begin, land
 
 MIN_DOCS = 10
+# Pieces of the documents that lines are marked in.
+PIECES = 16
 BATCHES = 4
 FANOUT = 4
 # What a key loses at both ends.
@@ -91,7 +93,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     case; empty keys are never dropped.  Returns ``doc_id, kept, n_lines,
     n_dropped`` for every row: the other lines joined by line breaks, the
     number of lines before, and how many went.  Null and empty texts have one
-    empty line.  An empty table gives an empty result; other columns are
+    empty line.  Rows of equal id and text count as one document, others as
+    their own.  An empty table gives an empty result; other columns are
     ignored.
     """
     begin(docs.sparkSession)
@@ -101,7 +104,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     counted = lines.where("first and h1 is not null")
     for batch in range(batches):
         runs.add(counted.where(F.pmod("r1", F.lit(batches)) == batch))
-    flags = (lines.join(runs.frequent().withColumn("drop", F.lit(True)), _KEY, "left")
+    # A very common line has copies in every piece of the documents, so no task gets them all.
+    shared = runs.frequent().withColumn("drop", F.lit(True)).withColumn(
+        "piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PIECES - 1).cast("long"))))
+    flags = (lines.withColumn("piece", F.pmod("r1", F.lit(PIECES))).join(shared, [*_KEY, "piece"], "left")
              .groupBy("r1", "r2").agg(F.collect_set(F.struct("i", F.col("drop").isNotNull().alias("drop"))).alias("flags"))
              .where(F.exists("flags", lambda f: f["drop"]))
              .withColumn("flags", F.array_sort("flags")))
@@ -116,10 +122,12 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_shared_lines_from(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with its columns, its ``text`` without shared lines, and
-    ``n_chars`` to match.  Null texts stay null."""
+    ``n_chars`` to match.  Null texts stay null; rows that share an id are
+    taken for copies.  Columns may have any names."""
     kept = drop_shared_lines(docs, **options).where("n_dropped > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
-    changed = docs.join(kept, "doc_id", "left")
-    return changed.select(*[
-        F.coalesce("kept", "text").alias("text") if c == "text"
-        else F.coalesce(F.length("kept").cast("long"), "n_chars").alias("n_chars") if c == "n_chars" else c
-        for c in docs.columns])
+    changed = docs.alias("docs").join(kept.alias("found"), F.col("docs.doc_id") == F.col("found.doc_id"), "left")
+    left, text = {c: F.col(f"docs.`{c}`") for c in docs.columns}, F.col("found.kept")
+    left["text"] = F.coalesce(text, left["text"])
+    if "n_chars" in left:
+        left["n_chars"] = F.coalesce(F.length(text).cast("long"), left["n_chars"])
+    return changed.select(*[column.alias(c) for c, column in left.items()])
