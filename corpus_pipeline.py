@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it
 keeps; the last returns them with their SentencePiece ids.  :func:`run` writes
 the result of every stage as Parquet, so the next one starts from files.
+
+Null and empty texts, repeated rows and further columns pass through all stages;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group.
+    Documents without words are duplicates of each other."""
     others = simhash.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
