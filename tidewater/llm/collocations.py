@@ -62,8 +62,8 @@ def _word_counts(batches):
 
 
 def _stretches(frequent):
-    """The hashes of all words that are in the ``frequent`` table and have such
-    a neighbour, for each language.  A 0 stands before every stretch of them."""
+    """The hashes of each text's words that are in the ``frequent`` table and
+    have such a neighbour.  A 0 stands before every stretch of them."""
 
     def run(batches):
         for batch in batches:
@@ -73,11 +73,11 @@ def _stretches(frequent):
             fresh = (np.diff(at, prepend=-2) != 1) | (np.diff(piece[at], prepend=-1) != 0)
             alone = fresh & np.append(fresh[1:], True)[:len(at)]
             at, fresh = at[~alone], fresh[~alone]
-            langs = batch[0].take(pa.array(words.doc[at])).dictionary_encode()
-            for number, lang in enumerate(langs.dictionary.to_pylist()):
-                mine = langs.indices.to_numpy() == number
-                yield pa.RecordBatch.from_pydict({"lang": [lang], "words": [
-                    np.insert(own[at[mine]], np.flatnonzero(fresh[mine]), 0).tobytes()]})
+            held = np.insert(own[at], np.flatnonzero(fresh), 0)
+            ends = np.cumsum(np.bincount(words.doc[at], 1 + fresh, batch.num_rows)).astype(np.int32)
+            stretches = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer(np.append(np.int32(0), 8 * ends)), pa.py_buffer(held)])
+            yield pa.RecordBatch.from_arrays([batch[0], stretches], ["lang", "words"])
 
     return run
 
@@ -86,17 +86,18 @@ def _likely(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> np.ndarra
     """Hashes of the phrases of ``size`` words in the stretches whose two parts
     one word shorter are in the ``frequent`` table: of the first part, the
     second, and the phrase."""
-    found = [np.zeros((3, 0), np.uint64)]
-    for lang, data in zip(batch[0].to_pylist(), batch[1]):
-        own = np.frombuffer(data.as_buffer(), np.uint64)
-        shorter, key = own, mix(np.broadcast_to(_salt(lang), own.shape), own)
-        for more in range(1, size):
-            shorter, key = key, mix(key[:-1], own[more:])
-        gaps = np.cumsum(np.append(0, own == 0))
-        known = in_cells(shorter, frequent)
-        at = np.flatnonzero((gaps[size:] == gaps[:-size])[:len(key)] & known[:len(key)] & known[1:len(key) + 1])
-        found.append(np.stack([shorter[at], shorter[at + 1], key[at]]))
-    return np.concatenate(found, axis=1)
+    langs = batch[0].dictionary_encode()
+    salts = np.array([_salt(name) for name in langs.dictionary.to_pylist()] or [0], np.uint64)
+    _, ends, data = batch[1].buffers()
+    ends = np.frombuffer(ends, np.int32)[batch[1].offset:batch[1].offset + batch.num_rows + 1] // 8
+    own = np.frombuffer(data or b"", np.uint64)[ends[0]:ends[-1]] if batch.num_rows else np.zeros(0, np.uint64)
+    shorter, key = own, mix(np.repeat(salts[langs.indices.to_numpy()], np.diff(ends)), own)
+    for more in range(1, size):
+        shorter, key = key, mix(key[:-1], own[more:])
+    gaps = np.cumsum(np.append(0, own == 0))
+    known = in_cells(shorter, frequent)
+    at = np.flatnonzero((gaps[size:] == gaps[:-size])[:len(key)] & known[:len(key)] & known[1:len(key) + 1])
+    return np.stack([shorter[at], shorter[at + 1], key[at]])
 
 
 def _phrase_counts(size: int, frequent, sketch):

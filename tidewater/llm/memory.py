@@ -22,7 +22,11 @@ class WordMemory(dict):
             self.older = dict(self)
             self.clear()
             self[""] = b""
-        new = words - self.keys()
-        known = new & self.older.keys()
-        self.update((word, self.older[word]) for word in known)
-        return list(new - known)
+        new = []
+        for word in words:
+            if word not in self:
+                if word in self.older:
+                    self[word] = self.older[word]
+                else:
+                    new.append(word)
+        return new
