@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 # Words of each half of a memory, one per Python worker.
-HALF = 600_000
+HALF = 350_000
 
 
 class WordMemory(dict):
