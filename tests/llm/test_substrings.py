@@ -71,7 +71,8 @@ def test_settling_does_not_depend_on_batches():
     import pyarrow as pa
 
     rnd = random.Random(2)
-    rows = np.array(sorted((rnd.randint(0, 40), rnd.randint(0, 2), rnd.randint(0, 9), i, rnd.choice([1, 1, 1, -1]))
+    rows = np.array(sorted((rnd.randint(0, 40), rnd.randint(0, 2), rnd.randint(0, 9), i,
+                            rnd.choice([1, 1, 1, -1, substrings.SHARED, substrings.SHARED + 1]))
                            for i in range(400)), dtype=substrings._ROW)
 
     def settled(size):
@@ -79,3 +80,16 @@ def test_settling_does_not_depend_on_batches():
         return sorted(map(str, pa.Table.from_batches(substrings._settle(100)(batches)).to_pylist()))
 
     assert settled(1) == settled(3) == settled(7) == settled(400)
+
+
+def test_a_sentence_in_every_document_has_no_key_of_its_own():
+    """Invented documents around one sentence, which is shorter than a repeat."""
+    from collections import Counter
+
+    rnd = random.Random(5)
+    other = lambda: "".join(rnd.choices("abcdefghij ", k=300))
+    sentence = "this sentence stands in the middle of each and every document, but is too short to be removed "
+    parts = [p for i in range(2000) for p in substrings.anchored_runs((other() + sentence + other()).encode(), i)]
+    buckets = Counter(b for part in parts for b in part["bucket"].tolist())
+    dealt = Counter(b for batch in substrings._combined(parts) for b in batch["bucket"].to_pylist())
+    assert max(buckets.values()) > 100 and max(dealt.values()) <= 2

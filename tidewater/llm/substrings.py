@@ -12,6 +12,10 @@ anchors at equal places, so comparing anchors finds every repeat with about
 one row per 35 bytes of text.  Stretches that share an anchor form a run,
 and runs are compared whole; only runs that share their anchor's bucket but
 differ elsewhere are refined to single stretches.
+
+A common sentence has other neighbours in each document, and so one run each
+in a single bucket.  Tasks that see several runs of a bucket therefore deal
+them by run, and send the bucket a mark that tells of them.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ LEAD = 48
 PIECE = 1 << 19
 # Rows of one map task that are combined before they are sent.
 COMBINE = 1 << 21
+# Added to the count of a run whose bucket is known to hold other runs.  Alone it is a mark for that bucket.
+SHARED = 1 << 10
 
 _ROW = np.dtype([("bucket", "<i8"), ("run", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i8")])
 _ROW_SQL = "bucket long, run long, doc long, start long, count long"
@@ -125,6 +131,21 @@ def _batch(rows: np.ndarray) -> pa.RecordBatch:
                                       list(_ROW.names))
 
 
+def _dealt_by_run(rows: np.ndarray) -> np.ndarray:
+    """Give sorted rows whose bucket holds several runs a bucket per run, and
+    leave one mark in the bucket that they had."""
+    fresh = np.ones(len(rows), bool)
+    fresh[1:] = rows["bucket"][1:] != rows["bucket"][:-1]
+    bucket = np.cumsum(fresh) - 1
+    several = np.bincount(bucket, ~_same(rows)) > 1
+    marks = np.zeros(several.sum(), _ROW)
+    marks["bucket"], marks["count"] = rows["bucket"][fresh][several], SHARED
+    among = several[bucket]
+    rows["bucket"][among] = _mix(rows["bucket"][among].view(np.uint64), rows["run"][among].view(np.uint64)).view(np.int64)
+    rows["count"][among] += SHARED
+    return np.concatenate([rows, marks])
+
+
 def _combined(parts):
     """Map-side combine.  Of equal runs only the first can be new to the
     corpus; the others go on as known repeats, which have a negative count
@@ -134,9 +155,10 @@ def _combined(parts):
         rows = rows[np.lexsort((rows["start"], rows["doc"], rows["run"], rows["bucket"]))]
         again = _same(rows)
         again[1:] &= (rows["doc"][1:] != rows["doc"][:-1]) | (rows["start"][1:] != rows["start"][:-1])
-        rows["bucket"][again] = _mix(rows["doc"][again].view(np.uint64),
-                                     rows["start"][again].view(np.uint64)).view(np.int64)
-        rows["count"][again] *= -1
+        known = rows[again]
+        known["bucket"] = _mix(known["doc"].view(np.uint64), known["start"].view(np.uint64)).view(np.int64)
+        known["count"] *= -1
+        rows = np.concatenate([known, _dealt_by_run(rows[~again])])
         return [_batch(rows[i:i + 65536]) for i in range(0, len(rows), 65536)]
 
     held, size = [], 0
@@ -153,7 +175,7 @@ def _combined(parts):
 def _settle(length: int):
     """Stream rows sorted by bucket, run and place.  Repeats of an earlier run
     come out as removed spans (``count`` 0, ``run`` their end).  First runs come
-    out unchanged if their bucket holds another run."""
+    out with their own count if their bucket holds another run."""
 
     def run(batches):
         last = np.zeros(0, _ROW)       # the last row seen, which may open the next batch's run
@@ -168,22 +190,22 @@ def _settle(length: int):
             # The place that a run was first seen at carries over to the next batch.
             again = _same(joined)[len(last):]
             heads = rows[~again]
-            repeats = np.concatenate([known, rows[again]])
-            spans = repeats.copy()
-            spans["run"] = repeats["start"] + np.abs(repeats["count"]) + length - 1
+            spans = np.concatenate([known, rows[again & (rows["count"] != SHARED)]])
+            spans["run"] = spans["start"] + np.abs(spans["count"]) % SHARED + length - 1
             spans["count"] = 0
             if len(rows):
                 last = rows[-1:]
             open_runs = np.concatenate([first, heads])
             fresh = np.ones(len(open_runs), bool)
             fresh[1:] = open_runs["bucket"][1:] != open_runs["bucket"][:-1]
-            shared = ~fresh
+            shared = ~fresh | (open_runs["count"] >= SHARED)
             shared[:-1] |= ~fresh[1:]
             # ``first`` holds the open bucket's last head; a mark in count tells that it went out already.
             sent = np.zeros(len(open_runs), bool)
             if len(first):
                 sent[0] = first["start"][0] < 0
-            out = open_runs[shared & ~sent]
+            out = open_runs[shared & ~sent & (open_runs["count"] != SHARED)]
+            out["count"] %= SHARED
             if len(open_runs):
                 first = open_runs[-1:].copy()
                 if shared[-1]:
