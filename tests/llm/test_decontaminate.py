@@ -50,7 +50,7 @@ def test_values_that_differ_cost_only_their_windows(spark):
     ], items) == {(0, 1), (1, 2), (2, 3), (4, 4)}
 
 
-def test_large_benchmarks_are_matched_in_parts(spark, monkeypatch):
+def test_large_benchmarks_are_not_broadcast(spark, monkeypatch):
     texts = [FILLER + i for i in ITEMS.values() if i]
     whole = found(spark, texts)
     monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 7)

@@ -21,7 +21,7 @@ from tidewater.llm.storage import begin, land
 
 WINDOW = 5
 SIMILARITY = 0.8
-# Benchmark windows that one broadcast holds; more are matched in several scans.
+# Benchmark windows that a broadcast holds; more are joined by shuffling them and the documents' windows.
 BROADCAST_WINDOWS = 1_000_000
 
 # Units of measure, time and money, as they follow a number.
@@ -120,12 +120,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                    .select(F.col("id").alias("item_id"), (F.col("n") - F.col("size") + 1).alias("windows"), "size",
                            F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")), "decontaminate")
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect()) or [WINDOW]
-    parts = -(-windows.count() // BROADCAST_WINDOWS) or 1
+    few = windows.count() <= BROADCAST_WINDOWS
 
     def matched(found: DataFrame, known: DataFrame) -> DataFrame:
-        return reduce(DataFrame.union, [
-            found.join(F.broadcast(known.where(F.pmod("hash", F.lit(parts)) == part)), ["hash", "size"])
-            for part in range(parts)])
+        return found.join(F.broadcast(known) if few else known.hint("merge"), ["hash", "size"])
 
     # Texts that repeat enough templates of an item are few; only they are
     # read again for the values.
