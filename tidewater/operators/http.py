@@ -99,7 +99,7 @@ def pooled_transport(method: str, url: str, headers: dict, body: bytes | None,
         return reply.status, raw, reply.getheaders()
 
 
-def _call(transport: Transport, timeout: float, method: str, url: str | None, headers: dict,
+def call_once(transport: Transport, timeout: float, method: str, url: str | None, headers: dict,
           body: bytes | None, charset: str):
     """Send one row; whatever fails is recorded in the row's ``error``."""
     if url is None:
@@ -145,7 +145,7 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
             u, b, k = row
             payload = b.encode(charset) if isinstance(b, str) else None
             row_headers = fixed if k is None else {**fixed, "Idempotency-Key": str(k)}
-            return _call(send, timeout, method, u, row_headers, payload, charset)
+            return call_once(send, timeout, method, u, row_headers, payload, charset)
 
         with ThreadPoolExecutor(at_once) as pool:
             for pdf in batches:
@@ -196,7 +196,7 @@ def deliver_rows(df: DataFrame, call_id: str, url: str, ledger: str, method: str
         def send_row(row):
             own_id, own_url, own_body = row
             payload = own_body.encode(charset) if isinstance(own_body, str) else None
-            return own_id, *_call(send, timeout, method, own_url, {**fixed, "Idempotency-Key": own_id}, payload, charset)[:3]
+            return own_id, *call_once(send, timeout, method, own_url, {**fixed, "Idempotency-Key": own_id}, payload, charset)[:3]
 
         with ThreadPoolExecutor(at_once) as pool:
             for pdf in batches:
