@@ -86,3 +86,15 @@ def test_split_read_has_equal_ranges_of_clustered_ids(spark):
     assert len(tasks) == 8 and all(a.hi < b.lo for a, b in zip(tasks, tasks[1:]))
     assert max(t.n for t in tasks) < 1300
     assert read_split(spark.read.parquet(folder).limit(0), "row_id", 8).count() == 0
+
+
+def test_a_backlog_is_taken_in_steps(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "request_msgs")
+    rows.repartition(3).write.parquet(str(tmp_path / "request_msgs.parquet"))
+    for max_bytes, steps in ((1, 3), (None, 1)):
+        sizes = []
+        query = (stream_table(spark, str(tmp_path), "request_msgs", max_bytes).writeStream
+                 .foreachBatch(lambda batch, _: sizes.append(batch.count()))
+                 .option("checkpointLocation", str(tmp_path / f"state{steps}")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert len(sizes) == steps and sum(sizes) == rows.count()

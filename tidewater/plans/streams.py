@@ -27,7 +27,7 @@ from tidewater.plans import windows as window_plans
 from tidewater.session import cut_lineage, prepare, work_dir
 from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.messages import REPLY_TOPIC, Sender, folder_sender, once, publish, read_topic
-from tidewater.sources.tables import read_table, spread, stream_table
+from tidewater.sources.tables import TRIGGER_BYTES, read_table, spread, stream_table
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import batch_folder, run_to_end, run_until_done
 
@@ -35,9 +35,9 @@ from tidewater.streaming.runner import batch_folder, run_to_end, run_until_done
 RUNS = 2
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = TRIGGER_BYTES) -> DataFrame:
     prepare(spark)
-    return stream_table(spark, data_dir, name)
+    return stream_table(spark, data_dir, name, max_bytes)
 
 
 def _slots(spark: SparkSession) -> int:
@@ -108,9 +108,10 @@ def land_order_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed running money totals per order number over the order topic,
-    published as JSON pairs through an exactly-once sink."""
+    published as JSON pairs through an exactly-once sink.  Every micro-batch
+    reads the totals so far, so one takes the whole backlog."""
     root = work_dir(spark, "order_running_totals")
-    jobs.publish_running_totals(_stream(spark, data_dir, "order_msgs"), f"{root}/out",
+    jobs.publish_running_totals(_stream(spark, data_dir, "order_msgs", max_bytes=None), f"{root}/out",
                                 f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/out").select(*jobs.ID, "f0", "f1", "msg_value")
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Producer settings for published replies: wait for every in-sync replica.
 KAFKA_WRITE_OPTIONS = {"kafka.acks": "all"}
 
+# Messages that one micro-batch takes from a topic.
+TRIGGER_MESSAGES = 100_000_000
+
 # Where jobs publish replies to requests, order rows, and amounts with users.
 REPLY_TOPIC = "order.replies"
 ORDER_TOPIC = "order.events"
@@ -36,13 +39,17 @@ def from_kafka(df: DataFrame) -> DataFrame:
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str,
-                      starting_offsets: str = "earliest", **options: str) -> DataFrame:
+                      starting_offsets: str = "earliest", max_messages: int | None = TRIGGER_MESSAGES,
+                      **options: str) -> DataFrame:
     """Subscribe to ``topic``.  ``starting_offsets`` seeds the first run only;
-    after that the query's checkpoint decides where to resume."""
+    after that the query's checkpoint decides where to resume.  A micro-batch
+    takes up to ``max_messages`` (None: all there are)."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
+    if max_messages:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_messages))
     for key, value in options.items():
         reader = reader.option(key, value)
     return from_kafka(reader.load())

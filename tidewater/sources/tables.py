@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.schemas import TABLES
 
+# Bytes of files that one micro-batch takes, at least one file: a backlog is
+# worked off in steps that are each committed.
+TRIGGER_BYTES = 64 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,12 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_bytes: int | None = TRIGGER_BYTES) -> DataFrame:
     """Streaming read of table ``name``, one file or a folder of part files:
-    every file is delivered once, also those added between two runs."""
+    every file is delivered once, also those added between two runs.  A
+    micro-batch takes ``max_bytes`` of files (None: all there are)."""
     reader = spark.readStream.format("parquet").schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     # As a pattern, the path may be a file; a plain path has to be a folder.
     return reader.load(table_path(data_dir, name)[:-1] + "[t]")
 
