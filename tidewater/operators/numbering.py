@@ -25,34 +25,36 @@ _PLACE_BITS = 33
 RUNNING = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
 
 
-def kth_id(df: DataFrame, order_col: str, k: int) -> int | None:
-    """The ``k``-th smallest value of the unique integer column ``order_col``
-    (the largest, if there are fewer rows; None without rows).
+def kth_place(counts: DataFrame, k: int) -> tuple[int, int] | None:
+    """Where the ``k``-th row lies, given ``rows`` for integers ``at``: its
+    ``at``, and how many rows lie before that one.  If there are no more than
+    ``k`` rows, the place behind all of them; None without rows.
 
-    Each pass counts rows per id range and continues in the range that holds
+    Each pass adds up the rows per range and continues in the range that holds
     the k-th row, so the result is exact and no pass returns more than
-    :data:`SEARCH_CELLS` counts."""
-    ids = df.select(F.col(order_col).alias("_id"))
-    lo, hi, rows = ids.agg(F.min("_id"), F.max("_id"), F.count("_id")).first()
-    if rows <= k:
-        return hi
+    :data:`SEARCH_CELLS` sums."""
+    lo, hi, rows = counts.agg(F.min("at"), F.max("at"), F.sum("rows")).first()
+    if rows is None or rows <= k:
+        return None if rows is None else (hi + 1, rows)
+    before = 0
     while lo < hi:
         width = -(-(hi - lo + 1) // SEARCH_CELLS)
-        cells = (ids.where(F.col("_id").between(lo, hi))
-                 .groupBy(F.expr(f"(_id - {lo}L) div {width}L").alias("cell")).count().orderBy("cell").collect())
+        cells = (counts.where(F.col("at").between(lo, hi)).groupBy(F.expr(f"(at - {lo}L) div {width}L").alias("cell"))
+                 .agg(F.sum("rows")).orderBy("cell").collect())
         for cell, count in cells:
-            if count >= k:
+            if before + count >= k:
                 break
-            k -= count
+            before += count
         lo, hi = lo + cell * width, min(hi, lo + (cell + 1) * width - 1)
-    return lo
+    return lo, before
 
 
 def first_rows(df: DataFrame, order_col: str, k: int) -> DataFrame:
     """The ``k`` rows with the smallest ``order_col`` (all, if fewer), as a
     filter that reaches the scan."""
-    last = kth_id(df, order_col, k) if k > 0 else None
-    return df.limit(0) if last is None else df.where(F.col(order_col) <= last)
+    ids = df.select(F.col(order_col).alias("at"), F.lit(1).alias("rows")).where("at IS NOT NULL")
+    last = kth_place(ids, k) if k > 0 else None
+    return df.limit(0) if last is None else df.where(F.col(order_col) <= last[0])
 
 
 def in_chunks(df: DataFrame, order: list[str], chunks: int | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import numbering
 from tidewater.session import cut_lineage
+from tidewater.sources.positions import RowPositions
 
 # Positions per block, and blocks listed at once when a slice is expanded.
 BLOCK = 256
@@ -33,11 +34,13 @@ class OrderTable:
 
     A streaming job answers every micro-batch from the same table.  The
     numbered rows are kept, and numbered again, at least twice as far, only
-    when a request reaches beyond them.
+    when a request reaches beyond them.  Where they end is searched in the
+    table, or read from its stored ``positions``.
     """
 
-    def __init__(self, orders: DataFrame):
+    def __init__(self, orders: DataFrame, positions: RowPositions | None = None):
         self.frame = orders.select("row_id", "order_no", "money")
+        self.positions = positions
         self._rows: int | None = None
         self._head: DataFrame | None = None
         self._size = 0
@@ -50,7 +53,8 @@ class OrderTable:
     def prefix(self, need: int) -> DataFrame:
         if self._head is None or need > self._size:
             self._size = min(self.rows(), 1 << max(need - 1, 0).bit_length())
-            head = numbering.first_rows(self.frame, "row_id", self._size)
+            head = (self.positions.between(self.frame, 0, self._size) if self.positions
+                    else numbering.first_rows(self.frame, "row_id", self._size))
             self._head = numbering.number_rows(head, "row_id", "pos", {"cum_money": "money"})
         return self._head.where(F.col("pos") <= need).withColumn("_block", _block("pos"))
 

@@ -17,6 +17,7 @@ from tidewater.operators import slices
 from tidewater.operators.joins import assign_windows
 from tidewater.session import cut_lineage, prepare, work_dir
 from tidewater.sources.messages import REPLY_TOPIC, publish
+from tidewater.sources.positions import table_positions
 from tidewater.sources.tables import read_table, spread
 
 ID = ["kafka_partition", "kafka_offset"]
@@ -39,8 +40,8 @@ def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(_accepted(spark, data_dir))
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "money")
+def _orders(spark: SparkSession, data_dir: str) -> slices.OrderTable:
+    return slices.OrderTable(read_table(spark, data_dir, "order_rows"), table_positions(spark, data_dir, "order_rows"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

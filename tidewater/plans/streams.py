@@ -27,6 +27,7 @@ from tidewater.plans import windows as window_plans
 from tidewater.session import cut_lineage, prepare, work_dir
 from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.messages import REPLY_TOPIC, Sender, folder_sender, once, publish, read_topic
+from tidewater.sources.positions import table_positions
 from tidewater.sources.tables import TRIGGER_BYTES, read_table, spread, stream_table
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import batch_folder, run_to_end, run_until_done
@@ -135,8 +136,8 @@ def _answer(spark: SparkSession, data_dir: str, job: str, answer, topic: str | N
     return read_topic(answers) if topic else answers
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "money")
+def _orders(spark: SparkSession, data_dir: str) -> slices.OrderTable:
+    return slices.OrderTable(read_table(spark, data_dir, "order_rows"), table_positions(spark, data_dir, "order_rows"))
 
 
 def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def request_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     money total and line count per order number over the first N order
     rows; rejected messages are quarantined with a reason, and a restart
     answers every message exactly once."""
-    orders = slices.OrderTable(_orders(spark, data_dir))
+    orders = _orders(spark, data_dir)
 
     def answer(accepted: DataFrame) -> DataFrame:
         return slices.first_n_order_totals(accepted, orders).select(
@@ -157,7 +158,7 @@ def request_total_replies(spark: SparkSession, data_dir: str, bootstrap: str | N
     """The reply job on the request stream: one message per accepted
     request, keyed by request id, carrying the first-N money sum, published
     to the reply topic."""
-    orders = slices.OrderTable(_orders(spark, data_dir))
+    orders = _orders(spark, data_dir)
 
     def answer(accepted: DataFrame) -> DataFrame:
         return _replies(slices.first_n_sums(accepted, orders), "total")
@@ -312,7 +313,9 @@ def stream_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     the stream starts, and a micro-batch reads only what its requests can match."""
     requests = window_plans.string_request_ids(_stream(spark, data_dir, "request_msgs"))
     root = work_dir(spark, "stream_table_join")
-    orders = KeyedTable.write(_orders(spark, data_dir), "order_no", "row_id", f"{root}/orders")
+    orders = KeyedTable.write(
+        read_table(spark, data_dir, "order_rows").select("row_id", "order_no", "money"),
+        "order_no", "row_id", f"{root}/orders")
     jobs.look_up(requests, orders, "request_id", [*jobs.ID, "request_id", "row_id", "money"], f"{root}/out",
                  f"{root}/checkpoint", runs=RUNS)
     return _read(spark, f"{root}/out")
