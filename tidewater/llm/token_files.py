@@ -24,6 +24,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -102,7 +103,9 @@ def decode_block(data: bytes, count: int, freq: np.ndarray, first: np.ndarray, s
 def pack(ids: np.ndarray, docs: list[tuple[int, int]]) -> bytes:
     """A whole file: ``ids`` of all documents, and (id, number of ids) of each."""
     symbols, freq = frequency_table(ids)
-    ranks = np.searchsorted(symbols, ids)
+    rank_of = np.zeros(symbols[-1] + 1, np.int32)
+    rank_of[symbols] = np.arange(len(symbols))
+    ranks = rank_of[ids]
     parts, blocks, offset = [], [], 0
     for at in range(0, len(ids), BLOCK_IDS):
         parts.append(encode_block(ranks[at:at + BLOCK_IDS], freq))
@@ -171,7 +174,7 @@ class WordIds:
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.seen[word] = np.array(found.ids, "<u4").tobytes()
+                self.seen[word] = array("I", found.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, w)), "<u4") for w in split]
 
 
