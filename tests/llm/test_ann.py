@@ -50,3 +50,11 @@ def test_small_and_empty_tables(spark):
     found = ann.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.vec_id, round(r.score, 6)) for r in found] == [(2, 1.0), (1, 0.707107)]
     assert ann.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_query_lists_no_more_leaves_on_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(ann, "SAMPLE", 500)
+    monkeypatch.setattr(ann, "LEAF", 1)
+    table = spark.range(3000).select("id", F.array([F.rand(i) - 0.5 for i in range(12)]).alias("vector"))
+    listed = [forest.visits(ann.VISITED) for rows in (1500, 3000) for forest in ann._forests(table.limit(rows)).values()]
+    assert len(listed) == 2 and listed[0] == listed[1]

@@ -31,13 +31,18 @@ VISITED = 0.12
 LEAST_VISITED = 24
 # Each round visits so many times the leaves of the one before; the first, the least.
 GROWTH = 3
-# Vectors that a leaf holds on average.
+# Vectors that a leaf holds on average, and the levels of a tree, at most.  A
+# query visits a share of all leaves, so larger tables get larger leaves: the
+# leaves that it lists stay as many.
 LEAF = 128
+LEVELS = 9
 # Vectors that the trees are fitted on, at most, and the sample that a split needs.
 SAMPLE = 20_000
 SPLIT = 32
 # Vectors of one leaf that are compared in one piece.
 BLOCK = 1024
+# Queries whose leaves are listed at once.
+LISTED = 256
 SEED = 7
 
 
@@ -161,7 +166,7 @@ def _forests(index: DataFrame) -> dict[int, Forest]:
     """A forest for every length of vectors, fitted on a sample of them."""
     forests = {}
     for length, count in index.groupBy(F.size("vector")).count().collect():
-        sample, depth = np.ones((1, length)), max(0, int(np.ceil(np.log2(count / LEAF))))
+        sample, depth = np.ones((1, length)), min(LEVELS, max(0, int(np.ceil(np.log2(count / LEAF)))))
         if depth:
             share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / count))
             taken = index.where(share & (F.size("vector") == length)).select("vector").collect()
@@ -205,26 +210,27 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     def searched(batches):
         for batch in batches:
             for length, own in _by_length(batch):
-                found = [(i, length * TREES + tree, leaf, visit) for i, vector in enumerate(_unit(_matrix(own[1])))
-                         for visit, (tree, leaf) in enumerate(forests.value[length].search(vector, visited))]
-                row, *place = (pa.array(c, pa.int64()) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([own[0].take(row), own[1].take(row), *place],
-                                                 ["id", "vector", "tree", "leaf", "visit"])
+                for part in (own.slice(start, LISTED) for start in range(0, len(own), LISTED)):
+                    found = [(i, length * TREES + tree, leaf, visit) for i, vector in enumerate(_unit(_matrix(part[1])))
+                             for visit, (tree, leaf) in enumerate(forests.value[length].search(vector, visited))]
+                    row, *place = (pa.array(c, pa.int64()) for c in zip(*found))
+                    yield pa.RecordBatch.from_arrays([part[0].take(row), *place], ["id", "tree", "leaf", "visit"])
 
-    schema = "id long, vector array<double>, tree long, leaf long"
     keys = ["v1", "v2"]
     queries = rows.where("asks").select(F.col("id").alias("query_id"), *keys).join(
         index.select(*keys, F.col("id").alias("query")), keys).select("query_id", "query")
-    asked = index.join(queries.select(F.col("query").alias("id")).distinct(), "id", "left_semi").select("id", "vector")
-    blocks = land(_blocks(index.select("id", "vector").mapInArrow(placed, schema), "members"), "neighbours")
-    visits = land(asked.mapInArrow(searched, f"{schema}, visit long"), "neighbours")
+    asked = land(index.join(queries.select(F.col("query").alias("id")).distinct(), "id", "left_semi").select("id", "vector"),
+                 "neighbours")
+    blocks = land(_blocks(index.select("id", "vector").mapInArrow(placed, "id long, vector array<double>, tree long, leaf long"), "members"), "neighbours")
+    visits = land(asked.mapInArrow(searched, "id long, tree long, leaf long, visit long"), "neighbours")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "near")
     near = spark.createDataFrame([], "query long, near long, score double, place int")
     first, stop = 0, LEAST_VISITED
     while first < max((f.visits(visited) for f in forests.value.values()), default=0):
         # Who has found k + 1 wants no worse ones.
         reached = near.where(F.col("place") == k + 1).select(F.col("query").alias("id"), F.col("score").alias("least"))
-        now = visits.where(F.col("visit").between(first, stop - 1)).join(reached, "id", "left").fillna(-2.0, "least")
+        now = visits.where(F.col("visit").between(first, stop - 1)).join(
+            asked.join(reached, "id", "left").fillna(-2.0, "least"), "id")
         pairs = (_blocks(now, "queries", "least").join(blocks, ["tree", "leaf"]).select("queries", "members")
                  .mapInArrow(_compare(k + 1), "query long, near long, score double").union(near.drop("place"))
                  .groupBy("query", "near").agg(F.max("score").alias("score")))
