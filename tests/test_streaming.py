@@ -260,6 +260,19 @@ def _join_arrivals(spark, root, size):
     jobs.land(jobs.arrival_join_streams(left, right, "k", "k", size), f"{root}/o", f"{root}/c")
 
 
+def test_rows_that_arrive_together_are_joined_as_lists(spark):
+    from tidewater.operators import joins as JN
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    for side in "lr":
+        _arriving(spark, root, side, "p0", [(i, "BULK") for i in range(2000)])
+    left, right = (JN.gather(spark.readStream.schema("id int, k string").option("recursiveFileLookup", "true")
+                             .parquet(os.path.join(root, side)).withColumnRenamed("id", f"{side}_id"), ["k"], side) for side in "lr")
+    jobs.land(jobs.arrival_join_streams(left, right, "k", "k", "1 hour"), f"{root}/o", f"{root}/c")
+    landed = spark.read.parquet(f"{root}/o")
+    assert landed.count() <= 16
+    assert JN.pairs(landed, "l_l", "r_r").select("l_id", "r_id").distinct().count() == 4_000_000
+
+
 def test_arrival_windows_keep_their_pairs(spark):
     import time
     root = tempfile.mkdtemp(prefix="arrivals-")
