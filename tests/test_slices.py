@@ -190,3 +190,25 @@ def test_number_rows_with_clustered_ids(spark):
         acc[rid % 3] += rid % 7
         want[rid] = acc[rid % 3]
     assert all(r.r == pytest.approx(want[r.row_id]) for r in keyed.collect())
+
+
+def test_order_rows_are_sent_to_the_requests(spark):
+    r = spark.range(5).selectExpr("id AS request_id", "CAST(id AS INT) AS record_count")
+    o = spark.range(1, 5000).selectExpr("id AS row_id", "CAST(id AS STRING) AS order_no", "CAST(1 AS FLOAT) AS money")
+    plan = slices.request_slices(r, o)._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+@pytest.mark.parametrize("sent", [0, slices.SENT_ROWS])
+def test_long_slices_are_joined_by_a_shuffle(spark, small, path, monkeypatch, sent):
+    monkeypatch.setattr(slices, "SENT_ROWS", sent)
+    o, r = small
+    rows = slices.request_slices(r, o, off="offset")
+    assert ("SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString()) == (sent == 0)
+    assert sorted((x.kafka_offset, x.pos) for x in rows.collect()) == [
+        (1, 2), (1, 3), *((2, p) for p in range(1, 5)), *((k, p) for k in (3, 4) for p in range(1, 4))]
+    totals = {(x.kafka_offset, x.order_no): x.total for x in slices.page_order_totals(r, o).collect()}
+    assert totals == {(1, "A"): 2.25, (1, "B"): 4.0, (2, "A"): 3.75, (2, "B"): 4.0, (2, "C"): 8.0,
+                      (3, "A"): 3.75, (3, "B"): 4.0, (4, "A"): 3.75, (4, "B"): 4.0}
+    last = {x.kafka_offset: x.total for x in slices.page_last_group_totals(r, o).collect()}
+    assert last == {1: 4.0, 2: 8.0, 3: 4.0, 4: 4.0}

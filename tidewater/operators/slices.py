@@ -25,6 +25,8 @@ from tidewater.sources.positions import RowPositions
 # Positions per block, and blocks listed at once when a slice is expanded.
 BLOCK = 256
 BLOCK_RUN = 4096
+# Numbered rows that are sent to every task; more are joined by a shuffle.
+SENT_ROWS = 1 << 17
 
 
 class OrderTable:
@@ -64,15 +66,17 @@ def _block(position: str) -> Column:
 
 
 def _bounded(requests: DataFrame, orders: DataFrame | OrderTable, n: str,
-             off: str | None) -> tuple[DataFrame, DataFrame]:
+             off: str | None) -> tuple[DataFrame, DataFrame, str]:
     """Requests with the first and last position of their slice, ``_lo`` and
-    ``_hi`` (cut at the end of the table), and the order rows up to the
-    furthest of them."""
+    ``_hi`` (cut at the end of the table), the order rows up to the furthest of
+    them, and how to join these.  Few rows are sent to the requests, never the
+    other way round: any number of requests may ask for them."""
     table = orders if isinstance(orders, OrderTable) else OrderTable(orders)
     start = F.col(off).cast("long") if off else F.lit(0).cast("long")
     end = F.least(start + F.col(n).cast("long"), F.lit(table.rows()).cast("long"))
     sliced = requests.withColumn("_lo", start + 1).withColumn("_hi", end)
-    return sliced, table.prefix(sliced.agg(F.max("_hi")).first()[0] or 0)
+    need = sliced.agg(F.max("_hi")).first()[0] or 0
+    return sliced, table.prefix(need), "broadcast" if need <= SENT_ROWS else "merge"
 
 
 def _blocks(slices: DataFrame) -> DataFrame:
@@ -89,8 +93,8 @@ def _blocks(slices: DataFrame) -> DataFrame:
 def request_slices(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                    off: str | None = None, columns: tuple[str, ...] = ("row_id", "order_no", "money")) -> DataFrame:
     """One row per request and order row of its slice, with ``pos``."""
-    sliced, prefix = _bounded(requests, orders, n, off)
-    return (_blocks(sliced).join(prefix.select("_block", "pos", *columns), "_block")
+    sliced, prefix, how = _bounded(requests, orders, n, off)
+    return (_blocks(sliced).join(prefix.select("_block", "pos", *columns).hint(how), "_block")
             .where(F.col("pos").between(F.col("_lo"), F.col("_hi"))).drop("_block", "_lo", "_hi"))
 
 
@@ -98,9 +102,9 @@ def first_n_sums(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "
                  total: str = "total") -> DataFrame:
     """Each request with ``total``: the money sum over the first N order rows
     (NULL when N is 0 or every amount is NULL)."""
-    sliced, prefix = _bounded(requests, orders, n, None)
+    sliced, prefix, how = _bounded(requests, orders, n, None)
     sums = prefix.select(F.col("pos").alias("_hi"), F.col("cum_money").alias(total))
-    per_count = sliced.select("_hi").distinct().join(sums, "_hi")
+    per_count = sliced.select("_hi").distinct().join(sums.hint(how), "_hi")
     return sliced.join(per_count, "_hi", "left").drop("_lo", "_hi")
 
 
@@ -108,7 +112,7 @@ def first_n_sums(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "
 _WHOLE = f"_block * {BLOCK} + 1 >= _lo AND (_block + 1) * {BLOCK} <= _hi"
 
 
-def _slice_totals(slices: DataFrame, prefix: DataFrame, on: tuple[str, ...] = ("_block",)) -> DataFrame:
+def _slice_totals(slices: DataFrame, prefix: DataFrame, how: str, on: tuple[str, ...] = ("_block",)) -> DataFrame:
     """Per distinct slice and ``order_no``: ``total`` and ``lines``.  With
     ``order_no`` in ``on``, slices name the one that they want."""
     rows = prefix.select("_block", "pos", "order_no", F.col("money").cast("double").alias("total"),
@@ -116,18 +120,19 @@ def _slice_totals(slices: DataFrame, prefix: DataFrame, on: tuple[str, ...] = ("
     sums = [F.sum("total").alias("total"), F.sum("lines").alias("lines")]
     per_block = rows.groupBy("_block", "order_no").agg(*sums)
     blocks = _blocks(slices)
-    inside = blocks.where(_WHOLE).join(per_block, [*on])
-    ends = blocks.where(f"NOT ({_WHOLE})").join(rows, [*on]).where(F.col("pos").between(F.col("_lo"), F.col("_hi")))
+    inside = blocks.where(_WHOLE).join(per_block.hint(how), [*on])
+    ends = (blocks.where(f"NOT ({_WHOLE})").join(rows.hint(how), [*on])
+            .where(F.col("pos").between(F.col("_lo"), F.col("_hi"))))
     return inside.unionByName(ends.drop("pos")).groupBy("_lo", "_hi", "order_no").agg(*sums)
 
 
-def _slice_maxima(slices: DataFrame, prefix: DataFrame) -> DataFrame:
+def _slice_maxima(slices: DataFrame, prefix: DataFrame, how: str) -> DataFrame:
     """The greatest ``order_no`` (binary order) of every slice that has any.
     Blocks wholly inside a slice count with their own maximum."""
     blocks = _blocks(slices)
     per_block = prefix.groupBy("_block").agg(F.max("order_no").alias("order_no"))
-    inside = blocks.where(_WHOLE).join(per_block, "_block")
-    ends = (blocks.where(f"NOT ({_WHOLE})").join(prefix.select("_block", "pos", "order_no"), "_block")
+    inside = blocks.where(_WHOLE).join(per_block.hint(how), "_block")
+    ends = (blocks.where(f"NOT ({_WHOLE})").join(prefix.select("_block", "pos", "order_no").hint(how), "_block")
             .where(F.col("pos").between(F.col("_lo"), F.col("_hi"))).drop("pos"))
     return inside.unionByName(ends).groupBy("_lo", "_hi").agg(F.max("order_no").alias("order_no"))
 
@@ -137,8 +142,9 @@ def page_order_totals(requests: DataFrame, orders: DataFrame | OrderTable, n: st
     """One row per request and distinct ``order_no`` in its page (positions
     ``off + 1 .. off + N``), with ``total`` (sum of money as double) and
     ``lines``."""
-    sliced, prefix = _bounded(requests, orders, n, off)
-    return sliced.join(_slice_totals(sliced.select("_lo", "_hi").distinct(), prefix), ["_lo", "_hi"]).drop("_lo", "_hi")
+    sliced, prefix, how = _bounded(requests, orders, n, off)
+    totals = _slice_totals(sliced.select("_lo", "_hi").distinct(), prefix, how)
+    return sliced.join(totals, ["_lo", "_hi"]).drop("_lo", "_hi")
 
 
 def first_n_order_totals(requests: DataFrame, orders: DataFrame | OrderTable,
@@ -154,9 +160,9 @@ def page_last_group_totals(requests: DataFrame, orders: DataFrame | OrderTable,
 
     The group is found once per distinct page, from the maxima of row blocks;
     only rows of the order numbers found are then summed."""
-    sliced, prefix = _bounded(requests, orders, n, off)
+    sliced, prefix, how = _bounded(requests, orders, n, off)
     named = prefix.where(F.col("order_no").isNotNull())
-    last = cut_lineage(_slice_maxima(sliced.select("_lo", "_hi").distinct(), named))
+    last = cut_lineage(_slice_maxima(sliced.select("_lo", "_hi").distinct(), named, how))
     wanted = named.join(last.select("order_no").distinct(), "order_no", "left_semi")
-    totals = _slice_totals(last, wanted, ("_block", "order_no")).select("_lo", "_hi", F.col("total").alias(out))
+    totals = _slice_totals(last, wanted, how, ("_block", "order_no")).select("_lo", "_hi", F.col("total").alias(out))
     return sliced.join(totals, ["_lo", "_hi"]).drop("_lo", "_hi")
