@@ -199,6 +199,12 @@ def test_order_rows_are_sent_to_the_requests(spark):
     assert "BuildRight" in plan and "BuildLeft" not in plan
 
 
+def test_few_slices_are_spread_over_all_partitions(spark, small):
+    o, r = small
+    found = slices.page_order_totals(r, o)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(xxhash64(_lo" in found and "REPARTITION_BY_NUM" in found
+
+
 @pytest.mark.parametrize("sent", [0, slices.SENT_ROWS])
 def test_long_slices_are_joined_by_a_shuffle(spark, small, path, monkeypatch, sent):
     monkeypatch.setattr(slices, "SENT_ROWS", sent)

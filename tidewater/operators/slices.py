@@ -90,6 +90,15 @@ def _blocks(slices: DataFrame) -> DataFrame:
         F.greatest(first, run), F.least(last, run + BLOCK_RUN - 1)))).drop("_run")
 
 
+def _dealt(slices: DataFrame) -> DataFrame:
+    """Slices spread over all partitions that the session shuffles into.  A
+    slice is a short row that stands for many, so partitions sized by what they
+    hold would be few, and their totals large."""
+    parts = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # By the columns themselves, the merged partitions of distinct() would serve.
+    return slices.repartition(parts, F.xxhash64("_lo", "_hi"))
+
+
 def request_slices(requests: DataFrame, orders: DataFrame | OrderTable, n: str = "record_count",
                    off: str | None = None, columns: tuple[str, ...] = ("row_id", "order_no", "money")) -> DataFrame:
     """One row per request and order row of its slice, with ``pos``."""
@@ -119,7 +128,7 @@ def _slice_totals(slices: DataFrame, prefix: DataFrame, how: str, on: tuple[str,
                          F.lit(1).cast("long").alias("lines"))
     sums = [F.sum("total").alias("total"), F.sum("lines").alias("lines")]
     per_block = rows.groupBy("_block", "order_no").agg(*sums)
-    blocks = _blocks(slices)
+    blocks = _blocks(_dealt(slices))
     inside = blocks.where(_WHOLE).join(per_block.hint(how), [*on])
     ends = (blocks.where(f"NOT ({_WHOLE})").join(rows.hint(how), [*on])
             .where(F.col("pos").between(F.col("_lo"), F.col("_hi"))))
