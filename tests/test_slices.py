@@ -218,3 +218,12 @@ def test_long_slices_are_joined_by_a_shuffle(spark, small, path, monkeypatch, se
                       (3, "A"): 3.75, (3, "B"): 4.0, (4, "A"): 3.75, (4, "B"): 4.0}
     last = {x.kafka_offset: x.total for x in slices.page_last_group_totals(r, o).collect()}
     assert last == {1: 4.0, 2: 8.0, 3: 4.0, 4: 4.0}
+
+
+def test_greatest_order_numbers_are_found_on_all_partitions(spark, small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(slices, "cut_lineage", lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or df)
+    o, r = small
+    slices.page_last_group_totals(r, o)
+    assert "hashpartitioning(xxhash64(_lo" in plans[0] and "REPARTITION_BY_NUM" in plans[0]
