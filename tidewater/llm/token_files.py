@@ -24,7 +24,6 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,6 +45,8 @@ BLOCK_IDS = 1 << 17
 LANES = 1 << 10
 # Frequencies of a table add up to less than 2 ** SCALE_BITS.
 SCALE_BITS = 22
+# New words that are encoded as one text, and such texts in one call.
+GROUP = 128
 
 _LOW = np.uint64(1 << 32)
 _BITS = np.uint64(SCALE_BITS)
@@ -151,7 +152,9 @@ class WordIds:
     """Token ids of texts, with the ids of words seen before kept in memory.
 
     A byte-level tokenizer treats a word and the space before it by itself,
-    so the library encodes each distinct word once.
+    so the library encodes each distinct word once.  It takes many new words as
+    one text, which costs less than a call for each, and the ids are dealt to the
+    words by the number of bytes that each id stands for.
     """
 
     def __init__(self, path: str):
@@ -160,6 +163,11 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.seen = WordMemory()
+        # Bytes that each id stands for; a character of the vocabulary is a byte.
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -168,13 +176,27 @@ class WordIds:
             return re.split(r"(?<=\S)(?=\s)", text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
+    def groups(self, words: list[str]) -> list[list[str]]:
+        """Words that may be encoded as one text: :meth:`words` would cut it
+        between them.  All others, and those that a normalizer may change, are alone."""
+        joined, alone = [], []
+        for word in words:
+            fits = word[0] in " \n" and not word[-1].isspace() and self.tokenizer.normalizer is None
+            (joined if fits else alone).append(word)
+        return [joined[at:at + GROUP] for at in range(0, len(joined), GROUP)] + [[word] for word in alone]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.words(t) for t in texts]
-        new = self.seen.unknown(set().union(*split))
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.seen[word] = array("I", found.ids).tobytes()
+        groups = self.groups(self.seen.unknown(set().union(*split)))
+        for at in range(0, len(groups), GROUP):
+            part = groups[at:at + GROUP]
+            for words, found in zip(part, self.tokenizer.encode_batch_fast(["".join(g) for g in part], add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends = np.cumsum([len(word.encode()) for word in words[:-1]])
+                stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
+                own = ids.tobytes()
+                for word, start, stop in zip(words, [0, *stops], [*stops, len(own)]):
+                    self.seen[word] = own[start:stop]
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, w)), "<u4") for w in split]
 
 
