@@ -204,3 +204,22 @@ def test_a_delivery_cut_short_sends_only_the_rest(spark, monkeypatch):
     assert len(set(first) & set(second)) < 4 * 10
     again = H.deliver_rows(rows, "call", "url", f"{root}/ledger", body="text", transport=recording("third"))
     assert again.count() == 400 and not os.path.exists(f"{root}/third")
+
+
+def test_only_calls_that_wait_are_sent_by_several_threads():
+    import threading
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    def refused(row):
+        return row, threading.get_ident()
+
+    def slow(row):
+        time.sleep(0.03)
+        return refused(row)
+
+    with ThreadPoolExecutor(4) as pool:
+        for send, threads in ((refused, 1), (slow, 4)):
+            got = H.send_all(pool, 4, send, list(range(100)))
+            assert [row for row, _ in got] == list(range(100))
+            assert len({thread for _, thread in got}) == threads

@@ -1,7 +1,7 @@
 """Enrich rows with HTTP responses, and deliver rows as HTTP requests.
 
 Calls run on the executors in ``mapInPandas``: each task sends its rows over
-a few threads, so the number of partitions and :data:`CALLS_PER_TASK` bound
+a few threads if calls wait, so the number of partitions and :data:`CALLS_PER_TASK` bound
 the number of concurrent connections.  A transport failure never fails the
 job: the row gets ``status`` NULL and the failure text in ``error``; an
 HTTP error status keeps its body.
@@ -13,7 +13,9 @@ service) can be passed in.
 from __future__ import annotations
 
 import http.client
+import itertools
 import threading
+import time
 import uuid
 import urllib.error
 import urllib.parse
@@ -50,6 +52,9 @@ DEFAULT_TIMEOUT = 60.0
 CALLS_PER_TASK = 8
 CALLS_PER_EXECUTOR = 80
 
+# Seconds after which the other threads of a task look whether its calls wait.
+LOOK_EVERY = 0.05
+
 # Answers that point to another address.
 REDIRECTS = {301, 302, 303, 307, 308}
 
@@ -119,6 +124,37 @@ def _at_once(spark: SparkSession) -> int:
     return max(1, min(CALLS_PER_TASK, CALLS_PER_EXECUTOR // tasks))
 
 
+def send_all(pool: ThreadPoolExecutor, at_once: int, send: Callable, rows: list) -> list:
+    """The answers of ``send`` to all ``rows``, in their order.
+
+    The calling thread starts alone.  If it spends over a quarter of its time
+    waiting, threads of ``pool`` join in, until ``at_once`` calls are open.  Calls
+    that hardly wait, such as those refused at once, would only hinder each other."""
+    answers = [None] * len(rows)
+    taken, done, busy = itertools.count(), threading.Event(), [time.thread_time()]
+
+    def work(clock):
+        while (at := next(taken)) < len(rows):
+            answers[at] = send(rows[at])
+            clock[0] = time.thread_time()
+
+    def join_in():
+        before = busy[0]
+        while not done.wait(LOOK_EVERY):
+            if busy[0] - before < 0.75 * LOOK_EVERY:
+                return work([0.0])
+            before = busy[0]
+
+    others = [pool.submit(join_in) for _ in range(at_once - 1)]
+    try:
+        work(busy)
+    finally:
+        done.set()
+    for other in others:
+        other.result()
+    return answers
+
+
 def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = None,
               headers: dict[str, str] | None = None, charset: str = "utf-8",
               transport: Transport | None = None, timeout: float = DEFAULT_TIMEOUT,
@@ -151,7 +187,7 @@ def call_rows(df: DataFrame, url: str, method: str = "GET", body: str | None = N
             for pdf in batches:
                 bodies = pdf[body_col] if body_col else [None] * len(pdf)
                 keys = pdf[key_col] if key_col else [None] * len(pdf)
-                results = list(pool.map(send_row, zip(pdf[url], bodies, keys)))
+                results = send_all(pool, at_once, send_row, list(zip(pdf[url], bodies, keys)))
                 out = pdf[out_cols].copy()
                 out["status"] = pd.array([r[0] for r in results], dtype="Int32")
                 out["body"] = [r[1] for r in results]
