@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -34,3 +35,15 @@ def test_slices_of_a_column_and_other_salts():
     assert [words.data[s:e].tobytes() for s, e in zip(words.start, words.end)] == [b"three", b"two"]
     assert words.first.tolist() == [0, 2, 2]
     assert not set(words.hashes(1).tolist()) & set(words.hashes(2).tolist())
+
+
+def test_hashing_takes_little_memory_besides_the_text():
+    module._powers.cache_clear()
+    words = Words(pa.array([b"long" * (1 << 20)]))
+    tracemalloc.start()
+    try:
+        words.hashes()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * len(words.data)

@@ -68,7 +68,7 @@ def _parts(batches):
 
 def _word_counts(batches):
     for batch in _parts(batches):
-        words, _, key = _hashed(batch)
+        words, key = _hashed(batch)[::2]
         key, first, count = np.unique(key, return_index=True, return_counts=True)
         text = [words.data[s:e].tobytes().decode() for s, e in zip(words.start[first].tolist(), words.end[first].tolist())]
         yield pa.RecordBatch.from_arrays([batch[0].take(pa.array(words.doc[first])), pa.array(text, pa.string()),

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-# Bytes that are hashed in one piece.
-_PIECE = 1 << 20
+# Bytes that are hashed in one piece: each takes eight bytes in several arrays.
+_PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
