@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+
 from tidewater.llm.passages import remove_passages
+from tidewater.llm.sketch import frequent_cells
+from tidewater.llm.words import TEXT_BYTES
 
 
 def by_hand(docs, size):
@@ -44,3 +48,10 @@ def test_repeated_ids_no_id_and_clashing_columns(spark):
     # Rows of one id don't repeat each other; rows without an id come last.
     assert out == [(0, ""), (0, "end"), (2, passage), (2, passage + " more")]
     assert remove_passages(docs.limit(0)).count() == 0
+
+
+def test_little_text_is_hashed_at_a_time(spark):
+    texts = spark.range(0, 120, 1, 1).selectExpr("CAST(repeat('word ', 20000) AS BINARY) AS data")
+    sizes = frequent_cells(texts, lambda batch: np.array([batch[0].nbytes >> 20], np.uint64), 1, 1 << 16, text=0)
+    megabytes = np.flatnonzero(np.unpackbits(sizes, bitorder="little"))
+    assert 0 < megabytes.max() <= TEXT_BYTES >> 20

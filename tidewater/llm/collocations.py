@@ -18,20 +18,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidewater.llm.sketch import COMBINE, frequent_cells, gathered, in_cells
 from tidewater.llm.storage import begin, land
-from tidewater.llm.words import Words, mix
+from tidewater.llm.words import Words, mix, parts
 
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-# Bytes of text whose words are held as arrays at a time, unless one text is longer.
-TEXT_BYTES = 1 << 22
 # Bits of each table that every task gets.
 BITS = 1 << 27
 NO_LANGUAGE = "und"
@@ -55,19 +52,8 @@ def _hashed(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, own, mix(salts[langs.indices.to_numpy()[words.doc]], own)
 
 
-def _parts(batches):
-    """The rows of ``lang, data`` in parts of about ``TEXT_BYTES``: the arrays of
-    a part take many times its size."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[1]).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES, prepend=0, append=-1)).tolist()
-        for start, stop in zip([0, *cuts], cuts):
-            if start < stop:
-                yield batch.slice(start, stop - start)
-
-
 def _word_counts(batches):
-    for batch in _parts(batches):
+    for batch in parts(batches, 1):
         words, key = _hashed(batch)[::2]
         key, first, count = np.unique(key, return_index=True, return_counts=True)
         text = [words.data[s:e].tobytes().decode() for s, e in zip(words.start[first].tolist(), words.end[first].tolist())]
@@ -80,7 +66,7 @@ def _stretches(frequent):
     have such a neighbour.  A 0 stands before every stretch of them."""
 
     def run(batches):
-        for batch in _parts(batches):
+        for batch in parts(batches, 1):
             words, own, key = _hashed(batch)
             piece = np.searchsorted(np.flatnonzero(words.data == 10), words.start) + words.doc
             at = np.flatnonzero(in_cells(key, frequent.value))

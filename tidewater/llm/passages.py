@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.sketch import frequent_cells, gathered, in_cells
 from tidewater.llm.storage import begin
-from tidewater.llm.words import Words, mix
+from tidewater.llm.words import Words, mix, parts
 
 WINDOW = 13
 # Cells of the sketch; one bit of each is sent to all tasks.
@@ -61,10 +61,10 @@ def repeated_windows(texts: DataFrame, size: int = WINDOW, cells: int = CELLS) -
     id: some as hashes (``windows``), others as ``spans`` of their first words,
     ``row, start, end``.  ``texts`` holds ``doc, row, data``."""
     sketch = texts.sparkSession.sparkContext.broadcast(
-        frequent_cells(texts, lambda batch: window_hashes(Words(batch[2]), size)[1], 2, cells))
+        frequent_cells(texts, lambda batch: window_hashes(Words(batch[2]), size)[1], 2, cells, text=2))
 
     def likely(batches):
-        for batch in batches:
+        for batch in parts(batches, 2):
             words = Words(batch[2])
             at, h1 = window_hashes(words, size)
             hit = np.flatnonzero(in_cells(h1, sketch.value))
@@ -106,7 +106,7 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = repeated_windows(texts.select("doc", "row", "data"), size, cells)
 
     def cut(batches):
-        for batch in batches:
+        for batch in parts(batches, 1):
             words = Words(batch[1])
             at, own = window_hashes(words, size)
             owner, windows = _flat(batch[3])

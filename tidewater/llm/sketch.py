@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidewater.llm.words import parts
+
 # Cells that are merged in one piece.
 BLOCK = 1 << 16
 # Elements of one map task that are combined before they are sent.
@@ -76,17 +78,19 @@ def _picked(least: int):
 
 
 def frequent_cells(table: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], least: int,
-                   cells: int) -> np.ndarray:
+                   cells: int, text: int | None = None) -> np.ndarray:
     """One bit for each of ``cells`` cells (a power of two, ``BLOCK`` or more),
     set where ``least`` (up to 255) or more hashes fell, repeats included.
-    ``hashes`` takes them from each batch of ``table``."""
+    ``hashes`` takes them from each batch of ``table``; with ``text``, the
+    position of a binary column, from parts with little text."""
 
     def count(batches):
+        batches = batches if text is None else parts(batches, text)
         for part in gathered(_cells(hashes(batch), cells) for batch in batches):
             yield _rows(*np.unique(part, return_counts=True))
 
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = (table.mapInArrow(count, "block long, places binary, hits binary").repartition(parts, "block")
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = (table.mapInArrow(count, "block long, places binary, hits binary").repartition(tasks, "block")
               .sortWithinPartitions("block").mapInArrow(_picked(least), "block long, bits binary").toArrow())
     bits = np.zeros((cells // BLOCK, BLOCK // 8), np.uint8)
     for block, own in zip(merged[0].to_pylist(), merged[1]):

@@ -11,8 +11,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
+# Bytes of text whose words are held as arrays at a time, unless one text is longer.
+TEXT_BYTES = 1 << 22
 # Bytes that are hashed in one piece: each takes eight bytes in several arrays.
 _PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -42,6 +45,17 @@ def _separators(spaces: bytes) -> np.ndarray:
     return table
 
 
+def parts(batches, column: int):
+    """The rows of ``batches`` in parts with about ``TEXT_BYTES`` of text in the
+    binary ``column``: the arrays of a part take many times its size."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES, prepend=0, append=-1)).tolist()
+        for start, stop in zip([0, *cuts], cuts):
+            if start < stop:
+                yield batch.slice(start, stop - start)
+
+
 class Words:
     """The words of a column of binary texts, in order: ``start`` and ``end``
     in ``data``, and the row ``doc`` each is in.  Bytes of ``spaces`` separate
