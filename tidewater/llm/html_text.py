@@ -1,22 +1,25 @@
 """Main text of web pages, from their markup and from what their host repeats.
 
 Markup settles most blocks: those in an article are text, and those in menus,
-headers, footers, sidebars, notices, adverts and forms are not.  Pages without
-an article leave blocks open.  For these, the token streams of a host's
-distinct pages are joined and sorted as a suffix array; long runs that a share
-of the pages have are boilerplate, and only the other runs are kept.  Large
-hosts have several suffix arrays, whose counts of each run are added up.
+headers, footers, sidebars, notices, adverts and forms are not.  The token
+streams of a host's distinct pages are then joined and sorted as a suffix array;
+long runs that a share of the pages have are boilerplate, and only the other runs
+are kept.  Pages with an article are compared with each other, and so are those
+without.  Large hosts have several suffix arrays.  A run that a share of all pages
+has is as frequent in one of them at least, so only such runs are counted in all.
 """
 
 from __future__ import annotations
 
 import hashlib
 import html
+import math
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import begin, land
@@ -28,6 +31,9 @@ RUN = 10
 # pages quote is not.
 SHARE = 0.5
 LEAST_PAGES = 3
+# Share of an article that boilerplate can make up.  Articles that the host repeats
+# beyond that are near copies of each other, and stay as they are.
+MOST = 0.5
 # Distinct pages of one host that share a suffix array, on average.
 SHARD = 512
 
@@ -154,7 +160,7 @@ def _sorted_runs(pages: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarr
         after = np.full(len(rank), -1)
         after[:-step] = rank[step:] if step < len(rank) else []
         after[left <= step] = -1 - np.flatnonzero(left <= step)
-        _, rank = np.unique(np.stack([rank, after], axis=1), axis=0, return_inverse=True)
+        _, rank = np.unique(rank * (2 * len(rank) + 2) + after + len(rank) + 1, return_inverse=True)
         size += step
     order = np.lexsort((owner, rank))
     order = order[left[order] >= run]
@@ -213,63 +219,98 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     are compared without regard to case; pages without a host are compared with
     each other.  Pages with equal text count as one, and a run of ``RUN`` tokens
     is boilerplate if ``SHARE`` of the host's distinct pages have it, but
-    ``LEAST_PAGES`` at least.  An empty table gives an empty result; other
-    columns are ignored.
+    ``LEAST_PAGES`` at least.  An article stays whole if more than ``MOST`` of it
+    would go.  An empty table gives an empty result; other columns are ignored.
     """
     begin(pages.sparkSession)
 
     def parse(batches):
+        # Pages that this task had before count once, so a page with many copies fills no group.
+        seen = set()
         for batch in batches:
-            found = [blocks(h) for h in batch[2].to_pylist()]
-            settled = [all(main for _, main in own) for own in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch[0], batch[1], pa.array(["\n".join(t for t, _ in own) for own in found]), pa.array(settled)],
-                ["page_id", "url", "text", "settled"])
-
-    parsed = land(pages.select(F.col(id_col).cast("long"), F.col(url_col).cast("string"), F.col(html_col).cast("string"))
-                  .mapInArrow(parse, "page_id long, url string, text string, settled boolean"), "html_text")
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#:]+)", 1), F.lit("")))
-    # Equal pages are compared, and cleaned, as one.
-    text = ["host", "digest"]
-    open_pages = parsed.where("NOT settled").select("page_id", "url", "text", host.alias("host"),
-                                                    F.sha2("text", 256).alias("digest"))
-    distinct = open_pages.groupBy(text).agg(F.first("text").alias("text"))
-    pages = F.countDistinct("digest")
-    hosts = open_pages.groupBy("host").agg(
-        F.ceil(pages / SHARD).alias("shards"),
-        F.greatest(F.lit(LEAST_PAGES), F.ceil(pages * SHARE)).alias("least"))
-    shards = distinct.join(hosts, "host").withColumn(
-        "shard", F.xxhash64("host", F.pmod(F.xxhash64("digest"), "shards")))
+            rows = []
+            for host, page in zip(batch[2].to_pylist(), batch[3].to_pylist()):
+                found = blocks(page)
+                text, article = "\n".join(t for t, _ in found), all(main for _, main in found)
+                digest = hashlib.blake2b(f"{host}\n{article}\n{text}".encode("utf-8", "replace"), digest_size=16).digest()
+                # Compressed one by one, as texts are shuffled too.
+                rows.append((zlib.compress(text.encode("utf-8", "replace")), article, digest, text != "" and digest not in seen))
+                seen.add(digest)
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.bool_(), pa.binary(), pa.bool_()))]
+            if rows:
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns],
+                                                 ["page_id", "url", "host", "text", "article", "digest", "fresh"])
+
+    url = F.col(url_col).cast("string")
+    host = F.lower(F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#:]+)", 1), F.lit("")))
+    parsed = land(pages.select(F.col(id_col).cast("long"), url, host, F.col(html_col).cast("string")).mapInArrow(
+        parse, "page_id long, url string, host string, text binary, article boolean, digest binary, fresh boolean"),
+        "html_text")
+    compared = ["host", "article"]
+    shard = [*compared, "shard"]
+    fresh = parsed.where("fresh")
+    # At most one row for every SHARD pages.
+    large = F.broadcast(fresh.groupBy(compared).agg(F.countDistinct("digest").alias("pages")).where(F.col("pages") > SHARD))
+    shards = F.coalesce(F.ceil(F.col("pages") / SHARD), F.lit(1))
+
+    def dealt(rows):
+        """The distinct pages of ``rows`` by shard; their texts are shuffled once."""
+        return (rows.join(large, compared, "left").withColumn("shard", F.pmod(F.xxhash64("digest"), shards))
+                .select(*shard, "pages", "digest", "text").repartition(*shard).dropDuplicates([*shard, "digest"]).groupBy(shard))
 
     def tokens(table):
-        return [t.replace("\n", " ").split(" ") for t in table["text"].to_pylist()]
+        return [zlib.decompress(t).decode().replace("\n", " ").split(" ") for t in table["text"].to_pylist()]
 
-    def count(table):
+    def runs(table, found, **columns):
+        same = {c: pa.array([table[c][0].as_py()] * len(found), table[c].type) for c in (*compared, "pages")}
+        return pa.table({**same, "run": pa.array(found, pa.int64()), **columns})
+
+    def frequent(table):
         own = tokens(table)
         order, group, holders = _sorted_runs(own, RUN)
         first = order[np.diff(group, prepend=-1) != 0]
-        same = [pa.array([table[c][0].as_py()] * len(first), pa.int64()) for c in ("shard", "least")]
-        return pa.table([*same, run_hashes(table["host"][0].as_py(), own, first), holders],
-                        ["shard", "least", "run", "pages"])
-
-    def clean(table, common):
+        least = math.ceil(len(own) * SHARE)
+        if table["pages"][0].as_py() is None:
+            least = max(least, LEAST_PAGES)
+        return runs(table, run_hashes(table["host"][0].as_py(), own, first[holders >= least]))
+
+    def count(table, likely):
+        if not len(table) or not len(likely):
+            return pa.table({f.name: pa.array([], f.type) for f in counted_schema})
         own = tokens(table)
-        if not len(own):
-            covered = []
-        elif table["shards"][0].as_py() == 1:
-            covered = shared_runs(own, least=table["least"][0].as_py())
-        else:
-            starts = np.flatnonzero(_left(own) >= RUN)
-            known = np.isin(run_hashes(table["host"][0].as_py(), own, starts), common["run"].to_numpy())
-            covered = _covered(own, starts[known], RUN)
-        kept = pa.array([_unique_text(t.split("\n"), c) for t, c in zip(table["text"].to_pylist(), covered)], pa.string())
-        return pa.table([table["host"], table["digest"], kept], ["host", "digest", "text"])
-
-    # Shards share no page, so their counts add up to those of the host.
-    counted = shards.where("shards > 1").groupBy("shard").applyInArrow(count, "shard long, least long, run long, pages long")
-    common = (counted.withColumn("pages", F.sum("pages").over(Window.partitionBy("run")))
-              .where("pages >= least").select("shard", "run"))
-    cleaned = shards.groupBy("shard").cogroup(common.groupBy("shard")).applyInArrow(
-        clean, "host string, digest string, text string")
-    return parsed.where("settled").select("page_id", "url", "text").union(
-        open_pages.drop("text").join(cleaned, text).select("page_id", "url", "text"))
+        starts = np.flatnonzero(_left(own) >= RUN)
+        hashes = run_hashes(table["host"][0].as_py(), own, starts)
+        page = np.repeat(np.arange(len(own)), [len(p) for p in own])[starts]
+        known = np.isin(hashes, likely["run"].to_numpy())
+        held = np.unique(np.stack([hashes[known], page[known]]), axis=1)[0]
+        found, holders = np.unique(held, return_counts=True)
+        return runs(table, found, holders=pa.array(holders, pa.int64()))
+
+    schema = "host string, article boolean, pages long, run long"
+    counted_schema = pa.schema([("host", pa.string()), ("article", pa.bool_()), ("pages", pa.int64()), ("run", pa.int64()),
+                                ("holders", pa.int64())])
+    found = land(dealt(fresh).applyInArrow(frequent, schema), "html_text")
+    likely = found.where("pages IS NOT NULL").distinct()
+    counted = dealt(fresh.join(F.broadcast(likely.select(compared).distinct()), compared, "left_semi")).cogroup(
+        likely.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).groupBy(shard)).applyInArrow(
+        count, schema + ", holders long")
+    common = counted.groupBy(*compared, "pages", "run").agg(F.sum("holders").alias("holders")).where(
+        F.col("holders") >= F.ceil(F.col("pages") * SHARE))
+    # Landed, so that Spark knows its size: as long as it is small, no text is shuffled for the join.
+    common = land(found.where("pages IS NULL").select(*compared, "run").union(common.select(*compared, "run"))
+                  .groupBy(compared).agg(F.collect_set("run").alias("runs")), "html_text")
+
+    def clean(batches):
+        for batch in batches:
+            texts = [zlib.decompress(t).decode() for t in batch[2].to_pylist()]
+            for at in np.flatnonzero(batch[5].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                own = [texts[at].replace("\n", " ").split(" ")]
+                starts = np.flatnonzero(_left(own) >= RUN)
+                known = np.isin(run_hashes(batch[3][at].as_py(), own, starts), batch[5][at].values.to_numpy())
+                covered = _covered(own, starts[known], RUN)[0]
+                if not batch[4][at].as_py() or covered.mean() <= MOST:
+                    texts[at] = _unique_text(texts[at].split("\n"), covered)
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    return parsed.join(common, compared, "left").select("page_id", "url", "text", *compared, "runs").mapInArrow(
+        clean, "page_id long, url string, text string")
