@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -56,3 +57,16 @@ def test_memory_of_words_starts_afresh(serialized, monkeypatch):
     texts = ["one two three four", "five six", "one six"]
     first = [model.encode([t])[0] for t in texts]
     assert all(np.array_equal(a, b) for a, b in zip(first, pieces.PieceModel(serialized).encode(texts)))
+
+
+def test_few_texts_are_cut_into_words_at_a_time(serialized):
+    model = pieces.PieceModel(serialized)
+    texts = ["one two three four five six seven " * 300] * 1500
+    model.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        ids = model.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == len(texts) and peak < 6 * sum(map(len, texts))

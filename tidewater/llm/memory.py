@@ -2,8 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 # Words of each half of a memory, one per Python worker.
 HALF = 350_000
+# Characters of text that are cut into words at a time, unless one text is longer.
+PORTION = 1 << 21
+
+
+def portions(texts: list[str]) -> Iterator[list[str]]:
+    """The ``texts`` in lists of about ``PORTION`` characters: cut into words,
+    a text takes ten times its size."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= PORTION:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 class WordMemory(dict):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from tidewater.llm.memory import WordMemory
+from tidewater.llm.memory import WordMemory, portions
 from tidewater.llm.storage import begin
 
 SPACE = "\u2581"
@@ -213,9 +213,12 @@ class PieceModel:
         return text.replace(SPACE, "\0" + SPACE).split("\0")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [self.words(t or "") for t in texts]
-        self.learn(self.seen.unknown(set().union(*split)))
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, w)), "<i4") for w in split]
+        out = []
+        for part in portions([t or "" for t in texts]):
+            split = [self.words(t) for t in part]
+            self.learn(self.seen.unknown(set().union(*split)))
+            out += [np.frombuffer(b"".join(map(self.seen.__getitem__, w)), "<i4") for w in split]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
